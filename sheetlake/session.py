@@ -69,3 +69,31 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Where the package is installed on every node this is not needed; otherwise
+    it is zipped on the driver and handed to ``addPyFile``, which serves it to
+    executors.  Called before any Python task of the library runs.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="sheetlake-code-"), "sheetlake.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for folder, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.join("sheetlake", os.path.relpath(full, package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

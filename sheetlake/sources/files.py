@@ -25,6 +25,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def read_binary_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
     """List a tree with ``binaryFile``; ``content`` is read only if selected."""
     df = (spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(root))
