@@ -30,6 +30,21 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+def move_files(spark: SparkSession, source: str, target: str, suffix: str) -> int:
+    """Move the files of ``source`` ending in ``suffix`` into ``target`` under unique names."""
+    import uuid
+
+    fs, src = _fs(spark, source)
+    jvm = spark.sparkContext._jvm
+    moved = 0
+    for status in fs.listStatus(src):
+        name = status.getPath().getName()
+        if status.isFile() and name.endswith(suffix) and not name.startswith(("_", ".")):
+            fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(target, f"{uuid.uuid4().hex}{suffix}"))
+            moved += 1
+    return moved
+
+
 def read_binary_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
     """List a tree with ``binaryFile``; ``content`` is read only if selected."""
     df = (spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(root))

@@ -25,20 +25,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import names as N
-from ..sources.files import make_folder
+from ..sources.files import make_folder, move_files
 
 EVENT_SCHEMA = ("event_id bigint, path string, event_type string, is_directory boolean, "
                 "event_time timestamp_ntz, dest_path string")
 
 
 def read_events(spark: SparkSession, folder: str, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
     """A file stream of watcher events from the Parquet files of ``folder``.
 
     ``file_glob`` restricts the stream to matching file names, for a folder that
-    holds other tables too.
+    holds other tables too; ``recursive`` also picks up files in sub-folders.
     """
-    reader = spark.readStream.schema(EVENT_SCHEMA)
+    reader = spark.readStream.schema(EVENT_SCHEMA).option("recursiveFileLookup", str(recursive).lower())
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -148,7 +148,7 @@ def bursts(events: DataFrame, delay_seconds: int = 5, watermark: str = "1 day")
 
 
 # A path no workbook can have; its burst closes every other one and is never released.
-SENTINEL_PATH = "\u0000end-of-replay"
+SENTINEL_PATH = "sentinel:end-of-replay"
 
 
 @dataclass
@@ -167,19 +167,30 @@ class DebounceStream:
         events = read_events(self.spark, self.source, self.file_glob)
         closing = read_events(self.spark, self.sentinel)
         merged = workbook_events(events).unionByName(closing)
-        return bursts(merged, self.delay_seconds, self.watermark).filter(F.col("path") != SENTINEL_PATH)
+        # No filter on the sentinel here: the optimizer would push it below the
+        # watermark and the sentinel could no longer move event time.  Its own
+        # burst is the newest and never closes; the sink drops it regardless.
+        return bursts(merged, self.delay_seconds, self.watermark)
 
     def run(self, sink):
         """Process everything available with ``sink`` (a ``foreachBatch`` function)."""
-        query = (self.frame().writeStream.outputMode("append").foreachBatch(sink)
+        def released(batch: DataFrame, batch_id: int) -> None:
+            sink(batch.filter(F.col("path") != SENTINEL_PATH), batch_id)
+
+        query = (self.frame().writeStream.outputMode("append").foreachBatch(released)
                  .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
         return _run(query)
 
-    def close(self, after: datetime) -> None:
-        """Add the sentinel event, later than ``after`` by more than the watermark."""
-        row = [(-1, SENTINEL_PATH, "modified", False, after.replace(year=after.year + 100), None)]
-        (self.spark.createDataFrame(row, EVENT_SCHEMA).write.mode("append")
-         .parquet(f"{self.sentinel}/{uuid.uuid4().hex}"))
+    def close(self, after: datetime, event_id: int = -1) -> None:
+        """Add a sentinel event, later than ``after`` by more than the watermark.
+
+        The file is written aside and moved into the watched folder, so the
+        stream never sees a partly written file.
+        """
+        row = [(event_id, SENTINEL_PATH, "modified", False, after.replace(year=after.year + 100), None)]
+        staging = f"{self.sentinel}_staging/{uuid.uuid4().hex}"
+        self.spark.createDataFrame(row, EVENT_SCHEMA).coalesce(1).write.parquet(staging)
+        move_files(self.spark, staging, self.sentinel, ".parquet")
 
 
 def run_debounce(spark: SparkSession, source: str, file_glob: str | None, folder: str, sink,
@@ -193,27 +204,11 @@ def run_debounce(spark: SparkSession, source: str, file_glob: str | None, folder
                             delay_seconds, watermark)
     make_folder(spark, f"{folder}/sentinel")
     stream.run(sink)
-    stream.close(last_event or datetime(2100, 1, 1))
+    # The first sentinel moves the watermark at the end of its batch; a trigger
+    # run ends without the empty batch that would emit the closed bursts, so a
+    # second sentinel brings a batch that evaluates them under the new watermark.
+    after = last_event or datetime(2100, 1, 1)
+    stream.close(after, -1)
+    stream.run(sink)
+    stream.close(after, -2)
     stream.run(sink)
-
-
-# ---------------------------------------------------------------- distinct paths per day
-
-def daily_distinct_paths(events: DataFrame, rsd: float = 0.02, exact_below: int = 150) -> DataFrame:
-    """Distinct paths per calendar day of event time.
-
-    One pass builds a HyperLogLog sketch per day (a fixed-size partial aggregate,
-    so the shuffle does not grow with the events).  Days whose estimate is at
-    most ``exact_below`` are recounted exactly over their distinct
-    (day, path) pairs, so small counts carry no sketch error.
-    """
-    from ..functions.joins import broadcast_if_small
-
-    dated = events.select(F.to_date("event_time").alias("day"), "path")
-    approx = dated.groupBy("day").agg(F.approx_count_distinct("path", rsd).alias("approx"))
-    quiet = approx.filter(F.col("approx") <= exact_below).select("day")
-    exact = (dated.join(broadcast_if_small(quiet), "day", "left_semi")
-             .groupBy("day", "path").agg(F.lit(1).alias("_one"))
-             .groupBy("day").agg(F.count(F.lit(1)).alias("exact")))
-    return (approx.join(exact, "day", "left")
-            .select("day", F.coalesce("exact", "approx").cast("bigint").alias("paths")))
