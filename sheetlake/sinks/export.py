@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import nan_to_null
 from ..functions.joins import broadcast_if_small
-from ..session import ship_package
+from ..session import checkpoint_root, ship_package
 
 # Data rows a worksheet can hold below its header row.
 SHEET_ROW_LIMIT = 1_048_575
@@ -50,8 +50,15 @@ def to_csv(df: DataFrame, path: str) -> bool:
     return True
 
 
+# Reading maps unquoted empty fields to this marker and then to null, while a
+# quoted empty field ("") stays an empty string.
+_READ_NULL_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    """Read an export back: empty fields are null, quoted empty fields are ''."""
+    return (spark.read.options(**CSV_OPTIONS).option("nullValue", _READ_NULL_MARKER)
+            .option("multiLine", "true").schema(schema).csv(path))
 
 
 def to_json(df: DataFrame, path: str) -> str:
@@ -65,9 +72,13 @@ def _numbered(df: DataFrame, key: str) -> DataFrame:
 
     Rows are counted per (key, input partition); a small table of those counts
     gives each partition's offset inside its group, and rows are numbered
-    inside their partition.
+    inside their partition.  Partition ids are frozen by a reliable checkpoint
+    (in the session's checkpoint folder), since a recomputed shuffle may place
+    rows differently.
     """
-    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id())
+    checkpoint_root(df.sparkSession)
+    tagged = (df.withColumn("_pid", F.spark_partition_id())
+              .withColumn("_seq", F.monotonically_increasing_id()).checkpoint(eager=True))
     counts = tagged.groupBy(key, "_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(
         Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_cnt")
