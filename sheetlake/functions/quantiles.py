@@ -1,20 +1,17 @@
-"""Exact quantiles with linear interpolation, computed without one hot task.
+"""Exact quantiles with linear interpolation, without an unbounded task.
 
-A global ``percentile`` keeps every distinct value of a column in the single task
-that merges the aggregate.  Here the work is spread instead:
+A global ``percentile`` aggregate keeps every distinct value of a column in the
+one task that merges it.  Here values are counted first (partial aggregation,
+so a value holding a third of the rows is one row per map task), and each
+distinct value learns the range of ranks ``[start, end)`` it covers:
 
-1. count rows per distinct value (partial aggregation, so a value holding a
-   third of the rows is one row per map task);
-2. cut the distinct values of each column into buckets of similar size with
-   ``percentile_approx`` over the distinct values;
-3. total the rows of each bucket (a table of columns x buckets rows, small by
-   construction) and turn them into rank offsets;
-4. number the values inside each bucket with a running sum, bucket by bucket in
-   parallel;
-5. probe the wanted ranks with a broadcast of the (columns x quantiles x 2)
-   targets and interpolate between the values at ``floor(h)`` and ``ceil(h)``.
+* when the widest column has at most ``max_in_task`` distinct values (checked
+  on the counts), one running sum per column orders them;
+* otherwise the distinct values are cut into buckets of similar size with
+  ``percentile_approx`` and numbered bucket by bucket in parallel, with a small
+  table of per-bucket totals supplying each bucket's offset.
 
-The positions follow the usual definition: for ``n`` sorted values and
+The wanted ranks are then picked in one aggregate.  For ``n`` sorted values and
 quantile ``q``, ``h = (n - 1) * q`` and the result is
 ``v[floor h] + (h - floor h) * (v[ceil h] - v[floor h])``.
 """
@@ -24,63 +21,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 DEFAULT_BUCKETS = 64
+# Most distinct values one task orders when a column is numbered in one piece.
+MAX_IN_TASK = 2_000_000
 
 
-def exact_quantiles(long_df: DataFrame, keys: list[str], value: str, probs: list[float],
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Exact quantiles of ``value`` per group of ``keys``.
+def _ranks_in_one_piece(counts: DataFrame, keys: list[str]) -> DataFrame:
+    running = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    return (counts.withColumn("_end", F.sum("_c").over(running))
+            .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))))
 
-    ``long_df`` holds one row per observation; nulls in ``value`` must already be
-    removed.  Returns one row per group and probability:
-    ``keys..., q (double), quantile (double), n (bigint)``.
-    """
-    key_cols = [F.col(k) for k in keys]
-    counts = long_df.groupBy(*key_cols, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
 
+def _ranks_in_buckets(counts: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    key_cols = [F.col(k) for k in keys]
     cut_probs = [i / buckets for i in range(1, buckets)]
-    cuts = counts.groupBy(*key_cols).agg(
-        F.percentile_approx("_v", cut_probs, 10 * buckets).alias("_cuts"))
-    # One row per group holding (buckets - 1) numbers: bounded by the number of columns.
+    cuts = counts.groupBy(*key_cols).agg(F.percentile_approx("_v", cut_probs, 10 * buckets).alias("_cuts"))
+    # One row of (buckets - 1) cut points per column: bounded by the column count.
     bucketed = (counts.join(F.broadcast(cuts), keys)
                 .withColumn("_b", F.size(F.filter("_cuts", lambda x: x < F.col("_v"))))
                 .drop("_cuts"))
-
     per_bucket = bucketed.groupBy(*key_cols, "_b").agg(F.sum("_c").alias("_bn"))
-    by_group = Window.partitionBy(*keys)
+    by_column = Window.partitionBy(*keys)
     offsets = (per_bucket
                .withColumn("_off", F.coalesce(F.sum("_bn").over(
-                   by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .withColumn("_n", F.sum("_bn").over(by_group))
+                   by_column.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .withColumn("_n", F.sum("_bn").over(by_column))
                .drop("_bn"))
-    # offsets has at most (groups x buckets) rows, a fixed bound.
+    # offsets holds at most columns x buckets rows.
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (bucketed.join(F.broadcast(offsets), keys + ["_b"])
-              .withColumn("_end", F.col("_off") + F.sum("_c").over(in_bucket))
-              .withColumn("_start", F.col("_end") - F.col("_c"))
-              .select(*keys, "_v", "_start", "_end", "_n"))
+    return (bucketed.join(F.broadcast(offsets), keys + ["_b"])
+            .withColumn("_end", F.col("_off") + F.sum("_c").over(in_bucket))
+            .drop("_b", "_off"))
+
+
+def exact_quantiles(long_df: DataFrame, keys: list[str], value: str, probs: list[float],
+                    buckets: int = DEFAULT_BUCKETS, max_in_task: int = MAX_IN_TASK) -> DataFrame:
+    """Exact quantiles of ``value`` per group of ``keys``.
 
-    totals = offsets.groupBy(*key_cols).agg(F.max("_n").alias("_n"))
-    targets = (totals
-               .withColumn("q", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
-               .withColumn("_h", (F.col("_n") - 1).cast("double") * F.col("q"))
-               .withColumn("_lo", F.floor("_h").cast("long"))
-               .withColumn("_hi", F.ceil("_h").cast("long"))
-               .withColumn("_r", F.explode(F.array("_lo", "_hi")))
-               .select(*keys, "q", "_h", "_lo", "_hi", "_r", "_n"))
-    # targets: groups x probabilities x 2 rows; broadcast by construction.
-    t = F.broadcast(targets).alias("t")
-    r = ranked.alias("r")
-    cond = [F.col(f"t.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys]
-    cond += [F.col("t._r") >= F.col("r._start"), F.col("t._r") < F.col("r._end")]
-    hits = t.join(r, cond).select(
-        *[F.col(f"t.{k}").alias(k) for k in keys], "t.q", "t._h", "t._lo", "t._hi", "t._r",
-        F.col("t._n").alias("n"), F.col("r._v").alias("_v"))
-    picked = hits.groupBy(*keys, "q", "_h", "_lo", "n").agg(
-        F.max(F.when(F.col("_r") == F.col("_lo"), F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_r") == F.col("_hi"), F.col("_v"))).alias("_vhi"))
-    frac = F.col("_h") - F.col("_lo").cast("double")
-    return picked.select(
-        *keys, "q",
-        (F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias("quantile"),
-        "n")
+    ``long_df`` holds one row per observation with nulls already removed.
+    Returns ``keys..., n (bigint), quantiles (array<double>, in probs order)``.
+    """
+    checkpoint_root(long_df.sparkSession)
+    counts = (long_df.groupBy(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_c"))
+              .checkpoint(eager=True))
+    widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if widest <= max_in_task:
+        ranked = _ranks_in_one_piece(counts, keys)
+    else:
+        ranked = _ranks_in_buckets(counts, keys, buckets)
+    start, end, n = F.col("_end") - F.col("_c"), F.col("_end"), F.col("_n")
+    picks = []
+    for i, q in enumerate(probs):
+        h = (n - 1).cast("double") * F.lit(float(q))
+        lo, hi = F.floor(h), F.ceil(h)
+        picks += [F.max(F.when((start <= lo) & (lo < end), F.col("_v"))).alias(f"_lo{i}"),
+                  F.max(F.when((start <= hi) & (hi < end), F.col("_v"))).alias(f"_hi{i}")]
+    picked = ranked.groupBy(*keys).agg(F.max("_n").alias("n"), *picks)
+    values = []
+    for i, q in enumerate(probs):
+        h = (F.col("n") - 1).cast("double") * F.lit(float(q))
+        frac = h - F.floor(h)
+        values.append(F.col(f"_lo{i}") + frac * (F.col(f"_hi{i}") - F.col(f"_lo{i}")))
+    return picked.select(*keys, F.col("n").cast("bigint").alias("n"), F.array(*values).alias("quantiles"))

@@ -134,9 +134,8 @@ def numeric_quartiles(tables: dict[str, DataFrame]) -> DataFrame:
         frames.append(df.select(F.lit(name).alias("table_name"), F.inline(pairs)))
     long = _union(frames).filter(F.col("value").isNotNull())
     q = exact_quantiles(long, ["table_name", "column_name"], "value", [0.25, 0.5, 0.75])
-    return (q.groupBy("table_name", "column_name")
-            .pivot("q", [0.25, 0.5, 0.75]).agg(F.first("quantile"))
-            .toDF("table_name", "column_name", "p25", "p50", "p75"))
+    return q.select("table_name", "column_name", *[F.col("quantiles")[i].alias(name)
+                                                    for i, name in enumerate(["p25", "p50", "p75"])])
 
 
 def numeric_profile(stats: DataFrame, quartiles: DataFrame) -> DataFrame:

@@ -32,11 +32,14 @@ def test_exact_quantiles_match_pandas(spark):
     values = [5.0] * 300 + [float(i % 37) for i in range(600)] + [1e9]
     rows = [("a", v) for v in values] + [("b", 2.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {(r.g, r.q): r.quantile for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], buckets=8).collect()}
     s = pd.Series(values)
-    for q in (0.25, 0.5, 0.75):
-        assert math.isclose(got[("a", q)], s.quantile(q, interpolation="linear"))
-        assert got[("b", q)] == 2.0
+    # Both ways of numbering values: in one piece, and in buckets when columns are wide.
+    for limit in (10_000, 10):
+        got = {r.g: r.quantiles for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], buckets=8,
+                                                         max_in_task=limit).collect()}
+        for i, q in enumerate((0.25, 0.5, 0.75)):
+            assert math.isclose(got["a"][i], s.quantile(q, interpolation="linear"))
+            assert got["b"][i] == 2.0
 
 
 def test_messy_sheet_cleaning(spark):
