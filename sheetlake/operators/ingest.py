@@ -119,10 +119,15 @@ def plan(spark: SparkSession, files: DataFrame, ledger: DataFrame, lake: str, as
     precheck, table_name), ``shapes``, ``status`` (decode outcome), ``cells``.
     """
     as_of = _ts(as_of)
+    tag = _tag(as_of, batch)
     state = listing_state(files, ledger).withColumn("precheck", precheck(size_limit))
     tree = workbooks(files if listing is None else listing).select("path", "file_name")
-    state = state.join(table_names(tree, ledger), "path", "left")
-    stage = f"{lake}/_staging/cells-{_tag(as_of, batch)}"
+    # The state is narrow (no file bytes) and is written once: every file's
+    # bytes are read once to hash them, and again only if they need decoding.
+    state.join(table_names(tree, ledger), "path", "left").write.mode("overwrite").parquet(
+        f"{lake}/_staging/state-{tag}")
+    state = spark.read.parquet(f"{lake}/_staging/state-{tag}")
+    stage = f"{lake}/_staging/cells-{tag}"
     to_decode = state.filter((F.col("change") != "unchanged") & F.col("precheck").isNull()).select("path")
     decode_input = files.join(broadcast_if_small(to_decode), "path", "left_semi")
     # Staging cuts the lineage: files are decoded once, and a lost executor

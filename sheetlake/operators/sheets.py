@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import names as N
-from ..session import ship_package
+from ..session import python_task_count, ship_package
 
 # Largest absolute value stored as an integer when a number column is integral.
 _INT_LIMIT = 2.0 ** 63
@@ -132,7 +132,10 @@ def write_tables(typed: DataFrame) -> DataFrame:
     ``path, parquet_path, row_count, column_count`` per table.
     """
     ship_package(typed.sparkSession)
-    return typed.groupBy("path").applyInPandas(_write_one_table, _TABLE_RESULT)
+    # The work per row is Python, so spread workbooks over a fixed number of
+    # tasks; adaptive coalescing would pack small inputs into one task.
+    spread = typed.repartition(python_task_count(typed.sparkSession), "path")
+    return spread.groupBy("path").applyInPandas(_write_one_table, _TABLE_RESULT)
 
 
 def _local_or_uri(path: str):
@@ -163,24 +166,23 @@ def _write_one_table(pdf):
         return result
     index = pd.Index(rows, name="_sheet_row")
     arrays, fields = [pa.array(rows, type=pa.int32())], [pa.field("_sheet_row", pa.int32())]
-    for _, col in columns.iterrows():
-        part = pdf[pdf["sheet_col"] == col.sheet_col].set_index("sheet_row")
-        kind = col.data_type
+    by_column = dict(tuple(pdf.groupby("sheet_col", sort=False)))
+    for sheet_col, name, kind in columns.itertuples(index=False):
+        part = by_column[sheet_col].set_index("sheet_row")
         if kind == "string":
-            values = part["v_text"].reindex(index).where(lambda s: s.notna(), "Unknown")
-            arrays.append(pa.array(values.tolist(), type=pa.string()))
+            values = part["v_text"].reindex(index)
+            arrays.append(pa.array(values.where(values.notna(), "Unknown").tolist(), type=pa.string()))
         elif kind == "bigint":
-            values = part["v_num"].reindex(index).fillna(0)
-            arrays.append(pa.array(values.astype("int64").tolist(), type=pa.int64()))
+            arrays.append(pa.array(part["v_num"].reindex(index).fillna(0).astype("int64").to_numpy(), type=pa.int64()))
         elif kind == "double":
-            arrays.append(pa.array(part["v_num"].reindex(index).fillna(0.0).tolist(), type=pa.float64()))
+            arrays.append(pa.array(part["v_num"].reindex(index).fillna(0.0).to_numpy(), type=pa.float64()))
         elif kind == "boolean":
             values = part["v_flag"].reindex(index)
             arrays.append(pa.array([None if pd.isna(v) else bool(v) for v in values], type=pa.bool_()))
         else:
             values = part["v_stamp"].reindex(index)
             arrays.append(pa.array([None if pd.isna(v) else v.to_pydatetime() for v in values], type=pa.timestamp("us")))
-        fields.append(pa.field(col.column_name, arrays[-1].type))
+        fields.append(pa.field(name, arrays[-1].type))
     table = pa.Table.from_arrays(arrays, schema=pa.schema(fields))
     fs.create_dir(base, recursive=True)
     tmp = f"{base}/_part-00000.parquet.tmp"

@@ -71,6 +71,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def python_task_count(spark: SparkSession) -> int:
+    """Tasks for a stage whose cost is Python work per group rather than bytes."""
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import nan_to_null
 from ..functions.joins import broadcast_if_small
-from ..session import checkpoint_root, ship_package
+from ..session import checkpoint_root, python_task_count, ship_package
 
 # Data rows a worksheet can hold below its header row.
 SHEET_ROW_LIMIT = 1_048_575
@@ -125,7 +125,8 @@ def to_workbooks(df: DataFrame, key: str, folder: str, limit: int = SHEET_ROW_LI
         fs.move(target + ".tmp", target)
         return pd.DataFrame([{key: value, "part": part, "data_rows": n, "file": f"{folder}/{target.rsplit('/', 1)[-1]}"}])
 
-    return numbered.groupBy(key, "part").applyInPandas(write_group, manifest_schema)
+    spread = numbered.repartition(python_task_count(df.sparkSession), key, "part")
+    return spread.groupBy(key, "part").applyInPandas(write_group, manifest_schema)
 
 
 def _plain(value):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.xlsx import MAX_UNPACKED_BYTES, WorkbookError, read_first_sheet
-from ..session import ship_package, shuffle_partitions
+from ..session import python_task_count, ship_package
 
 CELL_SCHEMA = ("path string, sheet_row int, sheet_col int, kind string, text string, "
                "num double, flag boolean, stamp timestamp_ntz, error string")
@@ -75,7 +75,7 @@ def decode(files: DataFrame, max_unpacked: int = MAX_UNPACKED_BYTES) -> DataFram
     """
     ship_package(files.sparkSession)
     src = files.select("path", "content")
-    target = shuffle_partitions(files.sparkSession)
+    target = python_task_count(files.sparkSession)
     if src.rdd.getNumPartitions() < target:
         src = src.repartition(target, "path")
     return src.mapInArrow(lambda it: _decode_batches(it, max_unpacked), CELL_SCHEMA)
