@@ -73,9 +73,11 @@ def top_by_total(df: DataFrame, key: str, measure: str, n: int) -> DataFrame:
 def top_products(orders: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
     """Top ``n`` products by total sales, named from the catalog (null if unknown)."""
     top = top_by_total(orders, "product_id", "sales_amount", n)
-    names = products.select("product_id", "product_name")
-    # ``top`` has at most n rows, so broadcasting it is bounded by construction.
-    return (F.broadcast(top).join(names, "product_id", "left")
+    # The n winning keys (a bounded list) are pushed into the catalog scan as an
+    # IN filter, so the catalog is never shuffled or broadcast whole.
+    keys = [r.product_id for r in top.select("product_id").collect()]
+    names = products.filter(F.col("product_id").isin(keys)).select("product_id", "product_name")
+    return (top.join(F.broadcast(names), "product_id", "left")
             .select(F.col("rank").cast("int").alias("rank"), "product_id", "product_name",
                     F.col("total").alias("total_sales"))
             .orderBy("rank"))
