@@ -13,9 +13,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that matter for the workloads of this library: adaptive execution
-# (partition coalescing and skew-join splitting), UTC session time and Arrow
-# transfer for the few pandas/Arrow tasks.
+# (partition coalescing and skew-join splitting), UTC session time, Arrow
+# transfer for the few pandas/Arrow tasks, and the RocksDB state store so that
+# streaming state (event ids, open bursts) lives off-heap and spills to disk.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
