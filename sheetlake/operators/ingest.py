@@ -98,6 +98,7 @@ class IngestRun:
     summary: DataFrame     # one row: files, processed, errors, skipped, status
     shapes: DataFrame      # path, row_count, column_count, columns, types of decoded workbooks
     cells: DataFrame       # the staged cells of decoded workbooks
+    columns: DataFrame     # path, col, header, data_type, column_name of decoded workbooks
     tables: DataFrame      # path, table_name, parquet_path, row_count, column_count of stored tables
     ledger_path: str
 
@@ -137,7 +138,10 @@ def plan(spark: SparkSession, files: DataFrame, ledger: DataFrame, lake: str, as
     cells = wb.cells_of(decoded)
     status = wb.status_of(decoded)
     readable = status.filter(F.col("error").isNull()).select("path")
-    named = sheets.column_names(sheets.column_types(cells))
+    # One row per workbook column: small, and used by shapes, table writes and
+    # profiles, so it is computed once.
+    sheets.column_names(sheets.column_types(cells)).write.mode("overwrite").parquet(f"{lake}/_staging/columns-{tag}")
+    named = spark.read.parquet(f"{lake}/_staging/columns-{tag}")
     shapes = sheets.shapes(readable, cells, named)
     return {"state": state, "shapes": shapes, "status": status, "cells": cells, "named": named}
 
@@ -241,7 +245,8 @@ def run(spark: SparkSession, files: DataFrame, ledger: DataFrame, lake: str, as_
     tables = spark.read.parquet(tables_path)
     published, ledger_path = publish_ledger(spark, new_ledger(ledger, details, tables, as_of), lake, as_of, batch)
     return IngestRun(ledger=published, details=details, summary=summarize(details),
-                     shapes=planned["shapes"], cells=planned["cells"], tables=tables, ledger_path=ledger_path)
+                     shapes=planned["shapes"], cells=planned["cells"], columns=planned["named"], tables=tables,
+                     ledger_path=ledger_path)
 
 
 def pending(files: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -176,7 +176,7 @@ def ingest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def loaded_table_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of every table a run loaded."""
     result = _run(spark, data_dir)
-    return lake_sink.stored_null_counts(result.tables, result.cells)
+    return lake_sink.stored_null_counts(result.tables, result.cells, result.columns)
 
 
 def rescan_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,16 +83,14 @@ def retention_sweep(spark: SparkSession, ledger: DataFrame, lake: str, as_of, da
     return spark.read.parquet(f"{lake}/_expired/v{stamp}").drop("remove_folder"), spark.read.parquet(ledger_path)
 
 
-def stored_null_counts(tables: DataFrame, cells: DataFrame) -> DataFrame:
+def stored_null_counts(tables: DataFrame, cells: DataFrame, columns: DataFrame) -> DataFrame:
     """Null count of every column of freshly stored workbook tables.
 
-    Computed from the staged cells the tables were built from: text and
-    number columns were filled (0 nulls); boolean and timestamp columns have a
-    null in each kept row without a value in that column.
+    Computed from the staged cells and column types the tables were built from:
+    text and number columns were filled (0 nulls); boolean and timestamp columns
+    have a null in each kept row without a value in that column.
     """
-    from ..operators import sheets
-
-    named = sheets.column_names(sheets.column_types(cells)).filter(F.col("data_type").isNotNull())
+    named = columns.filter(F.col("data_type").isNotNull())
     stored = tables.select("path", "table_name", "row_count")
     values = (cells.filter((F.col("sheet_row") >= 2) & (F.col("kind") != "error"))
               .groupBy("path", F.col("sheet_col").alias("col")).agg(F.count(F.lit(1)).alias("_n")))
@@ -100,25 +98,3 @@ def stored_null_counts(tables: DataFrame, cells: DataFrame) -> DataFrame:
     filled = F.col("data_type").isin("string", "bigint", "double")
     missing = F.when(filled, F.lit(0)).otherwise(F.col("row_count") - F.coalesce(F.col("_n"), F.lit(0)))
     return cols.select("path", "table_name", "column_name", "data_type", missing.cast("bigint").alias("missing"))
-
-
-def snapshot(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Back up each table to ``<folder>/<name>`` and write a manifest beside them.
-
-    The manifest holds ``table_name, ddl, row_count``; ddl lists 'name type'
-    pairs in column order with Spark type names.  Row counts are taken while
-    each table is written.
-    """
-    from functools import reduce
-
-    from pyspark.sql import Observation
-
-    rows = []
-    for name, df in tables.items():
-        obs = Observation(f"backup_{name}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(f"{folder}/{name}")
-        ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
-        rows.append((name, ddl, int(obs.get["rows"])))
-    manifest = spark.createDataFrame(rows, "table_name string, ddl string, row_count bigint")
-    manifest.write.mode("errorifexists").parquet(f"{folder}/_manifest")
-    return spark.read.parquet(f"{folder}/_manifest")

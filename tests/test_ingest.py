@@ -143,7 +143,7 @@ def test_run_on_test_tables(spark, sf_dir, duck):
     workbooks = duck.execute(r"""SELECT count(*) FROM inbox_files WHERE regexp_matches(regexp_extract(path, '([^/]*)$', 1),
         '\.(xlsx|xlsm|xls|xlsb)$', 'i') AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '~$')""").fetchone()[0]
     assert s.files == workbooks == s.processed + s.errors + s.skipped
-    profiles = jobs.lake_sink.stored_null_counts(run.tables, run.cells)
+    profiles = jobs.lake_sink.stored_null_counts(run.tables, run.cells, run.columns)
     for t in run.tables.limit(3).collect():
         stored = spark.read.parquet(t.parquet_path)
         expected = {c: stored.filter(F.col(f"`{c}`").isNull()).count() for c in stored.columns if c != "_sheet_row"}
