@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import col, present, quote
-from ..functions.joins import broadcast_if_small
+from ..functions.joins import salted_join
 
 
 def _present(df: DataFrame, name: str) -> Column:
@@ -41,16 +41,15 @@ def line_revenue(orders: DataFrame, customers: DataFrame, products: DataFrame,
                  max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Inner join of order lines to customers and products with ``quantity * price``.
 
-    The product catalog is broadcast when its measured size allows.  Customers are
-    broadcast under the same check; beyond it the join shuffles on
-    ``customer_id`` and adaptive execution splits the partition of a heavy
-    customer.
+    Each dimension is broadcast when its measured size allows.  Beyond that the
+    join is salted on the keys that hold a large share of the orders (one
+    customer may place a tenth of them), so no task receives a hot key whole.
     """
     prod = products.select("product_id", "product_name", present("price", products.schema["price"].dataType).alias("price"))
     cust = customers.select("customer_id", "customer_name")
-    joined = (orders.select("order_id", "customer_id", "product_id", "order_date", "quantity")
-              .join(broadcast_if_small(cust, max_broadcast_rows), "customer_id")
-              .join(broadcast_if_small(prod, max_broadcast_rows), "product_id"))
+    lines = orders.select("order_id", "customer_id", "product_id", "order_date", "quantity")
+    joined = salted_join(salted_join(lines, cust, "customer_id", max_broadcast_rows=max_broadcast_rows),
+                         prod, "product_id", max_broadcast_rows=max_broadcast_rows)
     return joined.select(
         "order_id", "customer_name", "order_date", "product_name",
         (F.col("quantity").cast("double") * F.col("price")).alias("revenue"))

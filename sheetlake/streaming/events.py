@@ -200,6 +200,9 @@ def run_debounce(spark: SparkSession, source: str, file_glob: str | None, folder
     The sentinel input is unioned before the watermark, so its far-future event
     moves the event-time clock past the last burst of every path.
     """
+    # Merge sessions inside each input partition before the shuffle, so a path
+    # with a large share of the events sends pre-merged bursts, not every event.
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     stream = DebounceStream(spark, source, file_glob, f"{folder}/sentinel", f"{folder}/checkpoint",
                             delay_seconds, watermark)
     make_folder(spark, f"{folder}/sentinel")

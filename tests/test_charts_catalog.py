@@ -73,3 +73,17 @@ def test_table_info(spark, sf_dir, duck):
     ids = [json.loads(s)["order_id"] for s in r.sample]
     assert ids == [x[0] for x in duck.execute("SELECT order_id FROM shop_orders ORDER BY order_id LIMIT 5").fetchall()]
     assert all(len(json.loads(s)) == 9 for s in r.sample)
+
+
+def test_salted_join_keeps_every_row(spark):
+    from sheetlake.functions.joins import salted_join
+
+    # One key holds a third of the rows; the small side is forced past the broadcast bound.
+    big = spark.createDataFrame([(i % 7 if i % 3 else 99, i) for i in range(3000)], "k long, v long")
+    small = spark.createDataFrame([(k, f"name{k}") for k in list(range(7)) + [99]], "k long, name string")
+    plain = sorted(map(tuple, big.join(small, "k").collect()))
+    salted = sorted(map(tuple, salted_join(big, small, "k", max_broadcast_rows=2).select("k", "v", "name").collect()))
+    assert salted == plain and len(plain) == 3000
+    left = salted_join(big.union(spark.createDataFrame([(1000, -1)], "k long, v long")), small, "k", "left",
+                       max_broadcast_rows=2)
+    assert left.count() == 3001
