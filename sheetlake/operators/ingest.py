@@ -282,3 +282,36 @@ def retention_split(ledger: DataFrame, as_of, days: int = 30) -> tuple[DataFrame
     cutoff = F.lit(_ts(as_of)).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(days)} DAYS")
     expired = F.coalesce(F.col("processed_at") < cutoff, F.lit(False))
     return ledger.filter(expired), ledger.filter(~expired)
+
+
+def duplicate_files(files: DataFrame) -> DataFrame:
+    """Workbook files whose bytes equal another listed workbook's.
+
+    One row per such file: path, file_hash, copies (files sharing the bytes)
+    and first_path (the smallest of those paths, the one to keep).  Copies are
+    counted with a partial aggregate per hash and joined back, so even a hash
+    shared by a third of the tree is never gathered in one task.
+    """
+    hashed = workbooks(files).select("path", F.md5("content").alias("file_hash"))
+    groups = (hashed.groupBy("file_hash")
+              .agg(F.count(F.lit(1)).alias("copies"), F.min("path").alias("first_path"))
+              .filter(F.col("copies") > 1))
+    return hashed.join(groups, "file_hash").select("path", "file_hash", "copies", "first_path")
+
+
+def orphaned_tables(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Success rows of the ledger whose source file is no longer in the tree."""
+    listed = files.select(F.col("path").alias("file_path"))
+    return (ledger.filter(F.col("status") == "success")
+            .join(listed, "file_path", "left_anti")
+            .select("file_path", "table_name", "parquet_path", "processed_at"))
+
+
+def daily_volume(ledger: DataFrame) -> DataFrame:
+    """Per day of processed_at: loads, failures, rows and bytes of successful loads."""
+    ok = F.col("status") == "success"
+    return (ledger.groupBy(F.to_date("processed_at").alias("day"))
+            .agg(F.count_if(ok).alias("loaded"), F.count_if(~ok).alias("failed"),
+                 F.sum(F.when(ok, F.col("row_count"))).cast("bigint").alias("rows"),
+                 F.sum(F.when(ok, F.col("file_size_bytes"))).cast("bigint").alias("bytes"))
+            .orderBy("day"))

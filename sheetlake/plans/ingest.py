@@ -192,3 +192,42 @@ def retention_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = work_folder(spark, "lake")
     expired, _kept = lake_sink.retention_sweep(spark, _ledger(spark, data_dir), lake, AS_OF, RETENTION_DAYS)
     return expired.select("file_path", "table_name", "processed_at", "status")
+
+
+DUPLICATE_WORKBOOKS_SQL = r"""
+WITH w AS (
+  SELECT path, md5(content) AS file_hash FROM inbox_files
+  WHERE regexp_matches(regexp_extract(path, '([^/]*)$', 1), '\.(xlsx|xlsm|xls|xlsb)$', 'i')
+    AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '~$')
+), g AS (SELECT file_hash, count(*) AS copies, min(path) AS first_path FROM w GROUP BY file_hash HAVING count(*) > 1)
+SELECT w.path, w.file_hash, g.copies, g.first_path FROM w JOIN g USING (file_hash)
+"""
+
+ORPHANED_TABLES_SQL = """
+SELECT file_path, table_name, parquet_path, processed_at FROM ingest_ledger l
+WHERE status = 'success' AND NOT EXISTS (SELECT 1 FROM inbox_files f WHERE f.path = l.file_path)
+"""
+
+INGEST_DAILY_VOLUME_SQL = """
+SELECT CAST(processed_at AS DATE) AS day,
+       count(*) FILTER (WHERE status = 'success') AS loaded,
+       count(*) FILTER (WHERE status IS DISTINCT FROM 'success') AS failed,
+       CAST(sum(row_count) FILTER (WHERE status = 'success') AS BIGINT) AS rows,
+       CAST(sum(file_size_bytes) FILTER (WHERE status = 'success') AS BIGINT) AS bytes
+FROM ingest_ledger GROUP BY 1 ORDER BY 1
+"""
+
+
+def duplicate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbooks whose bytes repeat under other paths, so the same data is not loaded twice."""
+    return ingest.duplicate_files(_files(spark, data_dir))
+
+
+def orphaned_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded tables whose source workbook has left the tree."""
+    return ingest.orphaned_tables(_files(spark, data_dir), _ledger(spark, data_dir))
+
+
+def ingest_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads, failures, rows and bytes per day, from the ledger."""
+    return ingest.daily_volume(_ledger(spark, data_dir))

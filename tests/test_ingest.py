@@ -17,7 +17,9 @@ from .workbook_fixtures import MESSY_ROWS, MESSY_SHARED, workbook
 
 SQL_CASES = [(jobs.workbook_discover, jobs.WORKBOOK_DISCOVER_SQL), (jobs.file_fingerprint, jobs.FILE_FINGERPRINT_SQL),
              (jobs.change_detection, jobs.CHANGE_DETECTION_SQL), (jobs.ingested_tables, jobs.INGESTED_TABLES_SQL),
-             (jobs.ingest_status, jobs.INGEST_STATUS_SQL), (jobs.retention_sweep, jobs.RETENTION_SWEEP_SQL)]
+             (jobs.ingest_status, jobs.INGEST_STATUS_SQL), (jobs.retention_sweep, jobs.RETENTION_SWEEP_SQL),
+             (jobs.duplicate_workbooks, jobs.DUPLICATE_WORKBOOKS_SQL), (jobs.orphaned_tables, jobs.ORPHANED_TABLES_SQL),
+             (jobs.ingest_daily_volume, jobs.INGEST_DAILY_VOLUME_SQL)]
 
 LEDGER_SCHEMA = ingest.LEDGER_SCHEMA
 
@@ -149,3 +151,18 @@ def test_run_on_test_tables(spark, sf_dir, duck):
         expected = {c: stored.filter(F.col(f"`{c}`").isNull()).count() for c in stored.columns if c != "_sheet_row"}
         got = {r.column_name: r.missing for r in profiles.filter(F.col("path") == t.path).collect()}
         assert got == expected
+
+
+def test_duplicate_files_and_orphans(spark):
+    same = _good(2)
+    files = files_frame(spark, [("file:/in/a.xlsx", same), ("file:/in/b/a copy.xlsx", same),
+                                ("file:/in/c.xlsx", _good(3)), ("file:/in/~$a.xlsx", same)])
+    got = sorted((r.path, r.copies, r.first_path) for r in ingest.duplicate_files(files).collect())
+    assert got == [("file:/in/a.xlsx", 2, "file:/in/a.xlsx"), ("file:/in/b/a copy.xlsx", 2, "file:/in/a.xlsx")]
+    ledger = spark.createDataFrame([("file:/in/gone.xlsx", "gone.xlsx", "h", "gone", "p", datetime(2026, 1, 1), 1, 1, 1, "success"),
+                                    ("file:/in/c.xlsx", "c.xlsx", "h", "c", "p", datetime(2026, 1, 2), 1, 1, 1, "success"),
+                                    ("file:/in/old.xlsx", "old.xlsx", "", None, None, datetime(2026, 1, 3), None, None, None, "error: x")],
+                                   LEDGER_SCHEMA)
+    assert [r.file_path for r in ingest.orphaned_tables(files, ledger).collect()] == ["file:/in/gone.xlsx"]
+    volume = {r.day.isoformat(): (r.loaded, r.failed, r.rows) for r in ingest.daily_volume(ledger).collect()}
+    assert volume == {"2026-01-01": (1, 0, 1), "2026-01-02": (1, 0, 1), "2026-01-03": (0, 1, None)}
