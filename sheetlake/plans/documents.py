@@ -76,7 +76,7 @@ def document_normalize_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _docs(spark, data_dir)
     normalized = docs.select("db_name", "collection_name", "doc_id", J.normalize_ids_text(F.col("doc")).alias("doc"))
     normalized.write.mode("errorifexists").parquet(work_folder(spark, "documents-normalized"))
-    return ops.object_id_paths(docs)
+    return ops.object_id_paths(docs, work_folder(spark, "object-ids"))
 
 
 def document_structure(spark: SparkSession, data_dir: str) -> DataFrame:
