@@ -97,3 +97,22 @@ def document_append(spark: SparkSession, data_dir: str) -> DataFrame:
     target = work_folder(spark, "collection-appdb-users")
     runs = [(run, doc_sink.seed_if_empty(spark, batch, target)) for run in (1, 2)]
     return spark.createDataFrame(runs, "run int, inserted bigint")
+
+
+ORDER_DOC_SCHEMA = ("struct<_id: struct<`$oid`: string>, user_id: struct<`$oid`: string>, "
+                    "items: array<struct<sku: string, qty: bigint, price: double>>, total: double, status: string>")
+
+
+def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed columns from the JSON text of appdb.orders documents.
+
+    The JSON reader applies a declared schema (no inference pass); fields that
+    are absent or of another type come back null.
+    """
+    orders = src.collection(_docs(spark, data_dir), "appdb", "orders")
+    parsed = orders.select("doc_id", F.from_json("doc", ORDER_DOC_SCHEMA).alias("o"))
+    return parsed.select("doc_id", F.col("o.user_id.`$oid`").alias("user_id"),
+                         F.size(F.coalesce(F.col("o.items"), F.array())).cast("int").alias("items"),
+                         F.aggregate(F.coalesce(F.col("o.items"), F.array()), F.lit(0).cast("bigint"),
+                                     lambda acc, it: acc + F.coalesce(it["qty"], F.lit(0))).alias("quantity"),
+                         F.col("o.total").alias("total"), F.col("o.status").alias("status"))

@@ -98,3 +98,37 @@ WHERE NOT (order_id IS NULL AND customer_id IS NULL AND product_id IS NULL AND o
            AND quantity IS NULL AND region IS NULL AND (sales_amount IS NULL OR isnan(sales_amount))
            AND channel IS NULL AND note IS NULL)
 """
+
+
+DROP_EMPTY_ROWS_SQL = """
+SELECT * FROM shop_orders
+WHERE NOT (order_id IS NULL AND customer_id IS NULL AND product_id IS NULL AND order_date IS NULL
+           AND quantity IS NULL AND region IS NULL AND (sales_amount IS NULL OR isnan(sales_amount))
+           AND channel IS NULL AND note IS NULL)
+"""
+
+FILL_MISSING_SQL = """
+SELECT coalesce(order_id, 0) AS order_id, coalesce(customer_id, 0) AS customer_id,
+       coalesce(product_id, 0) AS product_id, order_date, coalesce(quantity, 0) AS quantity,
+       coalesce(region, 'Unknown') AS region,
+       CASE WHEN sales_amount IS NULL OR isnan(sales_amount) THEN 0 ELSE sales_amount END AS sales_amount,
+       coalesce(channel, 'Unknown') AS channel, coalesce(note, 'Unknown') AS note
+FROM shop_orders
+"""
+
+DROP_EMPTY_COLUMNS_SQL = "SELECT * FROM shop_orders"
+
+
+def drop_empty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order table without rows in which every value is missing."""
+    return cleaning.drop_empty_rows(read_table(spark, data_dir, "shop_orders"))
+
+
+def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order table without columns in which every value is missing."""
+    return cleaning.drop_empty_columns(read_table(spark, data_dir, "shop_orders"))
+
+
+def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order table with missing text as 'Unknown' and missing numbers as 0."""
+    return cleaning.fill_missing(read_table(spark, data_dir, "shop_orders"))

@@ -166,3 +166,13 @@ def sql_script(spark: SparkSession, data_dir: str) -> DataFrame:
         "DROP VIEW staff_clean",
     ])
     return spark.table(name)
+
+
+PARQUET_LOAD_SQL = "SELECT * FROM shop_orders"
+
+
+def parquet_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register shop_orders.parquet as the view 'shop_orders' and return it."""
+    from ..sources.tables import load_parquet
+
+    return load_parquet(spark, f"{data_dir.rstrip('/')}/shop_orders.parquet")

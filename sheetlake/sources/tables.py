@@ -20,3 +20,14 @@ def register_tables(spark: SparkSession, data_dir: str, names: list[str]) -> dic
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return tables
+
+
+def load_parquet(spark: SparkSession, path: str, table_name: str | None = None) -> DataFrame:
+    """Register a Parquet file or folder as a view; the default name is its lower-cased stem.
+
+    Replaces a view of the same name and returns the registered table.
+    """
+    stem = path.rstrip("/").rsplit("/", 1)[-1]
+    name = table_name or (stem[: -len(".parquet")] if stem.lower().endswith(".parquet") else stem).lower()
+    spark.read.parquet(path).createOrReplaceTempView(name)
+    return spark.table(f"`{name}`")

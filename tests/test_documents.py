@@ -158,3 +158,16 @@ def test_find_operators(spark):
     assert {r._id: r.n for r in agg.collect()} == {"New York": 1, "London": 1}
     with pytest.raises(ValueError):
         ops.match({"age": {"$regex": "x"}})
+
+
+def test_json_scan(spark, sf_dir, readable):
+    got = {r.doc_id: (r.user_id, r.items, r.quantity, r.total) for r in jobs.json_scan(spark, sf_dir).collect()}
+    want = {}
+    for (db, coll, i), d in readable.items():
+        if (db, coll) != ("appdb", "orders"):
+            continue
+        items = d.get("items") if isinstance(d.get("items"), list) else []
+        total = d.get("total")
+        want[i] = ((d.get("user_id") or {}).get("$oid"), len(items), sum(int(x.get("qty") or 0) for x in items),
+                   float(total) if isinstance(total, (int, float)) else None)
+    assert got == want

@@ -44,3 +44,14 @@ def test_sql_script_runs_in_order(spark, sf_dir):
     total = sum(r.staff for r in df.collect())
     assert total == spark.read.parquet(f"{sf_dir}/staff.parquet").count()
     assert "staff_clean" not in [t.name for t in spark.catalog.listTables()]
+
+
+def test_cleaning_steps_and_load(spark, sf_dir, duck):
+    from sheetlake.plans import profiling
+
+    for job, sql in [(profiling.drop_empty_rows, profiling.DROP_EMPTY_ROWS_SQL),
+                     (profiling.drop_empty_columns, profiling.DROP_EMPTY_COLUMNS_SQL),
+                     (profiling.fill_missing, profiling.FILL_MISSING_SQL),
+                     (shop.parquet_load, shop.PARQUET_LOAD_SQL)]:
+        assert_same_rows(rows_of_spark(job(spark, sf_dir)), rows_of_duck(duck, sql))
+    assert spark.table("shop_orders").count() > 0
