@@ -66,7 +66,7 @@ def event_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly event and path counts per event type, by event time, from a stream."""
     folder = work_folder(spark, "event-rates")
     ev.write_hourly_rates(ev.read_events(spark, data_dir, EVENTS_FILE), f"{folder}/log", f"{folder}/checkpoint")
-    return ev.read_upsert_log(spark, f"{folder}/log", ["window_start", "event_type"], ev.RATES_SCHEMA)
+    return ev.read_hourly_rates(spark, f"{folder}/log")
 
 
 def event_debounce(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ every query is checkpointed so a restart resumes where it stopped.  Replays use
 
 * ``dedup_stream``: one row per event id; late rows are kept however late, so
   the key state is not bounded by time (use the RocksDB state store).
-* ``hourly_rates``: hourly counts per event type in update mode; state for a
-  window is dropped once the watermark passes it, and each micro-batch upserts
-  its changed windows into an upsert log whose latest row per key is the result.
+* ``write_hourly_rates``: after de-duplication, each micro-batch leaves hourly
+  partial counts and distinct path triples in logs; no window keeps state, and
+  ``read_hourly_rates`` combines the logs with distributed aggregates.
 * ``debounce``: session windows per path (a gap of more than ``delay`` starts a
   new burst) in append mode; a burst is released once the watermark passes its
   end.  ``close`` pushes a sentinel event far in the future through a second
@@ -73,48 +73,57 @@ def write_deduplicated(events: DataFrame, table: str, checkpoint: str):
 
 # ---------------------------------------------------------------- hourly rates
 
-def upsert_log_writer(path: str):
-    """``foreachBatch`` writer that stores each micro-batch under ``batch=<id>``.
+RATES_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, event_type string, events bigint, paths bigint"
+
+
+def rate_log_writer(log: str):
+    """``foreachBatch`` writer of hourly partial results for one micro-batch.
 
-    Re-running a batch id overwrites the same folder, so replays are harmless.
+    Writes the batch's event counts per (hour, event type) and its distinct
+    (hour, event type, path) triples under ``batch=<id>`` folders; replaying a
+    batch id overwrites the same folders.  The batch is cached while it feeds
+    both writes.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{path}/batch={batch_id:010d}")
+        hour = F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz").alias("window_start")
+        rows = batch.select(hour, "event_type", "path").persist()
+        try:
+            (rows.groupBy("window_start", "event_type").agg(F.count(F.lit(1)).alias("events"))
+             .write.mode("overwrite").parquet(f"{log}/events/batch={batch_id:010d}"))
+            rows.distinct().write.mode("overwrite").parquet(f"{log}/paths/batch={batch_id:010d}")
+        finally:
+            rows.unpersist()
 
     return write
 
 
-def read_upsert_log(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    """The newest row per key of an upsert log."""
-    log = spark.read.schema(f"{schema}, _batch bigint").parquet(f"{path}/batch=*")
-    newest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("_batch").desc()))
-    return log.withColumn("_r", newest).filter(F.col("_r") == 1).drop("_r", "_batch")
+def write_hourly_rates(events: DataFrame, log: str, checkpoint: str):
+    """Run the watcher stream into the hourly logs until the input is drained.
 
-
-RATES_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, event_type string, events bigint, paths bigint"
+    Event ids are de-duplicated first, so counts are of distinct events and a
+    late row, however late, lands in the hour of its event time.  No window
+    keeps state: each micro-batch leaves partial counts and distinct path
+    triples, and ``read_hourly_rates`` combines them.
+    """
+    query = (dedup_stream(events).writeStream.outputMode("append").foreachBatch(rate_log_writer(log))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return _run(query)
 
 
-def hourly_rates(events: DataFrame, watermark: str = "1 day") -> DataFrame:
-    """Events (distinct ids) and distinct paths per one-hour window and event type.
+def read_hourly_rates(spark: SparkSession, log: str) -> DataFrame:
+    """Events and distinct paths per (hour, event type) from the hourly logs.
 
-    Rows repeated with one event id count once; a late row counts in the
-    window of its event time as long as it arrives within ``watermark``.
+    Both are distributed aggregates (partial sums, distinct triples counted per
+    key), so a busy hour or path is never gathered whole.
     """
-    return (events.withColumn("ts", F.col("event_time").cast("timestamp"))
-            .withWatermark("ts", watermark)
-            .groupBy(F.window("ts", "1 hour").alias("w"), "event_type")
-            .agg(F.size(F.collect_set("event_id")).cast("bigint").alias("events"),
-                 F.size(F.collect_set("path")).cast("bigint").alias("paths"))
-            .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                    F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-                    "event_type", "events", "paths"))
-
-
-def write_hourly_rates(events: DataFrame, log: str, checkpoint: str, watermark: str = "1 day"):
-    query = (hourly_rates(events, watermark).writeStream.outputMode("update")
-             .foreachBatch(upsert_log_writer(log))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return _run(query)
+    keys = ["window_start", "event_type"]
+    events = (spark.read.schema("window_start timestamp_ntz, event_type string, events bigint")
+              .parquet(f"{log}/events/batch=*").groupBy(*keys).agg(F.sum("events").alias("events")))
+    paths = (spark.read.schema("window_start timestamp_ntz, event_type string, path string")
+             .parquet(f"{log}/paths/batch=*").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("paths")))
+    return events.join(paths, keys).select(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        "event_type", F.col("events").cast("bigint").alias("events"), F.col("paths").cast("bigint").alias("paths"))
 
 
 # ---------------------------------------------------------------- debounce

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sheetlake.operators import ingest
 from sheetlake.plans import ingest as ingest_jobs
 from sheetlake.plans import streams
+from sheetlake.sources.files import move_files
 from sheetlake.streaming import events as ev
 from sheetlake.streaming import ingest as stream_ingest
 
@@ -92,3 +93,24 @@ def test_debounced_ingest_equals_run_over_released_paths(spark, sf_dir, tmp_path
     run = ingest.run(spark, files.join(released, "path", "left_semi"), initial, str(tmp_path / "lake"),
                      ingest_jobs.AS_OF, listing=files.select("path"))
     assert _ledger_rows(streamed) == _ledger_rows(run.ledger)
+
+
+def test_hourly_rates_over_batches_with_late_rows(spark, tmp_path):
+    t0 = datetime(2026, 3, 1, 10, 15)
+    # Made-up watcher events in two arrivals: the second repeats event 2 and brings
+    # an event 100 days older than anything before it.
+    first = [(1, "file:/a.xlsx", "modified", False, t0, None), (2, "file:/b.xlsx", "modified", False, t0, None),
+             (3, "file:/a.xlsx", "created", False, t0 + timedelta(hours=1), None)]
+    second = [(2, "file:/b.xlsx", "modified", False, t0, None),
+              (4, "file:/a.xlsx", "modified", False, t0 - timedelta(days=100), None),
+              (5, "file:/a.xlsx", "modified", False, t0 + timedelta(minutes=5), None)]
+    folder = tmp_path / "events"
+    for i, rows in enumerate([first, second]):
+        spark.createDataFrame(rows, ev.EVENT_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"stage{i}"))
+        move_files(spark, str(tmp_path / f"stage{i}"), str(folder), ".parquet")
+    ev.write_hourly_rates(ev.read_events(spark, str(folder), max_files_per_trigger=1),
+                          str(tmp_path / "log"), str(tmp_path / "ck"))
+    got = {(r.window_start, r.event_type): (r.events, r.paths) for r in ev.read_hourly_rates(spark, str(tmp_path / "log")).collect()}
+    hour = datetime(2026, 3, 1, 10)
+    assert got == {(hour, "modified"): (3, 2), (hour + timedelta(hours=1), "created"): (1, 1),
+                   (hour - timedelta(days=100), "modified"): (1, 1)}
