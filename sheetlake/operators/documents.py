@@ -190,7 +190,7 @@ def object_id_paths(docs: DataFrame, folder: str, max_depth: int = 64) -> DataFr
     """
     keys = ["db_name", "collection_name", "doc_id"]
     spark = docs.sparkSession
-    spark.createDataFrame([], OID_PATHS_SCHEMA).write.mode("overwrite").parquet(folder)
+    spark.createDataFrame([], OID_PATHS_SCHEMA).write.mode("errorifexists").parquet(folder)
     level = docs.select(*keys, F.explode("m").alias("field_path", "value"))
     cached = []
     try:

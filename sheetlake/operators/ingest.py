@@ -20,6 +20,7 @@ stopped part-way resumes to the same end state.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -108,11 +109,17 @@ def _ts(as_of) -> datetime:
 
 
 def _tag(as_of: datetime, batch: str | None) -> str:
-    return f"{as_of:%Y%m%dT%H%M%S}" + (f"-{batch}" if batch else "")
+    return f"{as_of:%Y%m%dT%H%M%S}-{batch or 'all'}"
+
+
+def new_run_id() -> str:
+    """A sortable id that keeps the folders of one run apart from any other run's."""
+    return f"{time.time_ns():020d}"
 
 
 def plan(spark: SparkSession, files: DataFrame, ledger: DataFrame, lake: str, as_of,
-         size_limit: int = SIZE_LIMIT, listing: DataFrame | None = None, batch: str | None = None) -> dict:
+         size_limit: int = SIZE_LIMIT, listing: DataFrame | None = None, batch: str | None = None,
+         run_id: str | None = None) -> dict:
     """Decode and shape what needs loading; stage cells under ``lake``; write no table yet.
 
     ``listing`` is the whole tree used to name tables (default ``files``).
@@ -120,12 +127,12 @@ def plan(spark: SparkSession, files: DataFrame, ledger: DataFrame, lake: str, as
     precheck, table_name), ``shapes``, ``status`` (decode outcome), ``cells``.
     """
     as_of = _ts(as_of)
-    tag = _tag(as_of, batch)
+    tag = f"{_tag(as_of, batch)}-{run_id or new_run_id()}"
     state = listing_state(files, ledger).withColumn("precheck", precheck(size_limit))
     tree = workbooks(files if listing is None else listing).select("path", "file_name")
     # The state is narrow (no file bytes) and is written once: every file's
     # bytes are read once to hash them, and again only if they need decoding.
-    state.join(table_names(tree, ledger), "path", "left").write.mode("overwrite").parquet(
+    state.join(table_names(tree, ledger), "path", "left").write.mode("errorifexists").parquet(
         f"{lake}/_staging/state-{tag}")
     state = spark.read.parquet(f"{lake}/_staging/state-{tag}")
     stage = f"{lake}/_staging/cells-{tag}"
@@ -133,17 +140,18 @@ def plan(spark: SparkSession, files: DataFrame, ledger: DataFrame, lake: str, as
     decode_input = files.join(broadcast_if_small(to_decode), "path", "left_semi")
     # Staging cuts the lineage: files are decoded once, and a lost executor
     # re-reads staged cells instead of decoding again.
-    wb.decode(decode_input).write.mode("overwrite").parquet(stage)
+    wb.decode(decode_input).write.mode("errorifexists").parquet(stage)
     decoded = spark.read.parquet(stage)
     cells = wb.cells_of(decoded)
     status = wb.status_of(decoded)
     readable = status.filter(F.col("error").isNull()).select("path")
     # One row per workbook column: small, and used by shapes, table writes and
     # profiles, so it is computed once.
-    sheets.column_names(sheets.column_types(cells)).write.mode("overwrite").parquet(f"{lake}/_staging/columns-{tag}")
+    sheets.column_names(sheets.column_types(cells)).write.mode("errorifexists").parquet(
+        f"{lake}/_staging/columns-{tag}")
     named = spark.read.parquet(f"{lake}/_staging/columns-{tag}")
     shapes = sheets.shapes(readable, cells, named)
-    return {"state": state, "shapes": shapes, "status": status, "cells": cells, "named": named}
+    return {"state": state, "shapes": shapes, "status": status, "cells": cells, "named": named, "tag": tag}
 
 
 def outcomes(planned: dict) -> DataFrame:
@@ -214,11 +222,15 @@ def summarize(details: DataFrame) -> DataFrame:
 
 
 def publish_ledger(spark: SparkSession, ledger: DataFrame, lake: str, as_of,
-                   batch: str | None = None) -> tuple[DataFrame, str]:
-    """Write the ledger as a new version folder under ``<lake>/_ledger`` and read it back."""
+                   batch: str | None = None, run_id: str | None = None) -> tuple[DataFrame, str]:
+    """Write the ledger as a new version folder under ``<lake>/_ledger`` and read it back.
+
+    Version folders are named ``v<as_of>-<batch>-<run id>``; the newest complete
+    one (with ``_SUCCESS``) is the current ledger.
+    """
     as_of = _ts(as_of)
-    path = f"{lake}/_ledger/v{_tag(as_of, batch)}"
-    ledger.select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(path)
+    path = f"{lake}/_ledger/v{_tag(as_of, batch)}-{run_id or new_run_id()}"
+    ledger.select(*LEDGER_COLUMNS).write.mode("errorifexists").parquet(path)
     return spark.read.schema(LEDGER_SCHEMA).parquet(path), path
 
 
@@ -234,16 +246,18 @@ def run(spark: SparkSession, files: DataFrame, ledger: DataFrame, lake: str, as_
     """
     as_of = _ts(as_of)
     ledger = ledger.select(*LEDGER_COLUMNS)
-    planned = plan(spark, files, ledger, lake, as_of, size_limit, listing, batch)
+    run_id = new_run_id()
+    planned = plan(spark, files, ledger, lake, as_of, size_limit, listing, batch, run_id)
     details = outcomes(planned)
-    tag = _tag(as_of, batch)
+    tag = planned["tag"]
     detail_path = f"{lake}/_staging/outcomes-{tag}"
-    details.drop("columns", "types").write.mode("overwrite").parquet(detail_path)
+    details.drop("columns", "types").write.mode("errorifexists").parquet(detail_path)
     details = spark.read.parquet(detail_path)
     tables_path = f"{lake}/_staging/tables-{tag}"
-    store_tables(planned, details, lake, as_of).write.mode("overwrite").parquet(tables_path)
+    store_tables(planned, details, lake, as_of).write.mode("errorifexists").parquet(tables_path)
     tables = spark.read.parquet(tables_path)
-    published, ledger_path = publish_ledger(spark, new_ledger(ledger, details, tables, as_of), lake, as_of, batch)
+    published, ledger_path = publish_ledger(spark, new_ledger(ledger, details, tables, as_of), lake, as_of,
+                                            batch, run_id)
     return IngestRun(ledger=published, details=details, summary=summarize(details),
                      shapes=planned["shapes"], cells=planned["cells"], columns=planned["named"], tables=tables,
                      ledger_path=ledger_path)

@@ -151,6 +151,8 @@ def _local_or_uri(path: str):
 
 
 def _write_one_table(pdf):
+    import uuid
+
     import pandas as pd
     import pyarrow as pa
     import pyarrow.fs as pafs
@@ -160,10 +162,22 @@ def _write_one_table(pdf):
     fs, base = _local_or_uri(folder)
     columns = pdf[["sheet_col", "column_name", "data_type"]].drop_duplicates().sort_values("sheet_col")
     rows = sorted(pdf["sheet_row"].unique().tolist())
-    result = pd.DataFrame([{"path": path, "parquet_path": folder, "row_count": len(rows),
-                            "column_count": len(columns)}])
-    if fs.get_file_info(f"{base}/_SUCCESS").type != pafs.FileType.NotFound:
-        return result
+    parent, leaf = base.rsplit("/", 1)
+    prefix = folder[: len(folder) - len(leaf)]
+
+    def result(chosen: str):
+        return pd.DataFrame([{"path": path, "parquet_path": prefix + chosen, "row_count": len(rows),
+                              "column_count": len(columns)}])
+
+    # A complete attempt of this version (from an earlier, stopped run or a
+    # retried task) is reused; incomplete ones are ignored, never deleted.
+    done = sorted(info.base_name for info in fs.get_file_info(pafs.FileSelector(parent, allow_not_found=True))
+                  if info.type == pafs.FileType.Directory and info.base_name.startswith(leaf)
+                  and fs.get_file_info(f"{info.path}/_SUCCESS").type != pafs.FileType.NotFound)
+    if done:
+        return result(done[0])
+    attempt = f"{leaf}-{uuid.uuid4().hex[:8]}"
+    base = f"{parent}/{attempt}"
     index = pd.Index(rows, name="_sheet_row")
     arrays, fields = [pa.array(rows, type=pa.int32())], [pa.field("_sheet_row", pa.int32())]
     by_column = dict(tuple(pdf.groupby("sheet_col", sort=False)))
@@ -190,4 +204,4 @@ def _write_one_table(pdf):
     fs.move(tmp, f"{base}/part-00000.parquet")
     with fs.open_output_stream(f"{base}/_SUCCESS") as marker:
         marker.write(b"")
-    return result
+    return result(attempt)

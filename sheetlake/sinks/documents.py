@@ -17,5 +17,5 @@ def seed_if_empty(spark: SparkSession, docs: DataFrame, target: str) -> int:
         return 0
     observed = docs.select("doc")
     count = observed.count()
-    observed.write.mode("overwrite").text(target)
+    observed.write.mode("append").text(target)
     return count

@@ -32,8 +32,12 @@ def _ledger_versions(spark: SparkSession, lake: str) -> list[str]:
 
 
 def ledger_before(spark: SparkSession, lake: str, initial: DataFrame, batch_tag: str) -> DataFrame:
-    """Newest complete ledger version written by a batch earlier than ``batch_tag``."""
-    earlier = [v for v in _ledger_versions(spark, lake) if v.rsplit("-", 1)[-1] < batch_tag]
+    """Newest complete ledger version written by a batch earlier than ``batch_tag``.
+
+    Version names are ``v<as_of>-<batch>-<run id>`` with fixed-width parts, so
+    name order is batch order, then run order.
+    """
+    earlier = [v for v in _ledger_versions(spark, lake) if v.split("-")[1] < batch_tag]
     if not earlier:
         return initial
     return spark.read.schema(ingest.LEDGER_SCHEMA).parquet(f"{lake}/_ledger/{earlier[-1]}")

@@ -1,5 +1,6 @@
 """Workbook decoding, typing, naming and shaping on hand-built workbooks."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -94,11 +95,15 @@ def test_stored_table_is_filled_by_type(spark, tmp_path):
     target = spark.createDataFrame([("file:/in/messy.xlsx", str(tmp_path / "t" / "v1"))], "path string, parquet_path string")
     written = sheets.write_tables(sheets.typed_cells(cells, named, target)).first()
     assert (written.row_count, written.column_count) == (3, 7)
-    table = spark.read.parquet(str(tmp_path / "t" / "v1"))
+    assert written.parquet_path.startswith(str(tmp_path / "t" / "v1-"))
+    table = spark.read.parquet(written.parquet_path)
     rows = {r._sheet_row: r for r in table.collect()}
     assert sorted(rows) == [2, 4, 5]
     assert rows[4].Price____ == 0.0 and rows[4]["Größe"] == "Unknown" and rows[4].Unnamed__5 is False
     assert rows[4].Mixed == "7" and rows[2].Mixed == "n/a" and rows[5].Mixed == "Unknown"
     assert rows[5].Ship_Date is None and rows[5].Unnamed__5 is None and rows[5].price_____1 == 0
     assert rows[5]["Größe"] == "  padded  "
-    assert (tmp_path / "t" / "v1" / "_SUCCESS").exists()
+    assert os.path.exists(os.path.join(written.parquet_path, "_SUCCESS"))
+    # Writing the same version again reuses the complete attempt.
+    again = sheets.write_tables(sheets.typed_cells(cells, named, target)).first()
+    assert again.parquet_path == written.parquet_path
