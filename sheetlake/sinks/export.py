@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import nan_to_null
 from ..functions.joins import broadcast_if_small
-from ..session import checkpoint_root, python_task_count, ship_package
+from ..session import python_task_count, ship_package
 
 # Data rows a worksheet can hold below its header row.
 SHEET_ROW_LIMIT = 1_048_575
@@ -67,38 +67,49 @@ def to_json(df: DataFrame, path: str) -> str:
     return path
 
 
-def _numbered(df: DataFrame, key: str) -> DataFrame:
-    """Row number within each ``key`` group, without moving a group into one task.
+def _parts(df: DataFrame, key: str, limit: int, buckets: int) -> DataFrame:
+    """Distinct rows with ``part`` (1-based within ``key``) and ``_copies`` in that part.
 
-    Rows are counted per (key, input partition); a small table of those counts
-    gives each partition's offset inside its group, and rows are numbered
-    inside their partition.  Partition ids are frozen by a reliable checkpoint
-    (in the session's checkpoint folder), since a recomputed shuffle may place
-    rows differently.
+    Identical rows are first collapsed into one row with a copy count (a partial
+    aggregate, so even a third of the table in copies of one row is one row per
+    map task).  Distinct rows are spread over ``buckets`` by a hash of their
+    values; a small table of per-(key, bucket) totals gives each bucket its
+    offset, and a running sum inside each bucket gives every distinct row the
+    range of positions its copies take.  A range that crosses a sheet boundary
+    is split across the parts it touches.  Everything is a deterministic
+    function of the data, so a recomputed task gets the same numbers.
     """
-    checkpoint_root(df.sparkSession)
-    tagged = (df.withColumn("_pid", F.spark_partition_id())
-              .withColumn("_seq", F.monotonically_increasing_id()).checkpoint(eager=True))
-    counts = tagged.groupBy(key, "_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(
-        Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_cnt")
-    local = F.row_number().over(Window.partitionBy(key, "_pid").orderBy("_seq"))
-    t, o = tagged.alias("t"), broadcast_if_small(offsets).alias("o")
-    joined = t.join(o, F.col(f"t.{key}").eqNullSafe(F.col(f"o.{key}")) & (F.col("t._pid") == F.col("o._pid")))
-    return (joined.select("t.*", "o._off")
-            .withColumn("_n", F.col("_off") + local - 1).drop("_pid", "_seq", "_off"))
-
-
-def to_workbooks(df: DataFrame, key: str, folder: str, limit: int = SHEET_ROW_LIMIT) -> DataFrame:
+    columns = df.columns
+    distinct = df.groupBy(*[F.col(c) for c in columns]).agg(F.count(F.lit(1)).alias("_c"))
+    bucketed = distinct.withColumn("_b", F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)))
+    totals = bucketed.groupBy(key, "_b").agg(F.sum("_c").alias("_bn"))
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_bn").over(
+        Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_bn")
+    # offsets holds at most (distinct keys x buckets) rows; broadcast only under the row bound.
+    t, o = bucketed.alias("t"), broadcast_if_small(offsets).alias("o")
+    joined = t.join(o, F.col(f"t.{key}").eqNullSafe(F.col(f"o.{key}")) & (F.col("t._b") == F.col("o._b")))
+    running = Window.partitionBy(f"t.{key}", "t._b").orderBy(*[F.col(f"t.{c}").asc_nulls_first() for c in columns])
+    ranged = (joined.select("t.*", "o._off")
+              .withColumn("_end", F.col("_off") + F.sum("_c").over(running.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_start", F.col("_end") - F.col("_c")))
+    first, last = F.floor(F.col("_start") / limit), F.floor((F.col("_end") - 1) / limit)
+    split = ranged.withColumn("_p", F.explode(F.sequence(first, last)))
+    lo = F.greatest(F.col("_start"), F.col("_p") * limit)
+    hi = F.least(F.col("_end"), (F.col("_p") + 1) * limit)
+    return split.select(*columns, (F.col("_p") + 1).cast("int").alias("part"), (hi - lo).alias("_copies"))
+
+
+def to_workbooks(df: DataFrame, key: str, folder: str, limit: int = SHEET_ROW_LIMIT,
+                 buckets: int = 64) -> DataFrame:
     """Write ``df`` as one-sheet workbooks split by ``key`` and by the sheet row limit.
 
     Returns the manifest: ``key, part (1-based), data_rows, file``.  Each
-    workbook holds at most ``limit`` rows, so a task never holds more than one
-    sheet's worth of rows however large a group is.
+    workbook holds at most ``limit`` rows (repeated rows included), so a task
+    never holds more than one sheet's worth however large a group is.
     """
     ship_package(df.sparkSession)
     columns = df.columns
-    numbered = _numbered(df, key).withColumn("part", (F.floor(F.col("_n") / limit) + 1).cast("int")).drop("_n")
+    parts = _parts(df, key, limit, buckets)
     manifest_schema = f"`{key}` {df.schema[key].dataType.simpleString()}, part int, data_rows bigint, file string"
 
     def write_group(pdf):
@@ -115,17 +126,25 @@ def to_workbooks(df: DataFrame, key: str, folder: str, limit: int = SHEET_ROW_LI
         fs, base = _local_or_uri(folder)
         fs.create_dir(base, recursive=True)
         target = f"{base}/{key}-{tag}-part{part:05d}.xlsx"
-        rows = pdf[columns].astype(object).where(pdf[columns].notna(), None).itertuples(index=False, name=None)
-        with fs.open_output_stream(target + ".tmp") as raw:
-            import io
+        values = pdf[columns].astype(object).where(pdf[columns].notna(), None)
+        copies = pdf["_copies"].tolist()
+
+        def rows():
+            for row, n in zip(values.itertuples(index=False, name=None), copies):
+                plain = [_plain(v) for v in row]
+                for _ in range(int(n)):
+                    yield plain
 
-            buffer = io.BytesIO()
-            n = write_sheet(buffer, columns, ([_plain(v) for v in r] for r in rows))
+        import io
+
+        buffer = io.BytesIO()
+        n = write_sheet(buffer, columns, rows())
+        with fs.open_output_stream(target + ".tmp") as raw:
             raw.write(buffer.getvalue())
         fs.move(target + ".tmp", target)
         return pd.DataFrame([{key: value, "part": part, "data_rows": n, "file": f"{folder}/{target.rsplit('/', 1)[-1]}"}])
 
-    spread = numbered.repartition(python_task_count(df.sparkSession), key, "part")
+    spread = parts.repartition(python_task_count(df.sparkSession), key, "part")
     return spread.groupBy(key, "part").applyInPandas(write_group, manifest_schema)
 
 

@@ -114,3 +114,21 @@ def test_lake_folder_load_and_catalog(spark, tmp_path):
     assert spark.table("orders").count() == 4
     catalog = {r.filename: r.file_size for r in lake_source.file_catalog(spark, str(folder)).collect()}
     assert set(catalog) == {"ORDERS.parquet", "broken.parquet"} and catalog["broken.parquet"] == 18
+
+
+def test_workbook_export_with_a_large_group_of_copies(spark, tmp_path):
+    # A third of the rows are copies of one row, inside one key.
+    rows = [(1, "hot", 5.0)] * 30 + [(i, "hot" if i % 2 else "cold", float(i)) for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, region string, amount double")
+    manifest = export.to_workbooks(df, "region", str(tmp_path / "wb"), limit=7, buckets=4).collect()
+    per_region = {}
+    back = []
+    for m in manifest:
+        assert m.data_rows <= 7
+        per_region[m.region] = per_region.get(m.region, 0) + m.data_rows
+        cells = list(read_first_sheet(open(m.file.replace("file:", ""), "rb").read()))
+        back += sorted((int(c[4]) for c in cells if c[0] > 1 and c[1] == 1))
+    assert per_region == {"hot": 60, "cold": 30}
+    assert sorted(back) == sorted(r[0] for r in rows)
+    parts = sorted(m.part for m in manifest if m.region == "hot")
+    assert parts == list(range(1, 10))
