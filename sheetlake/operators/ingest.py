@@ -42,7 +42,7 @@ LEDGER_SCHEMA = ("file_path string, file_name string, file_hash string, table_na
 LEDGER_COLUMNS = [c.split()[0] for c in LEDGER_SCHEMA.split(", ")]
 
 # Failure classes in the order they are checked; the first that applies wins.
-FAILURE_ORDER = ["too_large", "unsupported", "empty_file", "unreadable", "no_name", "empty_after_cleaning"]
+FAILURE_ORDER = ("too_large", "unsupported", "empty_file", "unreadable", "no_name", "empty_after_cleaning")
 
 
 def listing_state(files: DataFrame, ledger: DataFrame) -> DataFrame:

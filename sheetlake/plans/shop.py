@@ -9,7 +9,6 @@ test oracles.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import relational as rel
 from ..sources.tables import read_table, register_tables

@@ -9,9 +9,7 @@ final result read back from the sink.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..functions import names as N
 from ..session import work_folder
 from ..sources.tables import read_table
 from ..streaming import events as ev

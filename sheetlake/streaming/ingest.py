@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import ingest
-from ..sources.files import path_exists
 
 FILE_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
 
@@ -98,7 +97,3 @@ def released_ingester(spark: SparkSession, lake: str, initial_ledger: DataFrame,
         ingest.run(spark, batch_files, ledger, lake, as_of, listing=files.select("path"), batch=tag)
 
     return ingest_released
-
-
-def has_lake(spark: SparkSession, lake: str) -> bool:
-    return path_exists(spark, f"{lake}/_ledger")

@@ -1,7 +1,7 @@
 """Exports and lake maintenance: round trips with awkward values, versions, DML, snapshots."""
 
 import math
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import functions as F
 

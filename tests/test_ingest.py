@@ -166,3 +166,14 @@ def test_duplicate_files_and_orphans(spark):
     assert [r.file_path for r in ingest.orphaned_tables(files, ledger).collect()] == ["file:/in/gone.xlsx"]
     volume = {r.day.isoformat(): (r.loaded, r.failed, r.rows) for r in ingest.daily_volume(ledger).collect()}
     assert volume == {"2026-01-01": (1, 0, 1), "2026-01-02": (1, 0, 1), "2026-01-03": (0, 1, None)}
+
+
+def test_size_limit_fails_before_decoding(spark, tmp_path):
+    items = [("file:/in/big.xlsx", _good(50)), ("file:/in/small.xls", b"\xd0\xcf")]
+    run = ingest.run(spark, files_frame(spark, items), spark.createDataFrame([], LEDGER_SCHEMA),
+                     str(tmp_path / "lake"), datetime(2026, 7, 2), size_limit=100)
+    reasons = {r.path: r.reason for r in run.details.collect()}
+    # The first class that applies wins: an oversized legacy file is too_large.
+    assert reasons == {"file:/in/big.xlsx": "too_large", "file:/in/small.xls": "unsupported"}
+    assert set(reasons.values()) <= set(ingest.FAILURE_ORDER)
+    assert run.cells.count() == 0

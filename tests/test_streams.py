@@ -3,9 +3,7 @@
 import os
 from datetime import datetime, timedelta
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from sheetlake.operators import ingest
 from sheetlake.plans import ingest as ingest_jobs
