@@ -12,6 +12,19 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import quote
+
+
+# A URI's scheme and authority ("file:", "hdfs://host:port"), removed so that
+# paths from the listing and from file metadata compare as plain paths.
+_SCHEME_RE = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
+
+
+def _strip_scheme(path: str) -> str:
+    import re
+
+    return re.sub(_SCHEME_RE, "", path)
+
 
 def _entries(spark: SparkSession, folder: str):
     jvm = spark.sparkContext._jvm
@@ -45,27 +58,38 @@ def file_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def load_all(spark: SparkSession, folder: str) -> tuple[DataFrame, list[tuple[str, str]]]:
     """Register every readable top-level '*.parquet' entry as a view named after it (lower case).
 
-    Returns ``(loaded, skipped)``: a DataFrame of ``table_name, row_count`` whose
-    counts are Spark aggregates over the registered tables, and the list of
-    ``(entry, reason)`` that could not be read.
+    Returns ``(loaded, skipped)``: a DataFrame of ``table_name, row_count`` and
+    the list of ``(entry, reason)`` that could not be read.  Row counts of all
+    entries come from one job over the files' metadata column (no data column
+    is read), so a folder of thousands of tables is one scan, not one plan
+    branch per table.
     """
     _fs, entries = _entries(spark, folder)
-    counts, skipped = [], []
+    names, skipped = {}, []
     for status in entries:
         name = status.getPath().getName()
         if not name.endswith(".parquet"):
             continue
         table = name[: -len(".parquet")].lower()
+        entry_path = f"{folder.rstrip('/')}/{name}"
         try:
-            df = spark.read.parquet(status.getPath().toString())
+            spark.read.parquet(entry_path).createOrReplaceTempView(quote(table))
         except Exception as exc:  # an unreadable entry is reported, not fatal
             skipped.append((name, type(exc).__name__))
             continue
-        df.createOrReplaceTempView(table)
-        counts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(table).alias("table_name"), "row_count"))
-    if not counts:
+        names[entry_path] = table
+    if not names:
         return spark.createDataFrame([], "table_name string, row_count bigint"), skipped
-    loaded = counts[0]
-    for more in counts[1:]:
-        loaded = loaded.unionByName(more)
+    parent = entries[0].getPath().getParent().toUri().getPath().rstrip("/") + "/"
+    tables = spark.createDataFrame([(path.rsplit("/", 1)[-1], t) for path, t in names.items()],
+                                   "entry string, table_name string")
+    # A file's entry is the first path component below the folder: the file
+    # itself for a single-file table, or the table's folder.  Paths in the
+    # metadata column are URL-encoded.
+    file_path = F.regexp_replace(F.url_decode(F.col("_metadata.file_path")), _SCHEME_RE, "")
+    entry = F.split(F.substring(file_path, len(parent) + 1, 1 << 30), "/")[0]
+    counts = (spark.read.option("ignoreCorruptFiles", "true").parquet(*names)
+              .select(entry.alias("entry")).groupBy("entry").agg(F.count(F.lit(1)).alias("row_count")))
+    loaded = (tables.join(counts, "entry", "left")
+              .select("table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
     return loaded, skipped

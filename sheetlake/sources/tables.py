@@ -29,5 +29,6 @@ def load_parquet(spark: SparkSession, path: str, table_name: str | None = None)
     """
     stem = path.rstrip("/").rsplit("/", 1)[-1]
     name = table_name or (stem[: -len(".parquet")] if stem.lower().endswith(".parquet") else stem).lower()
-    spark.read.parquet(path).createOrReplaceTempView(name)
-    return spark.table(f"`{name}`")
+    quoted = "`" + name.replace("`", "``") + "`"
+    spark.read.parquet(path).createOrReplaceTempView(quoted)
+    return spark.table(quoted)

@@ -106,14 +106,18 @@ def test_snapshot_manifest(spark, tmp_path):
 def test_lake_folder_load_and_catalog(spark, tmp_path):
     folder = tmp_path / "lake"
     spark.range(4).write.parquet(str(folder / "ORDERS.parquet"))
+    spark.range(3).coalesce(1).write.parquet(str(tmp_path / "one"))
+    single = next(p for p in (tmp_path / "one").iterdir() if p.name.endswith(".parquet"))
+    single.rename(folder / "Umsätze 2026.parquet")
     spark.range(2).write.parquet(str(folder / "sub" / "inner.parquet"))
     (folder / "broken.parquet").write_bytes(b"not parquet at all")
     loaded, skipped = lake_source.load_all(spark, str(folder))
-    assert {r.table_name: r.row_count for r in loaded.collect()} == {"orders": 4}
+    assert {r.table_name: r.row_count for r in loaded.collect()} == {"orders": 4, "umsätze 2026": 3}
     assert [s[0] for s in skipped] == ["broken.parquet"]
-    assert spark.table("orders").count() == 4
+    assert spark.table("orders").count() == 4 and spark.table("`umsätze 2026`").count() == 3
     catalog = {r.filename: r.file_size for r in lake_source.file_catalog(spark, str(folder)).collect()}
-    assert set(catalog) == {"ORDERS.parquet", "broken.parquet"} and catalog["broken.parquet"] == 18
+    assert set(catalog) == {"ORDERS.parquet", "broken.parquet", "Umsätze 2026.parquet"}
+    assert catalog["broken.parquet"] == 18
 
 
 def test_workbook_export_with_a_large_group_of_copies(spark, tmp_path):
