@@ -88,12 +88,17 @@ def released_ingester(spark: SparkSession, lake: str, initial_ledger: DataFrame,
     and other non-workbooks are left out by the ingest itself.
     """
     def ingest_released(released: DataFrame, batch_id: int) -> None:
-        paths = released.select("path").distinct()
-        if paths.isEmpty():
-            return
-        tag = f"b{batch_id:010d}"
-        ledger = ledger_before(spark, lake, initial_ledger, tag)
-        batch_files = files.join(paths, "path", "left_semi")
-        ingest.run(spark, batch_files, ledger, lake, as_of, listing=files.select("path"), batch=tag)
+        # The released bursts come out of a stateful step; cache them so the
+        # checks and the ingest below read them once.
+        paths = released.select("path").distinct().persist()
+        try:
+            if paths.isEmpty():
+                return
+            tag = f"b{batch_id:010d}"
+            ledger = ledger_before(spark, lake, initial_ledger, tag)
+            batch_files = files.join(paths, "path", "left_semi")
+            ingest.run(spark, batch_files, ledger, lake, as_of, listing=files.select("path"), batch=tag)
+        finally:
+            paths.unpersist()
 
     return ingest_released
