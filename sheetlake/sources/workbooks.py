@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import broadcast_if_small
 from ..functions.xlsx import MAX_UNPACKED_BYTES, WorkbookError, read_first_sheet
 from ..session import python_task_count, ship_package
 
@@ -46,18 +47,19 @@ def _decode_batches(batches, max_unpacked: int):
         contents = batch.column("content")
         for i, path in enumerate(paths):
             content = contents[i].as_py()
-            error, cells = None, []
+            error = None
             try:
-                cells = list(read_first_sheet(content or b"", max_unpacked))
+                # Cells stream out in bounded batches; if the file fails part-way
+                # its status row carries the error and ``cells_of`` drops the
+                # cells it already produced.
+                for cell in read_first_sheet(content or b"", max_unpacked):
+                    add((path,) + cell + (None,))
+                    if len(cols[0]) >= _BATCH_CELLS:
+                        yield flush()
             except WorkbookError as exc:
                 error = str(exc)
             except Exception as exc:  # any other decoder failure stays with its file
                 error = f"decode_failed: {type(exc).__name__}: {exc}"
-            # A file's cells are emitted only once it decoded completely.
-            for cell in cells:
-                add((path,) + cell + (None,))
-                if len(cols[0]) >= _BATCH_CELLS:
-                    yield flush()
             add((path, None, None, None, None, None, None, None, error))
         if cols[0]:
             yield flush()
@@ -82,8 +84,14 @@ def decode(files: DataFrame, max_unpacked: int = MAX_UNPACKED_BYTES) -> DataFram
 
 
 def cells_of(decoded: DataFrame) -> DataFrame:
-    """Only the cell rows."""
-    return decoded.filter(F.col("sheet_row").isNotNull()).select(*CELL_COLUMNS)
+    """Only the cell rows of files that decoded completely.
+
+    Failed files are few; their paths are broadcast under a measured bound to
+    drop any cells they produced before failing.
+    """
+    cells = decoded.filter(F.col("sheet_row").isNotNull()).select(*CELL_COLUMNS)
+    failed = decoded.filter(F.col("sheet_row").isNull() & F.col("error").isNotNull()).select("path")
+    return cells.join(broadcast_if_small(failed), "path", "left_anti")
 
 
 def status_of(decoded: DataFrame) -> DataFrame:

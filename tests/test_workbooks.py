@@ -107,3 +107,14 @@ def test_stored_table_is_filled_by_type(spark, tmp_path):
     # Writing the same version again reuses the complete attempt.
     again = sheets.write_tables(sheets.typed_cells(cells, named, target)).first()
     assert again.parquet_path == written.parquet_path
+
+
+def test_file_failing_part_way_leaves_no_cells(spark):
+    # A made-up workbook whose sheet breaks off after its first cells.
+    broken = workbook('<row r="1"><c r="A1"><v>1</v></c><c r="B1"><v>2</v></c></row><row r="2"><c r="A2"><v>')
+    files = files_frame(spark, [("file:/in/cut.xlsx", broken), ("file:/in/ok.xlsx", workbook(MESSY_ROWS, MESSY_SHARED))])
+    decoded = wb.decode(files).cache()
+    status = {r.path: r.error for r in wb.status_of(decoded).collect()}
+    assert status["file:/in/cut.xlsx"].startswith("bad_xml") and status["file:/in/ok.xlsx"] is None
+    paths = {r.path for r in wb.cells_of(decoded).select("path").distinct().collect()}
+    assert paths == {"file:/in/ok.xlsx"}
