@@ -186,10 +186,18 @@ def store_tables(planned: dict, details: DataFrame, lake: str, as_of) -> DataFra
                .select("path", "table_name", table_folder(lake, F.col("table_name"), F.col("file_hash"), as_of)
                        .alias("parquet_path")))
     typed = sheets.typed_cells(planned["cells"], planned["named"], targets.select("path", "parquet_path"))
-    written = sheets.write_tables(typed)
+    run_id = planned["tag"].rsplit("-", 1)[-1]
+    # Parts are written (and staged) first; tables are marked complete after.
+    parts_path = f"{lake}/_staging/parts-{planned['tag']}-{new_run_id()}"
+    sheets.write_tables(typed, run_id).write.mode("errorifexists").parquet(parts_path)
+    written = sheets.mark_complete(lake_read(planned, parts_path))
     return written.join(targets.select("path", "table_name"), "path")
 
 
+def lake_read(planned: dict, path: str) -> DataFrame:
+    return planned["cells"].sparkSession.read.parquet(path)
+
+
 def new_ledger(ledger: DataFrame, details: DataFrame, tables: DataFrame, as_of) -> DataFrame:
     """Old ledger rows of untouched paths, plus one fresh row per processed or failed file."""
     as_of = _ts(as_of)

@@ -102,6 +102,11 @@ def shapes(readable: DataFrame, cells: DataFrame, named: DataFrame) -> DataFrame
 
 
 _TABLE_RESULT = "path string, parquet_path string, row_count bigint, column_count bigint"
+_CHUNK_RESULT = ("path string, parquet_path string, chunk int, row_count bigint, column_count bigint, "
+                 "reused boolean")
+# Sheet rows written by one task: a workbook's table is written in parts of at
+# most this many rows, so no task holds a whole large sheet.
+CHUNK_ROWS = 50_000
 
 
 def typed_cells(cells: DataFrame, named: DataFrame, targets: DataFrame) -> DataFrame:
@@ -121,21 +126,56 @@ def typed_cells(cells: DataFrame, named: DataFrame, targets: DataFrame) -> DataF
                        F.when(c("data_type") == "timestamp_ntz", c("stamp")).alias("v_stamp"))
 
 
-def write_tables(typed: DataFrame) -> DataFrame:
-    """Write each workbook's cleaned table to its ``parquet_path`` folder.
+def write_tables(typed: DataFrame, run_id: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Write each workbook's cleaned table into ``<parquet_path>-<run_id>``, in parts.
 
-    Runs per workbook (a table per schema).  The sheet row is kept as
-    ``_sheet_row``; missing text becomes 'Unknown', missing numbers 0, booleans and
-    timestamps stay null.  The data file is written under a temporary name and
-    renamed, then ``_SUCCESS`` marks the version complete; a folder that already
-    has ``_SUCCESS`` (a finished earlier attempt) is left as it is.  Returns
-    ``path, parquet_path, row_count, column_count`` per table.
+    A table has its own schema, so parts are written by Python tasks, one per
+    (workbook, block of ``chunk_rows`` sheet rows); every part carries every
+    column of its table.  The sheet row is kept as ``_sheet_row``; missing
+    text becomes 'Unknown', missing numbers 0, booleans and timestamps stay
+    null.  A complete earlier attempt of the same version (a folder with
+    ``_SUCCESS``) is reused instead.  Returns one row per part:
+    ``path, parquet_path, chunk, row_count, column_count, reused``; nothing is
+    marked complete here (see ``mark_complete``).
     """
     ship_package(typed.sparkSession)
-    # The work per row is Python, so spread workbooks over a fixed number of
-    # tasks; adaptive coalescing would pack small inputs into one task.
-    spread = typed.repartition(python_task_count(typed.sparkSession), "path")
-    return spread.groupBy("path").applyInPandas(_write_one_table, _TABLE_RESULT)
+    c = F.col
+    cells = typed.withColumn("chunk", F.floor((c("sheet_row") - 2) / chunk_rows).cast("int"))
+    columns = typed.select("path", "parquet_path", "sheet_col", "column_name", "data_type").distinct()
+    parts = cells.select("path", "chunk").distinct()
+    headers = parts.join(columns, "path").select(
+        "path", "parquet_path", F.lit(None).cast("int").alias("sheet_row"), "sheet_col", "column_name",
+        "data_type", F.lit(None).cast("string").alias("v_text"), F.lit(None).cast("double").alias("v_num"),
+        F.lit(None).cast("boolean").alias("v_flag"), F.lit(None).cast("timestamp_ntz").alias("v_stamp"), "chunk")
+    both = cells.unionByName(headers)
+    # The work per row is Python, so spread parts over a fixed number of tasks;
+    # adaptive coalescing would pack small inputs into one task.
+    spread = both.repartition(python_task_count(typed.sparkSession), "path", "chunk")
+    return spread.groupBy("path", "chunk").applyInPandas(
+        lambda pdf: _write_part(pdf, run_id), _CHUNK_RESULT)
+
+
+def mark_complete(parts: DataFrame) -> DataFrame:
+    """Write ``_SUCCESS`` into each newly written table folder, once all its parts exist.
+
+    ``parts`` must already be materialised (all part files written).  Returns
+    ``path, parquet_path, row_count, column_count`` per table.
+    """
+    ship_package(parts.sparkSession)
+    tables = parts.groupBy("path").agg(
+        F.min("parquet_path").alias("parquet_path"), F.sum("row_count").cast("bigint").alias("row_count"),
+        F.max("column_count").cast("bigint").alias("column_count"), F.bool_and("reused").alias("reused"))
+
+    def mark(batches):
+        for pdf in batches:
+            for folder, reused in zip(pdf["parquet_path"], pdf["reused"]):
+                if not reused:
+                    fs, base = _local_or_uri(folder)
+                    with fs.open_output_stream(f"{base}/_SUCCESS") as marker:
+                        marker.write(b"")
+            yield pdf[["path", "parquet_path", "row_count", "column_count"]]
+
+    return tables.mapInPandas(mark, _TABLE_RESULT)
 
 
 def _local_or_uri(path: str):
@@ -150,39 +190,41 @@ def _local_or_uri(path: str):
     return pafs.LocalFileSystem(), path
 
 
-def _write_one_table(pdf):
-    import uuid
-
+def _write_part(pdf, run_id: str):
     import pandas as pd
     import pyarrow as pa
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
-    path, folder = pdf["path"].iat[0], pdf["parquet_path"].iat[0]
+    path, folder, chunk = pdf["path"].iat[0], pdf["parquet_path"].iat[0], int(pdf["chunk"].iat[0])
     fs, base = _local_or_uri(folder)
-    columns = pdf[["sheet_col", "column_name", "data_type"]].drop_duplicates().sort_values("sheet_col")
+    header = pdf[pdf["sheet_row"].isna()]
+    pdf = pdf[pdf["sheet_row"].notna()].astype({"sheet_row": "int64"})
+    columns = header[["sheet_col", "column_name", "data_type"]].drop_duplicates().sort_values("sheet_col")
     rows = sorted(pdf["sheet_row"].unique().tolist())
     parent, leaf = base.rsplit("/", 1)
     prefix = folder[: len(folder) - len(leaf)]
 
-    def result(chosen: str):
-        return pd.DataFrame([{"path": path, "parquet_path": prefix + chosen, "row_count": len(rows),
-                              "column_count": len(columns)}])
+    def result(chosen: str, reused: bool):
+        return pd.DataFrame([{"path": path, "parquet_path": prefix + chosen, "chunk": chunk,
+                              "row_count": len(rows), "column_count": len(columns), "reused": reused}])
 
-    # A complete attempt of this version (from an earlier, stopped run or a
-    # retried task) is reused; incomplete ones are ignored, never deleted.
+    # A complete attempt of this version (from an earlier, stopped run) is
+    # reused; incomplete ones are ignored, never deleted.
     done = sorted(info.base_name for info in fs.get_file_info(pafs.FileSelector(parent, allow_not_found=True))
                   if info.type == pafs.FileType.Directory and info.base_name.startswith(leaf)
                   and fs.get_file_info(f"{info.path}/_SUCCESS").type != pafs.FileType.NotFound)
     if done:
-        return result(done[0])
-    attempt = f"{leaf}-{uuid.uuid4().hex[:8]}"
+        return result(done[0], True)
+    attempt = f"{leaf}-{run_id}"
     base = f"{parent}/{attempt}"
     index = pd.Index(rows, name="_sheet_row")
     arrays, fields = [pa.array(rows, type=pa.int32())], [pa.field("_sheet_row", pa.int32())]
     by_column = dict(tuple(pdf.groupby("sheet_col", sort=False)))
+    empty = pdf.iloc[0:0]
     for sheet_col, name, kind in columns.itertuples(index=False):
-        part = by_column[sheet_col].set_index("sheet_row")
+        # A column may have no value in this part of the sheet.
+        part = by_column.get(sheet_col, empty).set_index("sheet_row")
         if kind == "string":
             values = part["v_text"].reindex(index)
             arrays.append(pa.array(values.where(values.notna(), "Unknown").tolist(), type=pa.string()))
@@ -199,9 +241,7 @@ def _write_one_table(pdf):
         fields.append(pa.field(name, arrays[-1].type))
     table = pa.Table.from_arrays(arrays, schema=pa.schema(fields))
     fs.create_dir(base, recursive=True)
-    tmp = f"{base}/_part-00000.parquet.tmp"
+    tmp = f"{base}/_part-{chunk:05d}.parquet.tmp"
     pq.write_table(table, tmp, filesystem=fs)
-    fs.move(tmp, f"{base}/part-00000.parquet")
-    with fs.open_output_stream(f"{base}/_SUCCESS") as marker:
-        marker.write(b"")
-    return result(attempt)
+    fs.move(tmp, f"{base}/part-{chunk:05d}.parquet")
+    return result(attempt, False)

@@ -93,9 +93,17 @@ def test_stored_table_is_filled_by_type(spark, tmp_path):
     cells = wb.cells_of(wb.decode(files))
     named = sheets.column_names(sheets.column_types(cells))
     target = spark.createDataFrame([("file:/in/messy.xlsx", str(tmp_path / "t" / "v1"))], "path string, parquet_path string")
-    written = sheets.write_tables(sheets.typed_cells(cells, named, target)).first()
+    typed = sheets.typed_cells(cells, named, target)
+
+    def store(run_id, chunk_rows):
+        parts = str(tmp_path / f"parts-{run_id}")
+        sheets.write_tables(typed, run_id, chunk_rows).write.parquet(parts)
+        return sheets.mark_complete(spark.read.parquet(parts)).first()
+
+    # Two rows per part: the three kept rows span parts, one of which lacks some columns.
+    written = store("r1", 2)
     assert (written.row_count, written.column_count) == (3, 7)
-    assert written.parquet_path.startswith(str(tmp_path / "t" / "v1-"))
+    assert written.parquet_path == str(tmp_path / "t" / "v1-r1")
     table = spark.read.parquet(written.parquet_path)
     rows = {r._sheet_row: r for r in table.collect()}
     assert sorted(rows) == [2, 4, 5]
@@ -104,9 +112,10 @@ def test_stored_table_is_filled_by_type(spark, tmp_path):
     assert rows[5].Ship_Date is None and rows[5].Unnamed__5 is None and rows[5].price_____1 == 0
     assert rows[5]["Größe"] == "  padded  "
     assert os.path.exists(os.path.join(written.parquet_path, "_SUCCESS"))
+    assert len([f for f in os.listdir(written.parquet_path) if f.endswith(".parquet")]) == 2
     # Writing the same version again reuses the complete attempt.
-    again = sheets.write_tables(sheets.typed_cells(cells, named, target)).first()
-    assert again.parquet_path == written.parquet_path
+    again = store("r2", 50_000)
+    assert again.parquet_path == written.parquet_path and not os.path.exists(str(tmp_path / "t" / "v1-r2"))
 
 
 def test_file_failing_part_way_leaves_no_cells(spark):
