@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .vector_blocks import best_matches, usable_vectors
+from .vector_blocks import best_matches, pair_products, usable_vectors
 
 NEIGHBOURS = 20
 QUERY_STEP = 20
@@ -61,7 +61,7 @@ def search_block(queries: np.ndarray, candidates: np.ndarray, query_ids: np.ndar
                 sure = np.partition(products - slack, -k, axis=1)[:, -k]
                 floors[q] = np.maximum(floors[q], sure)
             rows, columns = np.nonzero((products + slack >= floors[q, None]) & (products > -np.inf))
-            scores = np.einsum("ij,ij->i", queries[rows + q0], candidates[columns + c0])
+            scores = pair_products(queries, candidates, rows + q0, columns + c0)
             for row, column, score in zip((rows + q0).tolist(), (columns + c0).tolist(), scores.tolist(), strict=True):
                 heap = heaps[row]
                 # The negated position makes the larger id leave first among equal scores.

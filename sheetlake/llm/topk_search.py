@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .vector_blocks import best_matches, usable_vectors
+from .vector_blocks import best_matches, pair_products, usable_vectors
 
 NEIGHBOURS = 20
 QUERY_STEP = 20
 SCALE = 64
 # Numbers of segments per vector, coarse to fine.
 LEVELS = (4, 16, 32)
-# Queries bounded at once: their matrix of bounds against a candidate block stays near 30 MB.
-QUERIES_AT_ONCE = 256
+# Queries bounded at once: their matrix of bounds against a candidate block takes about 8 MB.
+QUERIES_AT_ONCE = 64
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -44,10 +44,6 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.hstack([means, deviations]) * np.sqrt(np.tile(sizes, 2))
 
 
-def _exact(queries: np.ndarray, candidates: np.ndarray, q: np.ndarray, c: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", queries[q], candidates[c])
-
-
 def search_block(queries: np.ndarray, candidates: np.ndarray, query_ids: np.ndarray, ids: np.ndarray,
                  k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs with the ``k`` largest inner products of each query in one block of candidates.
@@ -80,17 +76,20 @@ def search_block(queries: np.ndarray, candidates: np.ndarray, query_ids: np.ndar
         # The k candidates with the best coarse bounds give a first floor for each query.
         first = np.argpartition(-bound, k_here - 1, axis=1)[:, :k_here]
         q = np.repeat(np.arange(len(own_q)), k_here)
-        floor = _exact(own_q, exact_c, q, first.ravel()).reshape(-1, k_here).min(1)
+        floor = pair_products(own_q, exact_c, q, first.ravel()).reshape(-1, k_here).min(1)
         alive = bound >= floor[:, None]
         for level in range(1, len(levels)):
             bound = np.where(alive, upper(level), -np.inf)
             best = np.argpartition(-bound, k_here - 1, axis=1)[:, :k_here]
-            sure = _exact(own_q, exact_c, q, best.ravel()).reshape(-1, k_here).min(1)
+            sure = pair_products(own_q, exact_c, q, best.ravel()).reshape(-1, k_here).min(1)
             # A pick that an earlier level ruled out scores below the floor and doesn't raise it.
             floor = np.maximum(floor, sure)
             alive &= bound >= floor[:, None]
-        pair_q, pair_c = np.nonzero(alive)
-        scores = _exact(own_q, exact_c, pair_q, pair_c)
+        # One matrix product serves all candidates that any query of the tile still needs.
+        needed = np.flatnonzero(alive.any(0))
+        products = own_q @ exact_c[needed].T
+        pair_q, pair_c = np.nonzero(alive[:, needed] & (products >= floor[:, None]))
+        scores, pair_c = products[pair_q, pair_c], needed[pair_c]
         order = np.lexsort((pair_c, -scores, pair_q))
         pair_q, pair_c, scores = pair_q[order], pair_c[order], scores[order]
         place = np.arange(len(pair_q)) - np.searchsorted(pair_q, pair_q)

@@ -21,6 +21,7 @@ from ..session import ship_package
 # Rows of a block.  A pair of blocks of 64-dimensional vectors takes about 10 MB.
 QUERY_BLOCK = 4096
 CANDIDATE_BLOCK = 16384
+PAIRS_AT_ONCE = 16384
 
 # search(queries, candidates, query_ids, candidate_ids) -> positions of queries, of candidates, scores
 Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -42,6 +43,15 @@ def usable_vectors(df: DataFrame, key: str, vector: str, nonzero: bool) -> DataF
     return rows.groupBy("id").agg(F.min("v").alias("v"))
 
 
+def pair_products(queries: np.ndarray, candidates: np.ndarray, q: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Inner products of the pairs ``(q[i], c[i])``, a slice at a time so that gathered rows stay small."""
+    products = np.empty(len(q), np.result_type(queries, candidates))
+    for at in range(0, len(q), PAIRS_AT_ONCE):
+        part = slice(at, at + PAIRS_AT_ONCE)
+        np.einsum("ij,ij->i", queries[q[part]], candidates[c[part]], out=products[part])
+    return products
+
+
 def _matrix(column: pa.ChunkedArray, length: int) -> np.ndarray:
     return np.concatenate([np.asarray(c.flatten()) for c in column.chunks]).reshape(-1, length)
 
