@@ -15,7 +15,8 @@ handled in bands of similar size, as H grows with size:
 Sets that share an index entry are candidates.  Within an entry all sets are
 first compared with one of them, and only sets that this leaves in different
 components are compared with each other, so a large group of near copies costs
-no more than a few links per document.  All comparisons use the full sets.
+no more than a few links per document.  A pair is compared in full only if the
+sizes and a bitmap of each set don't rule out a link.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.joins import broadcast_if_small
@@ -45,6 +46,10 @@ SPARE_SEGMENTS = 0.15
 # Sets that are compared first within an index entry, chosen by the entry.
 LEADERS = 4
 TEXTS_AT_ONCE = 500
+# 64-bit words of a set's bitmap.
+BITMAP_WORDS = 8
+# Most sets whose sizes and bitmaps (about 100 bytes each) are broadcast.
+MAX_BROADCAST_MARKS = 200_000
 
 
 def band_edges(largest: int) -> list[int]:
@@ -157,17 +162,33 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Every shingle flips one bit, so two bitmaps differ in no more bits than the sets in shingles."""
+    bits = np.bincount((shingles & np.uint64(64 * BITMAP_WORDS - 1)).astype(np.intp), minlength=64 * BITMAP_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
+def _may_link(a: str, b: str) -> Column:
+    """Whether two sets, given as structs of size ``n`` and words ``bits``, can be similar enough."""
+    sizes = F.col(f"{a}.n") + F.col(f"{b}.n")
+    flipped = sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(BITMAP_WORDS)),
+                  F.lit(0))
+    close = 100 * F.least(f"{a}.n", f"{b}.n") >= PERCENT * F.greatest(f"{a}.n", f"{b}.n")
+    return close & ((100 + PERCENT) * flipped <= (100 - PERCENT) * sizes)
+
+
 def _sets(texts: DataFrame) -> DataFrame:
-    """``set_key, shingles``: the sorted hashes of each set as bytes."""
+    """``set_key, shingles, bits``: the sorted hashes of each set as bytes, and its bitmap."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = list(shingle_sets(batch["text"].slice(first, TEXTS_AT_ONCE)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["set_key"].slice(first, TEXTS_AT_ONCE), pa.array([x.tobytes() for x in part], pa.binary())],
-                    names=["set_key", "shingles"])
+                    [batch["set_key"].slice(first, TEXTS_AT_ONCE), pa.array([x.tobytes() for x in part], pa.binary()),
+                     pa.array([_bitmap(x) for x in part], pa.list_(pa.int64()))],
+                    names=["set_key", "shingles", "bits"])
 
-    return texts.select("set_key", "text").mapInArrow(write, "set_key long, shingles binary")
+    return texts.select("set_key", "text").mapInArrow(write, "set_key long, shingles binary, bits array<long>")
 
 
 def near_duplicate_components(df: DataFrame, key: str, text: str) -> DataFrame:
@@ -194,17 +215,19 @@ def near_duplicate_components(df: DataFrame, key: str, text: str) -> DataFrame:
                     .withColumn("others", F.max(F.col("set_key") != F.col("leader")).over(by_entry))
                     .filter("others").select("entry", "set_key", "leader"), "shared-entries")
 
-    sizes = classes.select("set_key", "n")
-    pair = [F.least("set_key", "leader").alias("a"), F.greatest("set_key", "leader").alias("b")]
-    candidates = _close_in_size(shared.filter("set_key != leader").select(*pair).distinct(), sizes)
-    first_pairs = staged(candidates, "candidates")
-
     involved = shared.select("set_key").distinct()
     chosen = classes.join(involved, "set_key").select("set_key", F.col("first_id").alias("id"))
     # Repeated ids may have other texts, so the set's own key is matched as well.
     keyed = facts.select("id", "set_key").join(chosen, ["id", "set_key"]).distinct()
-    sets = staged(_sets(texts.join(broadcast_if_small(keyed), "id")).join(sizes, "set_key")
-                  .filter(F.length("shingles") == 8 * F.col("n")).select("set_key", "shingles"), "shingle-sets")
+    sets = staged(_sets(texts.join(broadcast_if_small(keyed), "id")).join(classes.select("set_key", "n"), "set_key")
+                  .filter(F.length("shingles") == 8 * F.col("n")), "shingle-sets")
+    marks = broadcast_if_small(sets.select("set_key", F.struct("n", "bits").alias("mark")), MAX_BROADCAST_MARKS)
+
+    pair = [F.least("set_key", "leader").alias("a"), F.greatest("set_key", "leader").alias("b")]
+    candidates = (shared.filter("set_key != leader").select(*pair).distinct()
+                  .join(marks.toDF("a", "mark_a"), "a").join(marks.toDF("b", "mark_b"), "b")
+                  .filter(_may_link("mark_a", "mark_b")).select("a", "b"))
+    first_pairs = staged(candidates, "candidates")
     links = staged(_verified(first_pairs, sets), "links")
     grouped = connected_components(links, "a", "b")
 
@@ -212,10 +235,10 @@ def near_duplicate_components(df: DataFrame, key: str, text: str) -> DataFrame:
                 .select("entry", "set_key", F.coalesce("component", "set_key").alias("component"))
                 .withColumn("low", F.min("component").over(by_entry)).withColumn("high", F.max("component").over(by_entry))
                 .filter("low < high").select("entry", "set_key", "component"))
-    open_entries = staged(labelled, "open-entries")
-    left, right = open_entries.toDF("entry", "a", "component_a"), open_entries.toDF("entry", "b", "component_b")
-    across = left.join(right, "entry").filter("a < b and component_a != component_b").select("a", "b").distinct()
-    more = _close_in_size(across, sizes).join(first_pairs, ["a", "b"], "left_anti")
+    marked = staged(labelled, "open-entries").join(marks, "set_key").select("entry", "set_key", "component", "mark")
+    left, right = marked.toDF("entry", "a", "component_a", "mark_a"), marked.toDF("entry", "b", "component_b", "mark_b")
+    across = left.join(right, "entry").filter(F.expr("a < b and component_a != component_b") & _may_link("mark_a", "mark_b"))
+    more = across.select("a", "b").distinct().join(first_pairs, ["a", "b"], "left_anti")
     links = links.union(_verified(more, sets))
     final = connected_components(links, "a", "b")
 
@@ -227,12 +250,6 @@ def near_duplicate_components(df: DataFrame, key: str, text: str) -> DataFrame:
             .select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
 
 
-def _close_in_size(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The pairs whose sizes alone don't rule out a link."""
-    return (pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-            .filter(100 * F.least("size_a", "size_b") >= PERCENT * F.greatest("size_a", "size_b")).select("a", "b"))
-
-
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate component of every document."""
     documents = read_table(spark, data_dir, "documents")

@@ -9,8 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
-# Bytes of text hashed at once, unless a single text is longer.
-BYTES_AT_ONCE = 1 << 21
+# Texts and bytes hashed at once, unless a single text is longer; work arrays take about 60 times the bytes.
+TEXTS_AT_ONCE = 256
+BYTES_AT_ONCE = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MASK = (1 << 64) - 1
@@ -63,6 +64,11 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     A shingle is five words in a row; a text of one to four words is a single
     shorter shingle; a text without words, or null, has none.
     """
+    for first in range(0, len(texts), TEXTS_AT_ONCE):
+        yield from _sets_of_slice(texts.slice(first, TEXTS_AT_ONCE))
+
+
+def _sets_of_slice(texts: pa.Array) -> Iterator[np.ndarray]:
     texts = pc.cast(pc.fill_null(texts, ""), pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
