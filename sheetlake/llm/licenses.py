@@ -49,13 +49,13 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z]+[0-9]*|[0-9]+(?:\.[0-9]+)*"), F.lit(0))
 
 
-def _weighted(passages: DataFrame, rarity: DataFrame) -> DataFrame:
-    """``passage, term, weight``: TF-IDF weights scaled so that every passage has length 1."""
-    counts = passages.select("passage", F.explode(_terms(F.col("passage"))).alias("term")).groupBy(
-        "passage", "term").agg(F.count("*").alias("n"))
-    weights = counts.join(rarity, "term").withColumn("weight", (1 + F.log("n")) * F.col("rarity"))
-    lengths = weights.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    return weights.join(lengths, "passage").select("passage", "term", (F.col("weight") / F.col("length")).alias("weight"))
+def _weighted(terms: DataFrame, rarity: DataFrame) -> DataFrame:
+    """``id, term, weight``: TF-IDF weights of ``id, term`` rows, scaled so that every text has length 1."""
+    counts = terms.groupBy("id", "term").agg(F.count("*").alias("n"))
+    weights = counts.join(broadcast_if_small(rarity), "term").select(
+        "id", "term", ((1 + F.log("n")) * F.col("rarity")).alias("weight"))
+    lengths = weights.groupBy("id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    return weights.join(lengths, "id").select("id", "term", (F.col("weight") / F.col("length")).alias("weight"))
 
 
 def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -64,21 +64,25 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     Words are weighted by their rarity among the passages and templates.  Only
     passages that reach LEAST_SIMILARITY are returned; ties go to the first name.
     """
-    distinct = passages.select("passage").distinct()
     known = templates.select(F.col("text").alias("passage"), "license")
-    together = distinct.union(known.select("passage")).distinct()
-    total = together.count()
-    spread = together.select(F.explode(F.array_distinct(_terms(F.col("passage")))).alias("term")).groupBy("term").count()
+    every = staged(passages.select("passage", F.lit(None).cast("string").alias("license")).distinct().union(known)
+                   .withColumn("id", F.monotonically_increasing_id()), "distinct-passages")
+    terms = every.select("id", F.explode(_terms(F.col("passage"))).alias("term"))
+    total = every.count()
+    spread = terms.distinct().groupBy("term").count()
     rarity = staged(spread.select("term", (F.log((total + 1) / (F.col("count") + 1)) + 1).alias("rarity")), "term-rarity")
-    wanted = _weighted(known.select("passage").distinct(), rarity).join(known, "passage").select(
-        F.col("passage").alias("template"), "license", "term", F.col("weight").alias("template_weight"))
+    weights = staged(_weighted(terms, rarity), "passage-weights")
+    names = every.filter("license is not null").select("id", "license")
+    wanted = weights.join(broadcast_if_small(names), "id").select(
+        "license", F.col("id").alias("template"), "term", F.col("weight").alias("template_weight"))
     # A word that no template has adds nothing to a product, only to the passage's length.
-    products = _weighted(distinct, rarity).join(broadcast_if_small(staged(wanted, "template-weights")), "term")
-    similar = products.groupBy("passage", "template", "license").agg(
-        F.sum(F.col("weight") * F.col("template_weight")).alias("similarity")).filter(
-        F.col("similarity") >= LEAST_SIMILARITY)
-    best = similar.groupBy("passage").agg(F.min(F.struct(-F.round("similarity", 9), F.col("license"))).alias("best"))
-    return best.select("passage", F.col("best.license").alias("license"), (-F.col("best.col1")).alias("similarity"))
+    similar = (weights.join(broadcast_if_small(wanted), "term").groupBy("id", "template", "license")
+               .agg(F.sum(F.col("weight") * F.col("template_weight")).alias("similarity"))
+               .filter(F.col("similarity") >= LEAST_SIMILARITY))
+    best = similar.groupBy("id").agg(F.min(F.struct(
+        (-F.round("similarity", 9)).alias("order"), "license")).alias("best"))
+    return every.filter("license is null").join(broadcast_if_small(best), "id").select(
+        "passage", F.col("best.license").alias("license"), (-F.col("best.order")).alias("similarity"))
 
 
 def _above(directory: Column) -> Column:
