@@ -12,12 +12,12 @@ LANES = 4096
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
     """Positions sorted by the text that follows them, by Larsson-Sadakane refinement.
 
-    ``symbols`` are from 0 to 511.  Suffixes are first sorted by a few symbols.
+    ``symbols`` are from 0 to 510; the end of the text comes before all of them.  Suffixes are first sorted by a few symbols.
     Each pass then doubles the sorted length: suffixes still equal are ordered by
     the rank of what follows them, and only groups of several suffixes are sorted again.
     """
     n = len(symbols)
-    padded = np.append(symbols, np.zeros(FIRST_SYMBOLS, symbols.dtype)).astype(np.int64)
+    padded = np.append(symbols.astype(np.int64) + 1, np.zeros(FIRST_SYMBOLS, np.int64))
     keys = np.zeros(n, np.int64)
     for place in range(FIRST_SYMBOLS):
         keys = (keys << 9) | padded[place:place + n]
@@ -55,7 +55,7 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray, limit: int) -> np.nd
     n = len(symbols)
     before = np.full(n, -1, np.int64)
     before[order[1:]] = order[:-1]
-    padded = np.append(symbols, np.zeros(limit + 1, symbols.dtype))
+    padded = np.append(symbols, np.full(limit + 1, -1, symbols.dtype))
     found = np.zeros(n, np.int16)
     step = -(-n // LANES)
     starts = np.arange(0, n, step)
