@@ -16,12 +16,15 @@ DOC_TYPE = "map<string,variant>"
 def parse(doc: Column) -> Column:
     """Parse a JSON object into ``map<string, variant>``; null unless the text is one object.
 
-    The text must start with '{' and end with '}' after trimming, which rejects
-    truncated lines and trailing text the JSON reader would otherwise ignore.
+    White space around the object is fine.  The JSON reader stops after the first
+    object, so the text is read as the only element of an array: text after the
+    object, or a second one, then breaks the array or makes it longer.
     """
-    trimmed = F.trim(doc)
+    trimmed = F.regexp_replace(doc, r"^\s+|\s+$", "")
     whole = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(whole, F.from_json(doc, DOC_TYPE))
+    elements = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), f"array<{DOC_TYPE}>",
+                           {"allowSingleQuotes": "false"})
+    return F.when(whole & (F.size(elements) == 1), elements[0])
 
 
 def object_keys(v: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def semi_join_in_place(big: DataFrame, keys: DataFrame, key: str, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Rows of ``big`` whose ``key`` is in ``keys``, without ever shuffling ``big``.
+
+    For rows that carry whole files.  The keys are broadcast in slices of about
+    ``max_rows``; each slice reads ``big`` once more, which costs less than
+    moving the files' bytes.
+    """
+    wanted = keys.select(key).distinct()
+    slices = max(1, -(-wanted.count() // max_rows))
+    if slices == 1:
+        return big.join(F.broadcast(wanted), key, "left_semi")
+    parts = [big.join(F.broadcast(wanted.filter(F.pmod(F.xxhash64(key), F.lit(slices)) == i)), key, "left_semi")
+             for i in range(slices)]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def hot_keys(df: DataFrame, key: str, share: float = 0.01, fraction: float = 0.01,
              seed: int = 17, max_keys: int = 1000) -> list:
     """Keys that hold more than ``share`` of the rows, estimated from a sample.
@@ -44,7 +62,7 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     """Equi-join ``big`` to ``small`` on ``key`` without a hot reducer.
 
     A ``small`` side under the row bound is broadcast.  Otherwise rows of
-    ``big`` whose key is hot get a random salt in ``[0, salts)`` and the matching
+    ``big`` whose key is hot get a salt, hashed from the row, in ``[0, salts)`` and the matching
     rows of ``small`` are repeated once per salt, so a key holding a third of
     ``big`` is spread over ``salts`` tasks; other keys join with salt 0.
     ``how`` is 'inner' or 'left' (``big`` preserved).
@@ -55,7 +73,7 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     if not hot:
         return big.join(small, key, how)
     is_hot = F.col(key).isin(hot)
-    salted_big = big.withColumn("_salt", F.when(is_hot, (F.rand(seed=7) * salts).cast("int")).otherwise(F.lit(0)))
+    salted_big = big.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(*big.columns), F.lit(salts)).cast("int")).otherwise(F.lit(0)))
     copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     salted_small = small.withColumn("_salt", F.explode(copies))
     return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")

@@ -72,6 +72,20 @@ def is_date_format(code: str) -> bool:
     return bool(elapsed or re.search(r"[dmyhs]", cleaned, re.I))
 
 
+# Workbooks write characters that XML can't hold, or would change, as _xHHHH_ with their code.
+# Text that looks like such an escape has its first underscore escaped.
+_ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
+_TO_ESCAPE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+
+
+def _escaped(text: str) -> str:
+    return _TO_ESCAPE.sub(lambda m: f"_x{ord(m[0]):04X}_", text)
+
+
+def _unescaped(text: str) -> str:
+    return _ESCAPE.sub(lambda m: chr(int(m[1], 16)), text) if "_x" in text else text
+
+
 def _text_of(element) -> str:
     """Text of a string item: its <t>, or the <t> of each rich-text run; phonetic runs are left out."""
     parts = []
@@ -81,24 +95,30 @@ def _text_of(element) -> str:
             parts.append(child.text or "")
         elif tag == "r":
             parts.extend(t.text or "" for t in child if _local(t.tag) == "t")
-    return "".join(parts)
+    return _unescaped("".join(parts))
 
 
 class _Package:
+    """The parts of a workbook file; ``max_unpacked`` bounds the bytes of those that are read."""
+
     def __init__(self, content: bytes, max_unpacked: int):
         try:
             self.zip = zipfile.ZipFile(io.BytesIO(content))
         except (zipfile.BadZipFile, ValueError, OSError) as exc:
             raise WorkbookError("not_a_zip", str(exc)) from None
-        total = sum(i.file_size for i in self.zip.infolist())
-        if total > max_unpacked:
-            raise WorkbookError("unpacked_too_large", f"{total} bytes")
+        self.left = max_unpacked
         self.names = {n.lower(): n for n in self.zip.namelist()}
 
+    def _take(self, real: str) -> None:
+        self.left -= self.zip.getinfo(real).file_size
+        if self.left < 0:
+            raise WorkbookError("unpacked_too_large", f"{-self.left} bytes above the limit")
+
     def read(self, name: str) -> bytes | None:
         real = self.names.get(name.lstrip("/").lower())
         if real is None:
             return None
+        self._take(real)
         try:
             return self.zip.read(real)
         except (zipfile.BadZipFile, OSError, EOFError, zipfile.LargeZipFile) as exc:
@@ -106,6 +126,7 @@ class _Package:
 
     def open(self, name: str):
         real = self.names.get(name.lstrip("/").lower())
+        self._take(real)
         return self.zip.open(real)
 
 
@@ -315,9 +336,6 @@ _STYLES = (
     '<xf numFmtId="22" fontId="0" fillId="0" borderId="0" xfId="0" applyNumberFormat="1"/></cellXfs>'
     '</styleSheet>')
 
-# Characters XML 1.0 does not allow in text.
-_ILLEGAL_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
-
 
 def _cell_xml(ref: str, value) -> str:
     if value is None or (isinstance(value, float) and math.isnan(value)):
@@ -334,8 +352,7 @@ def _cell_xml(ref: str, value) -> str:
     if isinstance(value, date):
         serial = (datetime(value.year, value.month, value.day) - EPOCH_1900).days
         return f'<c r="{ref}" s="1"><v>{serial}</v></c>'
-    text = _ILLEGAL_XML.sub("", str(value))
-    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(text)}</t></is></c>'
+    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(_escaped(str(value)))}</t></is></c>'
 
 
 def write_sheet(out, header: list[str], rows, sheet_name: str = "Sheet1") -> int:

@@ -30,9 +30,30 @@ def inventory(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames).orderBy("table_name")
 
 
+def _required_columns(spark: SparkSession, df: DataFrame) -> set[str]:
+    """Columns that the Parquet files of a table declare as never null.
+
+    Spark reports every column of a file as nullable, so the footer of one file
+    is asked; tables that aren't read from Parquet have none.
+    """
+    files = [f for f in df.inputFiles() if f.endswith(".parquet")]
+    if not files:
+        return set()
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(files[0]))
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, spark.sparkContext._jsc.hadoopConfiguration())
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        fields = reader.getFooter().getFileMetaData().getSchema().getFields()
+        return {f.getName() for f in fields if f.getRepetition().name() == "REQUIRED"}
+    finally:
+        reader.close()
+
+
 def column_catalog(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per column of every table: position (1-based), name, Spark type, nullability."""
-    rows = [(name, i + 1, f.name, type_name(f.dataType), f.nullable)
+    """One row per column of every table: position (1-based), name, Spark type, nullability as stored."""
+    required = {name: _required_columns(spark, df) for name, df in tables.items()}
+    rows = [(name, i + 1, f.name, type_name(f.dataType), f.nullable and f.name not in required[name])
             for name, df in tables.items() for i, f in enumerate(df.schema.fields)]
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string, nullable boolean")

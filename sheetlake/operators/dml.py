@@ -9,6 +9,7 @@ written (``observe``), not by a second pass.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +25,10 @@ class Change:
 
 
 def _next_version(spark: SparkSession, root: str, name: str) -> str:
+    """The number after that of a numbered version, else a name from the time."""
     current = lake.current_version(spark, f"{root}/{name}")
-    number = int(current.rsplit("/v", 1)[-1]) + 1 if current else 1
-    return f"{number:08d}"
+    label = current.rsplit("/v", 1)[-1] if current else "0"
+    return f"{int(label) + 1:08d}" if label.isdigit() else f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
 
 
 def update(spark: SparkSession, root: str, name: str, where: Column, assignments: dict[str, Column]) -> Change:

@@ -179,41 +179,38 @@ def structure(docs: DataFrame) -> DataFrame:
 OID_PATHS_SCHEMA = "db_name string, collection_name string, doc_id string, field_path string, value string"
 
 
-def object_id_paths(docs: DataFrame, folder: str, max_depth: int = 64) -> DataFrame:
+def object_id_paths(docs: DataFrame, folder: str) -> DataFrame:
     """Every ``{"$oid": hex}`` object at any depth: doc keys, field_path, value.
 
     Nested levels are unfolded one at a time with ``explode``/``posexplode``;
     each level is a distributed step whose ids are written to ``folder``, and
     the loop ends when a level holds no more objects or arrays (the depth of
     the data, not its size, bounds the number of steps).  Array positions
-    appear as 0-based numbers.  Levels are cached only while they are in use.
+    appear as 0-based numbers.  Levels are written beside ``folder`` and read
+    back, so each step starts from files instead of all steps before it.
     """
     keys = ["db_name", "collection_name", "doc_id"]
     spark = docs.sparkSession
     spark.createDataFrame([], OID_PATHS_SCHEMA).write.mode("errorifexists").parquet(folder)
-    level = docs.select(*keys, F.explode("m").alias("field_path", "value"))
-    cached = []
-    try:
-        for _ in range(max_depth):
-            level = level.withColumn("_k", J.kind(F.col("value"))).persist()
-            cached.append(level)
-            (level.filter(F.col("_k") == "ObjectId")
-             .select(*keys, "field_path", J.object_id(F.col("value")).alias("value"))
-             .filter(F.col("value").isNotNull())
-             .write.mode("append").parquet(folder))
-            nested = level.filter(F.col("_k").isin("dict", "list", "datetime"))
-            if nested.isEmpty():
-                break
-            objects = nested.filter(F.col("_k") != "list").select(
-                *keys, "field_path", F.explode(F.try_variant_get("value", "$", J.DOC_TYPE)).alias("key", "value"))
-            arrays = nested.filter(F.col("_k") == "list").select(
-                *keys, "field_path", F.posexplode(F.try_variant_get("value", "$", "array<variant>")).alias("key", "value"))
-            level = objects.unionByName(arrays.withColumn("key", F.col("key").cast("string"))).select(
-                *keys, F.concat_ws(".", "field_path", "key").alias("field_path"), "value")
-    finally:
-        for frame in cached:
-            frame.unpersist()
-    return spark.read.schema(OID_PATHS_SCHEMA).parquet(folder)
+    level, depth = docs.select(*keys, F.explode("m").alias("field_path", "value")), 0
+    while True:
+        level.withColumn("_k", J.kind(F.col("value"))).filter(
+            F.col("_k").isin("ObjectId", "dict", "list", "datetime")).write.parquet(f"{folder}_levels/{depth}")
+        nested = spark.read.parquet(f"{folder}_levels/{depth}")
+        (nested.filter(F.col("_k") == "ObjectId")
+         .select(*keys, "field_path", J.object_id(F.col("value")).alias("value"))
+         .filter(F.col("value").isNotNull())
+         .write.mode("append").parquet(folder))
+        nested = nested.filter(F.col("_k") != "ObjectId")
+        if nested.isEmpty():
+            return spark.read.schema(OID_PATHS_SCHEMA).parquet(folder)
+        objects = nested.filter(F.col("_k") != "list").select(
+            *keys, "field_path", F.explode(F.try_variant_get("value", "$", J.DOC_TYPE)).alias("key", "value"))
+        arrays = nested.filter(F.col("_k") == "list").select(
+            *keys, "field_path", F.posexplode(F.try_variant_get("value", "$", "array<variant>")).alias("key", "value"))
+        level = objects.unionByName(arrays.withColumn("key", F.col("key").cast("string"))).select(
+            *keys, F.concat_ws(".", "field_path", "key").alias("field_path"), "value")
+        depth += 1
 
 
 def schema_digest(docs: DataFrame, skip_databases=("admin", "local", "config"),

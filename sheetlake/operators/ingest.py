@@ -28,9 +28,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import names as N
-from ..functions.joins import broadcast_if_small
+from ..functions.joins import semi_join_in_place
 from ..sources import workbooks as wb
-from ..sources.files import workbooks
+from ..sources.files import qualified, workbooks
 from . import sheets
 
 # Files larger than this are not read (bytes).
@@ -90,6 +90,13 @@ def table_names(listing: DataFrame, ledger: DataFrame) -> DataFrame:
                     .alias("table_name")))
 
 
+def stage_names(spark: SparkSession, listing: DataFrame, ledger: DataFrame, lake: str) -> DataFrame:
+    """Table names of a whole tree, written once so that later runs over parts of it agree."""
+    path = f"{lake}/_staging/names-{new_run_id()}"
+    table_names(workbooks(listing).select("path", "file_name"), ledger).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 @dataclass
 class IngestRun:
     """What one run produced; all members are DataFrames over written data."""
@@ -119,25 +126,26 @@ def new_run_id() -> str:
 
 def plan(spark: SparkSession, files: DataFrame, ledger: DataFrame, lake: str, as_of,
          size_limit: int = SIZE_LIMIT, listing: DataFrame | None = None, batch: str | None = None,
-         run_id: str | None = None) -> dict:
+         run_id: str | None = None, names: DataFrame | None = None) -> dict:
     """Decode and shape what needs loading; stage cells under ``lake``; write no table yet.
 
-    ``listing`` is the whole tree used to name tables (default ``files``).
-    Returns a dict of DataFrames: ``state`` (every workbook file with change,
+    ``listing`` is the whole tree used to name tables (default ``files``), unless
+    ``names`` (``path, table_name``) gives them.  Returns a dict of DataFrames: ``state`` (every workbook file with change,
     precheck, table_name), ``shapes``, ``status`` (decode outcome), ``cells``.
     """
     as_of = _ts(as_of)
     tag = f"{_tag(as_of, batch)}-{run_id or new_run_id()}"
     state = listing_state(files, ledger).withColumn("precheck", precheck(size_limit))
-    tree = workbooks(files if listing is None else listing).select("path", "file_name")
+    if names is None:
+        names = table_names(workbooks(files if listing is None else listing).select("path", "file_name"), ledger)
     # The state is narrow (no file bytes) and is written once: every file's
     # bytes are read once to hash them, and again only if they need decoding.
-    state.join(table_names(tree, ledger), "path", "left").write.mode("errorifexists").parquet(
+    state.join(names, "path", "left").write.mode("errorifexists").parquet(
         f"{lake}/_staging/state-{tag}")
     state = spark.read.parquet(f"{lake}/_staging/state-{tag}")
     stage = f"{lake}/_staging/cells-{tag}"
     to_decode = state.filter((F.col("change") != "unchanged") & F.col("precheck").isNull()).select("path")
-    decode_input = files.join(broadcast_if_small(to_decode), "path", "left_semi")
+    decode_input = semi_join_in_place(files, to_decode, "path")
     # Staging cuts the lineage: files are decoded once, and a lost executor
     # re-reads staged cells instead of decoding again.
     wb.decode(decode_input).write.mode("errorifexists").parquet(stage)
@@ -182,6 +190,8 @@ def table_folder(lake: str, table: Column, file_hash: Column, as_of: datetime) -
 def store_tables(planned: dict, details: DataFrame, lake: str, as_of) -> DataFrame:
     """Write every processed workbook's table; returns path, table_name, parquet_path, counts."""
     as_of = _ts(as_of)
+    # The session's default file system becomes part of the path, as Python tasks don't know it.
+    lake = qualified(planned["cells"].sparkSession, lake)
     targets = (details.filter(F.col("outcome") == "processed")
                .select("path", "table_name", table_folder(lake, F.col("table_name"), F.col("file_hash"), as_of)
                        .alias("parquet_path")))
@@ -243,19 +253,21 @@ def publish_ledger(spark: SparkSession, ledger: DataFrame, lake: str, as_of,
 
 
 def run(spark: SparkSession, files: DataFrame, ledger: DataFrame, lake: str, as_of,
-        size_limit: int = SIZE_LIMIT, listing: DataFrame | None = None, batch: str | None = None) -> IngestRun:
+        size_limit: int = SIZE_LIMIT, listing: DataFrame | None = None, batch: str | None = None,
+        names: DataFrame | None = None) -> IngestRun:
     """Load every new, changed or previously failed workbook and publish the new ledger.
 
     ``files``: ``path, modification_time, length, content`` (a ``binaryFile``
     listing) of the files to consider; ``listing``: the whole tree for table
     naming (default ``files``); ``ledger``: the current ledger; ``lake``: the
     lake root folder; ``batch``: a tag that keeps the staging and ledger
-    folders of one micro-batch apart from the others of the same ``as_of``.
+    folders of one micro-batch apart from the others of the same ``as_of``;
+    ``names``: table names fixed beforehand (``stage_names``).
     """
     as_of = _ts(as_of)
     ledger = ledger.select(*LEDGER_COLUMNS)
     run_id = new_run_id()
-    planned = plan(spark, files, ledger, lake, as_of, size_limit, listing, batch, run_id)
+    planned = plan(spark, files, ledger, lake, as_of, size_limit, listing, batch, run_id, names)
     details = outcomes(planned)
     tag = planned["tag"]
     detail_path = f"{lake}/_staging/outcomes-{tag}"

@@ -65,15 +65,22 @@ def column_names(columns: DataFrame) -> DataFrame:
     """Add ``column_name``: the cleaned header, unique within its workbook.
 
     A missing header at position col is 'Unnamed: <col - 1>'.  A name equal,
-    ignoring case, to one at an earlier position gets '_1', the next '_2', ...
+    ignoring case, to one at an earlier position gets '_1', the next '_2', ...;
+    numbers that would repeat another header of the workbook are left out.
     """
     raw = F.coalesce(F.col("header"), F.concat(F.lit("Unnamed: "), (F.col("col") - 1).cast("string")))
     cleaned = columns.withColumn("_clean", N.clean_header(raw))
     dup = F.row_number().over(Window.partitionBy("path", F.lower("_clean")).orderBy("col")) - 1
-    return (cleaned.withColumn("_dup", dup)
-            .withColumn("column_name", F.when(F.col("_dup") > 0, F.concat_ws("_", "_clean", F.col("_dup").cast("string")))
+    # Headers that already look like a numbered name, such as 'a_1' beside 'a'.
+    numbered = cleaned.select("path", F.regexp_extract(F.lower("_clean"), r"^(.*)_[1-9][0-9]{0,5}$", 1).alias("_stem"),
+                              F.regexp_extract("_clean", r"_([1-9][0-9]{0,5})$", 1).try_cast("int").alias("_number"))
+    taken = numbered.filter(F.col("_number").isNotNull()).groupBy("path", "_stem").agg(F.collect_set("_number").alias("_taken"))
+    none = F.array().cast("array<int>")
+    free = F.array_except(F.sequence(F.lit(1), F.col("_dup") + F.size(F.coalesce("_taken", none))), F.coalesce("_taken", none))
+    return (cleaned.withColumn("_dup", dup).withColumn("_stem", F.lower("_clean")).join(taken, ["path", "_stem"], "left")
+            .withColumn("column_name", F.when(F.col("_dup") > 0, F.concat_ws("_", "_clean", F.get(free, F.col("_dup") - 1).cast("string")))
                         .otherwise(F.col("_clean")))
-            .drop("_clean", "_dup"))
+            .select(*columns.columns, "column_name"))
 
 
 def kept_rows(cells: DataFrame) -> DataFrame:
@@ -131,7 +138,8 @@ def write_tables(typed: DataFrame, run_id: str, chunk_rows: int = CHUNK_ROWS) ->
 
     A table has its own schema, so parts are written by Python tasks, one per
     (workbook, block of ``chunk_rows`` sheet rows); every part carries every
-    column of its table.  The sheet row is kept as ``_sheet_row``; missing
+    column of its table.  The sheet row is kept as ``_sheet_row`` (with more
+    underscores at its end if the sheet has such a column); missing
     text becomes 'Unknown', missing numbers 0, booleans and timestamps stay
     null.  A complete earlier attempt of the same version (a folder with
     ``_SUCCESS``) is reused instead.  Returns one row per part:
@@ -156,7 +164,7 @@ def write_tables(typed: DataFrame, run_id: str, chunk_rows: int = CHUNK_ROWS) ->
 
 
 def mark_complete(parts: DataFrame) -> DataFrame:
-    """Write ``_SUCCESS`` into each newly written table folder, once all its parts exist.
+    """Write ``_SUCCESS`` into each table folder, once all its parts exist.
 
     ``parts`` must already be materialised (all part files written).  Returns
     ``path, parquet_path, row_count, column_count`` per table.
@@ -164,24 +172,32 @@ def mark_complete(parts: DataFrame) -> DataFrame:
     ship_package(parts.sparkSession)
     tables = parts.groupBy("path").agg(
         F.min("parquet_path").alias("parquet_path"), F.sum("row_count").cast("bigint").alias("row_count"),
-        F.max("column_count").cast("bigint").alias("column_count"), F.bool_and("reused").alias("reused"))
+        F.max("column_count").cast("bigint").alias("column_count"))
 
     def mark(batches):
         for pdf in batches:
-            for folder, reused in zip(pdf["parquet_path"], pdf["reused"]):
-                if not reused:
-                    fs, base = _local_or_uri(folder)
-                    with fs.open_output_stream(f"{base}/_SUCCESS") as marker:
-                        marker.write(b"")
+            # A reused version is marked again, which makes it the current one.
+            for folder in pdf["parquet_path"]:
+                fs, base = _local_or_uri(folder)
+                with fs.open_output_stream(f"{base}/_SUCCESS") as marker:
+                    marker.write(b"")
             yield pdf[["path", "parquet_path", "row_count", "column_count"]]
 
     return tables.mapInPandas(mark, _TABLE_RESULT)
 
 
 def _local_or_uri(path: str):
-    """Arrow file system and path for a folder given as a plain path or a URI."""
+    """Arrow file system and path for a folder given as a plain path or a URI.
+
+    Hadoop's names of object stores are translated to Arrow's.
+    """
+    import re
+
     import pyarrow.fs as pafs
 
+    path = re.sub(r"^s3[an]://", "s3://", path)
+    path = re.sub(r"^(wasbs?)://", "abfss://", path).replace(".blob.core.", ".dfs.core.") if path.startswith("wasb") else path
+
     for prefix in ("file://", "file:"):
         if path.startswith(prefix):
             return pafs.LocalFileSystem(), path[len(prefix):]
@@ -191,6 +207,8 @@ def _local_or_uri(path: str):
 
 
 def _write_part(pdf, run_id: str):
+    import uuid
+
     import pandas as pd
     import pyarrow as pa
     import pyarrow.fs as pafs
@@ -218,8 +236,11 @@ def _write_part(pdf, run_id: str):
         return result(done[0], True)
     attempt = f"{leaf}-{run_id}"
     base = f"{parent}/{attempt}"
+    row_column, names = "_sheet_row", {name.lower() for name in columns["column_name"]}
+    while row_column in names:
+        row_column += "_"
     index = pd.Index(rows, name="_sheet_row")
-    arrays, fields = [pa.array(rows, type=pa.int32())], [pa.field("_sheet_row", pa.int32())]
+    arrays, fields = [pa.array(rows, type=pa.int32())], [pa.field(row_column, pa.int32())]
     by_column = dict(tuple(pdf.groupby("sheet_col", sort=False)))
     empty = pdf.iloc[0:0]
     for sheet_col, name, kind in columns.itertuples(index=False):
@@ -241,7 +262,8 @@ def _write_part(pdf, run_id: str):
         fields.append(pa.field(name, arrays[-1].type))
     table = pa.Table.from_arrays(arrays, schema=pa.schema(fields))
     fs.create_dir(base, recursive=True)
-    tmp = f"{base}/_part-{chunk:05d}.parquet.tmp"
+    # Two attempts of one task may run at a time; each writes its own file, and either one may take the place.
+    tmp = f"{base}/_part-{chunk:05d}-{uuid.uuid4().hex}.tmp"
     pq.write_table(table, tmp, filesystem=fs)
     fs.move(tmp, f"{base}/part-{chunk:05d}.parquet")
     return result(attempt, False)

@@ -70,13 +70,16 @@ def event_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_debounce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of workbook events per path, each released after five quiet seconds."""
     folder = work_folder(spark, "debounce")
-    out = f"{folder}/bursts"
+    ev.write_workbook_events(ev.read_events(spark, data_dir, EVENTS_FILE), f"{folder}/log", f"{folder}/checkpoint")
+    return ev.bursts(ev.read_workbook_events(spark, f"{folder}/log"))
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id:010d}")
 
-    ev.run_debounce(spark, data_dir, EVENTS_FILE, folder, append)
-    return spark.read.schema(ev.BURST_SCHEMA).parquet(f"{out}/batch=*")
+def live_debounce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release workbook paths while the watch runs, each after five seconds without another arrival."""
+    folder = work_folder(spark, "live-debounce")
+    events = ev.read_events(spark, data_dir, EVENTS_FILE)
+    ev.await_quiet(ev.watch_live(events, f"{folder}/log", f"{folder}/checkpoint"))
+    return ev.live_releases(spark, f"{folder}/log")
 
 
 def watch_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,12 +95,12 @@ def watch_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def debounced_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Debounce watcher events, then ingest each released workbook path; returns the final ledger."""
     folder = work_folder(spark, "debounced-ingest")
-    files = read_table(spark, data_dir, "inbox_files")
-    initial = read_table(spark, data_dir, "ingest_ledger")
-    lake = f"{folder}/lake"
-    ev.run_debounce(spark, data_dir, EVENTS_FILE, folder,
-                    stream_ingest.released_ingester(spark, lake, initial, files, AS_OF))
-    return stream_ingest.latest_ledger(spark, lake, initial).drop("parquet_path")
+    ev.write_workbook_events(ev.read_events(spark, data_dir, EVENTS_FILE), f"{folder}/log", f"{folder}/checkpoint")
+    released = ev.bursts(ev.read_workbook_events(spark, f"{folder}/log"))
+    ledger = stream_ingest.ingest_released(
+        spark, f"{folder}/lake", read_table(spark, data_dir, "ingest_ledger"),
+        read_table(spark, data_dir, "inbox_files"), released, AS_OF)
+    return ledger.drop("parquet_path")
 
 
 def approx_distinct_paths(spark: SparkSession, data_dir: str) -> DataFrame:

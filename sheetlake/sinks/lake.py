@@ -1,8 +1,8 @@
 """The versioned Parquet lake: table versions, the ledger and retention.
 
 Layout: ``<lake>/<table>/v<version>/`` with a ``_SUCCESS`` marker; the current
-version of a table is the highest one holding the marker, so readers see either
-the old or the new version, never a partial one.  The ledger is such a table
+version of a table is the one marked last, so readers see either the old or the
+new version, never a partial one.  The ledger is such a table
 under ``<lake>/_ledger``.
 """
 
@@ -23,7 +23,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def versions(spark: SparkSession, table_root: str) -> list[str]:
-    """Complete versions (folders with ``_SUCCESS``) of a table, oldest first."""
+    """Complete versions (folders with ``_SUCCESS``) of a table, in the order in which they were completed."""
     fs, root = _fs(spark, table_root)
     if not fs.exists(root):
         return []
@@ -31,9 +31,11 @@ def versions(spark: SparkSession, table_root: str) -> list[str]:
     done = []
     for status in fs.listStatus(root):
         if status.isDirectory() and status.getPath().getName().startswith("v"):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                done.append(status.getPath().toString())
-    return sorted(done, key=lambda p: p.rsplit("/", 1)[-1])
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                done.append((fs.getFileStatus(marker).getModificationTime(), status.getPath().getName(),
+                             status.getPath().toString()))
+    return [path for _completed, _name, path in sorted(done)]
 
 
 def current_version(spark: SparkSession, table_root: str) -> str | None:
@@ -46,8 +48,8 @@ def replace_table(spark: SparkSession, df: DataFrame, lake: str, name: str,
     """Publish ``df`` as a new version of ``<lake>/<name>`` and point the view ``name`` at it.
 
     The rows go to a new version folder; Spark's committer writes ``_SUCCESS``
-    only after every task's output is in place.  The version name is a
-    timestamp, so the newest complete version wins.
+    only after every task's output is in place.  The default version name is
+    the time; what counts is which version was completed last.
     """
     version = version or datetime.utcnow().strftime("%Y%m%dT%H%M%S%f")
     path = f"{lake}/{name}/v{version}"
@@ -68,15 +70,15 @@ def read_current(spark: SparkSession, lake: str, name: str) -> DataFrame:
 def retention_sweep(spark: SparkSession, ledger: DataFrame, lake: str, as_of, days: int = 30):
     """Expire ledger rows older than ``days`` before ``as_of``, whatever their status.
 
-    Publishes the ledger without them as a new version and writes ``<lake>/_expired/v<as_of>``: the expired rows
+    Publishes the ledger without them as a new version and writes ``<lake>/_expired/v<as_of>-<run id>``: the expired rows
     with the table folders that lie under the lake root.  Source files are
     never touched, and folders named by the data are listed for removal rather
     than deleted here.  Returns ``(expired, kept)``.
     """
     expired, kept = ingest.retention_split(ledger.select(*ingest.LEDGER_COLUMNS), as_of, days)
-    stamp = ingest._ts(as_of).strftime("%Y%m%dT%H%M%S")
-    root = lake.rstrip("/") + "/"
-    under_lake = F.col("parquet_path").startswith(root)
+    stamp = f"{ingest._ts(as_of):%Y%m%dT%H%M%S}-{ingest.new_run_id()}"
+    # A path that steps up with '..' may leave the lake, so it is never listed.
+    under_lake = F.col("parquet_path").startswith(lake.rstrip("/") + "/") & ~F.col("parquet_path").rlike(r"(^|/)\.\.(/|$)")
     expired.withColumn("remove_folder", F.when(under_lake, F.col("parquet_path"))).write.mode(
         "errorifexists").parquet(f"{lake}/_expired/v{stamp}")
     _, ledger_path = ingest.publish_ledger(spark, kept, lake, as_of)

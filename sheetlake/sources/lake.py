@@ -88,8 +88,24 @@ def load_all(spark: SparkSession, folder: str) -> tuple[DataFrame, list[tuple[st
     # metadata column are URL-encoded.
     file_path = F.regexp_replace(F.url_decode(F.col("_metadata.file_path")), _SCHEME_RE, "")
     entry = F.split(F.substring(file_path, len(parent) + 1, 1 << 30), "/")[0]
-    counts = (spark.read.option("ignoreCorruptFiles", "true").parquet(*names)
-              .select(entry.alias("entry")).groupBy("entry").agg(F.count(F.lit(1)).alias("row_count")))
+
+    def counted(paths: list[str]) -> DataFrame:
+        return (spark.read.parquet(*paths).select(entry.alias("entry")).groupBy("entry")
+                .agg(F.count(F.lit(1)).alias("row_count")))
+
+    try:
+        rows = counted(list(names)).collect()  # one row per table
+    except Exception:  # some part is damaged: count table by table to find out which tables to skip
+        rows = []
+        for path, table in names.items():
+            try:
+                rows += counted([path]).collect()
+            except Exception as exc:
+                skipped.append((path.rsplit("/", 1)[-1], type(exc).__name__))
+                spark.catalog.dropTempView(table)
+        damaged = [name for name, _reason in skipped]
+        tables = tables.filter(~F.col("entry").isin(damaged))
+    counts = spark.createDataFrame(rows, "entry string, row_count bigint")
     loaded = (tables.join(counts, "entry", "left")
               .select("table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
     return loaded, skipped

@@ -6,26 +6,26 @@ every query is checkpointed so a restart resumes where it stopped.  Replays use
 
 * ``dedup_stream``: one row per event id; late rows are kept however late, so
   the key state is not bounded by time (use the RocksDB state store).
-* ``write_hourly_rates``: after de-duplication, each micro-batch leaves hourly
-  partial counts and distinct path triples in logs; no window keeps state, and
-  ``read_hourly_rates`` combines the logs with distributed aggregates.
-* ``debounce``: session windows per path (a gap of more than ``delay`` starts a
-  new burst) in append mode; a burst is released once the watermark passes its
-  end.  ``close`` pushes a sentinel event far in the future through a second
-  input so the last burst of every path is released when a replay ends.
+* ``write_hourly_rates`` and ``write_workbook_events`` keep no state at all: each
+  micro-batch leaves its distinct events in a log, and hourly rates and bursts
+  are distributed aggregates over the log.  An event counts where its time says,
+  however late and in whatever batch it arrives.
+* ``watch_live``: releases a path once it has been quiet for some seconds of
+  wall-clock time.  State is one small row per waiting path.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
-from datetime import datetime
+import time
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions import names as N
-from ..sources.files import make_folder, move_files
+from ..session import ship_package
 
 EVENT_SCHEMA = ("event_id bigint, path string, event_type string, is_directory boolean, "
                 "event_time timestamp_ntz, dest_path string")
@@ -76,52 +76,41 @@ def write_deduplicated(events: DataFrame, table: str, checkpoint: str):
 RATES_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, event_type string, events bigint, paths bigint"
 
 
-def rate_log_writer(log: str):
-    """``foreachBatch`` writer of hourly partial results for one micro-batch.
+def log_writer(log: str, *columns: str | Column) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` writer of a micro-batch's distinct rows under ``<log>/batch=<id>``.
 
-    Writes the batch's event counts per (hour, event type) and its distinct
-    (hour, event type, path) triples under ``batch=<id>`` folders; replaying a
-    batch id overwrites the same folders.  The batch is cached while it feeds
-    both writes.
+    A replayed batch writes the same folder again.  Rows repeated in other
+    batches are dropped when the log is read.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        hour = F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz").alias("window_start")
-        rows = batch.select(hour, "event_type", "path").persist()
-        try:
-            (rows.groupBy("window_start", "event_type").agg(F.count(F.lit(1)).alias("events"))
-             .write.mode("overwrite").parquet(f"{log}/events/batch={batch_id:010d}"))
-            rows.distinct().write.mode("overwrite").parquet(f"{log}/paths/batch={batch_id:010d}")
-        finally:
-            rows.unpersist()
+        batch.select(*columns).distinct().write.mode("overwrite").parquet(f"{log}/batch={batch_id:010d}")
 
     return write
 
 
-def write_hourly_rates(events: DataFrame, log: str, checkpoint: str):
-    """Run the watcher stream into the hourly logs until the input is drained.
-
-    Event ids are de-duplicated first, so counts are of distinct events and a
-    late row, however late, lands in the hour of its event time.  No window
-    keeps state: each micro-batch leaves partial counts and distinct path
-    triples, and ``read_hourly_rates`` combines them.
-    """
-    query = (dedup_stream(events).writeStream.outputMode("append").foreachBatch(rate_log_writer(log))
+def _write_log(events: DataFrame, log: str, checkpoint: str, *columns: str | Column):
+    query = (events.writeStream.outputMode("append").foreachBatch(log_writer(log, *columns))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return _run(query)
 
 
+def write_hourly_rates(events: DataFrame, log: str, checkpoint: str):
+    """Run the watcher stream into a log of distinct events with their hour until the input is drained."""
+    hour = F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz").alias("window_start")
+    return _write_log(events, log, checkpoint, "event_id", hour, "event_type", "path")
+
+
 def read_hourly_rates(spark: SparkSession, log: str) -> DataFrame:
-    """Events and distinct paths per (hour, event type) from the hourly logs.
+    """Distinct events and paths per (hour, event type) from the log.
 
-    Both are distributed aggregates (partial sums, distinct triples counted per
-    key), so a busy hour or path is never gathered whole.
+    Event ids are made distinct first, then distinct paths are counted per key
+    in partial aggregates, so a busy hour or path is never gathered whole.
     """
-    keys = ["window_start", "event_type"]
-    events = (spark.read.schema("window_start timestamp_ntz, event_type string, events bigint")
-              .parquet(f"{log}/events/batch=*").groupBy(*keys).agg(F.sum("events").alias("events")))
-    paths = (spark.read.schema("window_start timestamp_ntz, event_type string, path string")
-             .parquet(f"{log}/paths/batch=*").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("paths")))
-    return events.join(paths, keys).select(
+    logged = (spark.read.schema("event_id bigint, window_start timestamp_ntz, event_type string, path string")
+              .parquet(f"{log}/batch=*").dropDuplicates(["event_id"]))
+    per_path = logged.groupBy("window_start", "event_type", "path").agg(F.count("*").alias("events"))
+    return per_path.groupBy("window_start", "event_type").agg(
+        F.sum("events").alias("events"), F.count("path").alias("paths")).select(
         "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         "event_type", F.col("events").cast("bigint").alias("events"), F.col("paths").cast("bigint").alias("paths"))
 
@@ -130,6 +119,7 @@ def read_hourly_rates(spark: SparkSession, log: str) -> DataFrame:
 
 BURST_SCHEMA = ("path string, burst_start timestamp_ntz, burst_end timestamp_ntz, "
                 "released_at timestamp_ntz, events bigint")
+LOGGED_EVENT_SCHEMA = "event_id bigint, path string, event_time timestamp_ntz"
 
 
 def workbook_events(events: DataFrame) -> DataFrame:
@@ -140,90 +130,116 @@ def workbook_events(events: DataFrame) -> DataFrame:
                          & name.rlike(r"(?i)\.(xlsx|xls|xlsm|xlsb)$"))
 
 
-def bursts(events: DataFrame, delay_seconds: int = 5, watermark: str = "1 day") -> DataFrame:
-    """Per path, events closer than or exactly ``delay_seconds`` apart form one burst.
+def write_workbook_events(events: DataFrame, log: str, checkpoint: str):
+    """Run the watcher stream into a log of workbook events until the input is drained."""
+    return _write_log(workbook_events(events), log, checkpoint, "event_id", "path", "event_time")
+
+
+def read_workbook_events(spark: SparkSession, log: str) -> DataFrame:
+    """The distinct events of a log written by ``write_workbook_events`` or ``watch_live``."""
+    return spark.read.schema(LOGGED_EVENT_SCHEMA).parquet(f"{log}/batch=*").dropDuplicates(["event_id"])
+
+
+def bursts(events: DataFrame, delay_seconds: int = 5) -> DataFrame:
+    """Per path, distinct events closer than or exactly ``delay_seconds`` apart form one burst.
 
     ``released_at`` is the last event plus the delay: the moment the path has
-    been quiet for the delay.  Events are distinct event ids.
+    been quiet for the delay.  Events of one path and time are counted together
+    before they are put in order, so a busy path sends few rows.
     """
-    session = F.session_window(F.col("ts"), f"{int(delay_seconds)} seconds")
-    return (events.withColumn("ts", F.col("event_time").cast("timestamp")).withWatermark("ts", watermark)
-            .groupBy("path", session.alias("s"))
+    moments = events.groupBy("path", "event_time").agg(F.count("*").alias("n"))
+    session = F.session_window(F.col("event_time").cast("timestamp"), f"{int(delay_seconds)} seconds")
+    return (moments.groupBy("path", session.alias("s"))
             .agg(F.min("event_time").alias("burst_start"), F.max("event_time").alias("burst_end"),
-                 F.size(F.collect_set("event_id")).cast("bigint").alias("events"))
+                 F.sum("n").cast("bigint").alias("events"))
             .select("path", "burst_start", "burst_end",
                     (F.col("burst_end") + F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("released_at"),
                     "events"))
 
 
-# A path no workbook can have; its burst closes every other one and is never released.
-SENTINEL_PATH = "sentinel:end-of-replay"
-
-
-@dataclass
-class DebounceStream:
-    """A debounce query over a watcher log plus a sentinel input for replays."""
+# ---------------------------------------------------------------- live release
 
-    spark: SparkSession
-    source: str
-    file_glob: str | None
-    sentinel: str
-    checkpoint: str
-    delay_seconds: int = 5
-    watermark: str = "1 day"
+RELEASE_SCHEMA = "path string, arrivals bigint"
 
-    def frame(self) -> DataFrame:
-        events = read_events(self.spark, self.source, self.file_glob)
-        closing = read_events(self.spark, self.sentinel)
-        merged = workbook_events(events).unionByName(closing)
-        # No filter on the sentinel here: the optimizer would push it below the
-        # watermark and the sentinel could no longer move event time.  Its own
-        # burst is the newest and never closes; the sink drops it regardless.
-        return bursts(merged, self.delay_seconds, self.watermark)
 
-    def run(self, sink):
-        """Process everything available with ``sink`` (a ``foreachBatch`` function)."""
-        def released(batch: DataFrame, batch_id: int) -> None:
-            sink(batch.filter(F.col("path") != SENTINEL_PATH), batch_id)
+def _release_after(delay_seconds: float):
+    def step(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            (arrivals,) = state.get
+            state.remove()
+            yield pd.DataFrame({"path": [key[0]], "arrivals": [arrivals]})
+            return
+        arrivals = sum(map(len, rows)) + (state.get[0] if state.exists else 0)
+        state.update((arrivals,))
+        state.setTimeoutDuration(int(delay_seconds * 1000) + 1)
 
-        query = (self.frame().writeStream.outputMode("append").foreachBatch(released)
-                 .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
-        return _run(query)
+    return step
 
-    def close(self, after: datetime, event_id: int = -1) -> None:
-        """Add a sentinel event, later than ``after`` by more than the watermark.
 
-        The file is written aside and moved into the watched folder, so the
-        stream never sees a partly written file.
-        """
-        row = [(event_id, SENTINEL_PATH, "modified", False, after.replace(year=after.year + 100), None)]
-        staging = f"{self.sentinel}_staging/{uuid.uuid4().hex}"
-        self.spark.createDataFrame(row, EVENT_SCHEMA).coalesce(1).write.parquet(staging)
-        move_files(self.spark, staging, self.sentinel, ".parquet")
+def watch_live(events: DataFrame, log: str, checkpoint: str, delay_seconds: float = 5,
+               release: Callable[[DataFrame, int], None] | None = None, every: str = "1 second"):
+    """Start a watch that releases each path after more than ``delay_seconds`` without another arrival.
 
-
-def run_debounce(spark: SparkSession, source: str, file_glob: str | None, folder: str, sink,
-                 delay_seconds: int = 5, watermark: str = "1 day", last_event: datetime | None = None) -> None:
-    """Replay a watcher log through the debounce and release every burst.
-
-    The sentinel input is unioned before the watermark, so its far-future event
-    moves the event-time clock past the last burst of every path.
+    Two checkpointed queries run until they are stopped: one logs the workbook
+    events under ``<log>/events``, the other keeps the waiting paths and writes
+    each release (``path, arrivals``) under ``<log>/releases``, then hands it to
+    ``release``.  Event times play no part, so no event is too old.  Started
+    again with the same folders, it goes on with the paths that were waiting.
+    Returns both queries.
+    """
+    ship_package(events.sparkSession)
+    wanted = workbook_events(events)
+    logged = (wanted.writeStream.foreachBatch(log_writer(f"{log}/events", "event_id", "path", "event_time"))
+              .option("checkpointLocation", f"{checkpoint}/events").trigger(processingTime=every).start())
+    released = wanted.select("path").groupBy("path").applyInPandasWithState(
+        _release_after(delay_seconds), RELEASE_SCHEMA, "arrivals bigint", "append",
+        GroupStateTimeout.ProcessingTimeTimeout)
+
+    def hand_on(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{log}/releases/batch={batch_id:010d}"
+        batch.write.mode("overwrite").parquet(folder)
+        if release is not None:
+            release(batch.sparkSession.read.schema(RELEASE_SCHEMA).parquet(folder), batch_id)
+
+    waiting = (released.writeStream.outputMode("append").foreachBatch(hand_on)
+               .option("checkpointLocation", f"{checkpoint}/waiting").trigger(processingTime=every).start())
+    return logged, waiting
+
+
+def live_releases(spark: SparkSession, log: str) -> DataFrame:
+    """Per path released so far: distinct events, the latest event time and the number of releases."""
+    releases = spark.read.schema(RELEASE_SCHEMA).parquet(f"{log}/releases/batch=*").groupBy("path").agg(
+        F.count("*").alias("releases"))
+    events = read_workbook_events(spark, f"{log}/events").groupBy("path").agg(
+        F.count("*").alias("events"), F.max("event_time").alias("last_event"))
+    return events.join(releases, "path").select("path", "events", "last_event", "releases")
+
+
+def await_quiet(queries: tuple, timeout: float = 600) -> None:
+    """Wait until all input so far has arrived and no path is waiting, then stop the watch.
+
+    The query with the waiting paths checks for quiet ones in every trigger, also
+    without new input, so it never counts as idle; its progress tells instead.
     """
-    # Merge sessions inside each input partition before the shuffle, so a path
-    # with a large share of the events sends pre-merged bursts, not every event.
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-    stream = DebounceStream(spark, source, file_glob, f"{folder}/sentinel", f"{folder}/checkpoint",
-                            delay_seconds, watermark)
-    make_folder(spark, f"{folder}/sentinel")
-    stream.run(sink)
-    # The first sentinel moves the watermark at the end of its batch; a trigger
-    # run ends without the empty batch that would emit the closed bursts, so a
-    # second sentinel brings a batch that evaluates them under the new watermark.
-    after = last_event or datetime(2100, 1, 1)
-    stream.close(after, -1)
-    stream.run(sink)
-    stream.close(after, -2)
-    stream.run(sink)
+    deadline = time.monotonic() + timeout
+    logged, waiting = queries
+    try:
+        logged.processAllAvailable()
+        last_known = waiting.lastProgress["batchId"] if waiting.lastProgress else -1
+        while time.monotonic() < deadline:
+            for query in queries:
+                if query.exception() is not None:
+                    raise query.exception()
+            progress = waiting.lastProgress
+            # A batch that began after all files were there and found none new; the one running then doesn't count.
+            if (progress and progress["batchId"] > last_known + 1 and not progress["numInputRows"]
+                    and not progress["stateOperators"][0]["numRowsTotal"]):
+                return
+            time.sleep(0.2)
+        raise TimeoutError(f"paths were still waiting after {timeout} seconds")
+    finally:
+        for query in queries:
+            query.stop()
 
 
 # ---------------------------------------------------------------- distinct paths per day

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.joins import semi_join_in_place
 from ..operators import ingest
 
 FILE_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
@@ -49,13 +50,16 @@ def latest_ledger(spark: SparkSession, lake: str, initial: DataFrame) -> DataFra
 def batch_ingester(spark: SparkSession, lake: str, initial_ledger: DataFrame, listing: DataFrame, as_of):
     """``foreachBatch`` function: ingest the files of each micro-batch.
 
-    ``listing`` is the watched tree (path and name are enough) used to name
-    tables the same way a run over the whole tree would.
+    ``listing`` is the watched tree (path and name are enough).  Tables are named
+    once, from it and the initial ledger, so a file's table is called the same in
+    whatever batch it arrives and whatever fails before it.
     """
+    names = ingest.stage_names(spark, listing, initial_ledger, lake)
+
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         tag = f"b{batch_id:010d}"
         ledger = ledger_before(spark, lake, initial_ledger, tag)
-        ingest.run(spark, batch, ledger, lake, as_of, listing=listing, batch=tag)
+        ingest.run(spark, batch, ledger, lake, as_of, batch=tag, names=names)
 
     return ingest_batch
 
@@ -81,24 +85,15 @@ def watch_files(spark: SparkSession, folder: str, lake: str, checkpoint: str, in
     return latest_ledger(spark, lake, initial_ledger)
 
 
-def released_ingester(spark: SparkSession, lake: str, initial_ledger: DataFrame, files: DataFrame, as_of):
-    """``foreachBatch`` function for released bursts: ingest each released workbook path.
+def ingest_released(spark: SparkSession, lake: str, ledger: DataFrame, files: DataFrame, released: DataFrame,
+                    as_of) -> DataFrame:
+    """Ingest every released workbook path and return the new ledger.
 
     Paths that are not in ``files`` (gone, directories) are ignored; lock files
-    and other non-workbooks are left out by the ingest itself.
+    and other non-workbooks are left out by the ingest itself.  Only paths are
+    compared: the chosen ones are broadcast to the files, whose bytes stay where
+    they are read.
     """
-    def ingest_released(released: DataFrame, batch_id: int) -> None:
-        # The released bursts come out of a stateful step; cache them so the
-        # checks and the ingest below read them once.
-        paths = released.select("path").distinct().persist()
-        try:
-            if paths.isEmpty():
-                return
-            tag = f"b{batch_id:010d}"
-            ledger = ledger_before(spark, lake, initial_ledger, tag)
-            batch_files = files.join(paths, "path", "left_semi")
-            ingest.run(spark, batch_files, ledger, lake, as_of, listing=files.select("path"), batch=tag)
-        finally:
-            paths.unpersist()
-
-    return ingest_released
+    chosen = semi_join_in_place(files, files.select("path").join(released.select("path").distinct(), "path", "left_semi"),
+                                "path")
+    return ingest.run(spark, chosen, ledger, lake, as_of, listing=files.select("path")).ledger

@@ -87,3 +87,15 @@ def test_salted_join_keeps_every_row(spark):
     left = salted_join(big.union(spark.createDataFrame([(1000, -1)], "k long, v long")), small, "k", "left",
                        max_broadcast_rows=2)
     assert left.count() == 3001
+
+
+def test_catalog_reports_stored_nullability(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from sheetlake.operators.catalog import column_catalog
+
+    schema = pa.schema([pa.field("id", pa.int64(), nullable=False), pa.field("note", pa.string())])
+    pq.write_table(pa.table({"id": [1], "note": ["x"]}, schema=schema), str(tmp_path / "t.parquet"))
+    rows = column_catalog(spark, {"t": spark.read.parquet(str(tmp_path / "t.parquet")), "r": spark.range(1)}).collect()
+    assert {(r.table_name, r.column_name): r.nullable for r in rows} == {("t", "id"): False, ("t", "note"): True, ("r", "id"): False}

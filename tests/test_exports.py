@@ -88,6 +88,16 @@ def test_versions_update_delete(spark, tmp_path):
     assert len(lake.versions(spark, f"{root}/staff")) == 3
 
 
+def test_versions_with_default_names_can_be_changed(spark, tmp_path):
+    root = str(tmp_path / "lake")
+    lake.replace_table(spark, spark.range(3), root, "t")
+    assert dml.delete(spark, root, "t", F.col("id") == 0).affected_rows == 1
+    assert sorted(r.id for r in dml.update(spark, root, "t", F.col("id") == 1, {"id": F.lit(9)}).table.collect()) == [2, 9]
+    # The version completed last is current, whatever it is called.
+    lake.replace_table(spark, spark.range(5), root, "t", "00000000")
+    assert lake.read_current(spark, root, "t").count() == 5
+
+
 def test_half_written_version_is_invisible(spark, tmp_path):
     root = str(tmp_path / "lake")
     lake.replace_table(spark, spark.range(3), root, "t", "00000001")

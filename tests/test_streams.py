@@ -1,6 +1,7 @@
 """Streams over the watcher log and the watched tree, against batch statements of the same result."""
 
 import os
+import time
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 from sheetlake.operators import ingest
 from sheetlake.plans import ingest as ingest_jobs
 from sheetlake.plans import streams
-from sheetlake.sources.files import move_files
+from sheetlake.sources.files import make_folder, move_files
 from sheetlake.streaming import events as ev
 from sheetlake.streaming import ingest as stream_ingest
 
@@ -32,24 +33,66 @@ def test_rates_and_bursts_match_sql(spark, sf_dir, duck):
                      rows_of_duck(duck, streams.EVENT_DEBOUNCE_SQL))
 
 
+def arrivals(spark, tmp_path, *batches):
+    """A folder with one file of made-up watcher events per batch, in order of arrival."""
+    folder = tmp_path / "events"
+    for i, rows in enumerate(batches):
+        stage = str(tmp_path / f"stage-{time.time_ns()}")
+        spark.createDataFrame(rows, ev.EVENT_SCHEMA).coalesce(1).write.parquet(stage)
+        make_folder(spark, str(folder))
+        move_files(spark, stage, str(folder), ".parquet")
+    return str(folder)
+
+
+T0 = datetime(2026, 3, 1, 12, 0, 0)
+A = "file:/w/a.xlsx"
+
+
+def event(number, seconds, path=A, kind="modified", folder=False):
+    return (number, path, kind, folder, T0 + timedelta(seconds=seconds), None)
+
+
+def bursts_of(spark, folder, tmp_path, **options):
+    log, ck = str(tmp_path / "log"), str(tmp_path / "ck")
+    ev.write_workbook_events(ev.read_events(spark, folder, **options), log, ck)
+    got = ev.bursts(ev.read_workbook_events(spark, log)).collect()
+    return sorted(((r.burst_start - T0).total_seconds(), (r.burst_end - T0).total_seconds(),
+                   (r.released_at - T0).total_seconds(), r.events) for r in got)
+
+
 def test_debounce_gap_rule(spark, tmp_path):
-    t0 = datetime(2026, 3, 1, 12, 0, 0)
-    # Made-up watcher events: one path at 0, 5 and 11 s (a repeat of the 5 s event
-    # arrives late), a directory event and a csv file that must be ignored.
-    rows = [(1, "file:/w/a.xlsx", "created", False, t0, None),
-            (3, "file:/w/a.xlsx", "modified", False, t0 + timedelta(seconds=11), None),
-            (2, "file:/w/a.xlsx", "modified", False, t0 + timedelta(seconds=5), None),
-            (2, "file:/w/a.xlsx", "modified", False, t0 + timedelta(seconds=5), None),
-            (4, "file:/w", "modified", True, t0, None),
-            (5, "file:/w/b.csv", "modified", False, t0, None)]
-    src = tmp_path / "events"
-    spark.createDataFrame(rows, ev.EVENT_SCHEMA).coalesce(1).write.parquet(str(src))
-    out = []
-    ev.run_debounce(spark, str(src), None, str(tmp_path / "d"), lambda b, i: out.extend(b.collect()))
-    got = sorted((r.path, r.burst_start, r.burst_end, r.released_at, r.events) for r in out)
-    assert got == [("file:/w/a.xlsx", t0, t0 + timedelta(seconds=5), t0 + timedelta(seconds=10), 2),
-                   ("file:/w/a.xlsx", t0 + timedelta(seconds=11), t0 + timedelta(seconds=11),
-                    t0 + timedelta(seconds=16), 1)]
+    # Events at 0, 5 and 11 s (a repeat of the 5 s event arrives late), a directory
+    # event and a csv file that must be ignored.
+    folder = arrivals(spark, tmp_path, [event(1, 0, kind="created"), event(3, 11), event(2, 5), event(2, 5),
+                                        event(4, 0, "file:/w", folder=True), event(5, 0, "file:/w/b.csv")])
+    assert bursts_of(spark, folder, tmp_path) == [(0, 5, 10, 2), (11, 11, 16, 1)]
+
+
+def test_late_events_join_their_burst_in_any_batch(spark, tmp_path):
+    month = 30 * 86400
+    batches = [[event(1, 0), event(2, month)], [event(3, -3 * month), event(2, month)], [event(4, 4), event(5, -3 * month + 5)]]
+    folder = arrivals(spark, tmp_path, *batches)
+    expected = [(-3 * month, -3 * month + 5, -3 * month + 10, 2), (0, 4, 9, 2), (month, month, month + 5, 1)]
+    assert bursts_of(spark, folder, tmp_path, max_files_per_trigger=1) == expected
+    # The same checkpoint takes up later arrivals.
+    arrivals(spark, tmp_path, [event(6, 8)])
+    assert bursts_of(spark, folder, tmp_path)[1] == (0, 8, 13, 3)
+
+
+def test_live_watch_releases_quiet_paths_and_resumes(spark, tmp_path):
+    log, ck = str(tmp_path / "log"), str(tmp_path / "ck")
+    folder = arrivals(spark, tmp_path, [event(1, 0), event(2, -10 ** 7), event(3, 1, "file:/w/b.xlsx")])
+    first = ev.watch_live(ev.read_events(spark, folder), log, ck, delay_seconds=6)
+    first[0].processAllAvailable()
+    while not first[1].recentProgress:
+        time.sleep(0.1)
+    for query in first:
+        query.stop()
+    # Stopped while both paths wait: nothing is released yet, and nothing is forgotten.
+    arrivals(spark, tmp_path, [event(4, 2), event(4, 2)])
+    ev.await_quiet(ev.watch_live(ev.read_events(spark, folder), log, ck, delay_seconds=2), timeout=60)
+    got = {r.path: (r.events, r.last_event, r.releases >= 1) for r in ev.live_releases(spark, log).collect()}
+    assert got == {A: (3, T0 + timedelta(seconds=2), True), "file:/w/b.xlsx": (1, T0 + timedelta(seconds=1), True)}
 
 
 def test_approx_distinct_paths_error_bound(spark, sf_dir, duck):

@@ -127,3 +127,31 @@ def test_file_failing_part_way_leaves_no_cells(spark):
     assert status["file:/in/cut.xlsx"].startswith("bad_xml") and status["file:/in/ok.xlsx"] is None
     paths = {r.path for r in wb.cells_of(decoded).select("path").distinct().collect()}
     assert paths == {"file:/in/ok.xlsx"}
+
+
+def test_clashing_headers_load_and_read_back(spark, tmp_path):
+    headers = ["a", "A", "a_1", "_sheet_row", "a"]
+    texts = [*headers, *"vwxyz"]
+    row = lambda n, first: f'<row r="{n}">' + "".join(
+        f'<c r="{"ABCDE"[i]}{n}" t="s"><v>{first + i}</v></c>' for i in range(5)) + "</row>"
+    files = files_frame(spark, [("file:/in/clash.xlsx", workbook(row(1, 0) + row(2, 5), texts))])
+    cells = wb.cells_of(wb.decode(files))
+    named = sheets.column_names(sheets.column_types(cells))
+    assert [r.column_name for r in named.orderBy("col").collect()] == ["a", "A_2", "a_1", "_sheet_row", "a_3"]
+    target = spark.createDataFrame([("file:/in/clash.xlsx", str(tmp_path / "t" / "v1"))], "path string, parquet_path string")
+    parts = str(tmp_path / "parts")
+    sheets.write_tables(sheets.typed_cells(cells, named, target), "r1").write.parquet(parts)
+    stored = spark.read.parquet(sheets.mark_complete(spark.read.parquet(parts)).first().parquet_path)
+    assert stored.first().asDict() == {"_sheet_row_": 2, "a": "v", "A_2": "w", "a_1": "x", "_sheet_row": "y", "a_3": "z"}
+
+
+def test_awkward_text_survives_a_workbook():
+    import io
+
+    from sheetlake.functions.xlsx import read_first_sheet, write_sheet
+
+    texts = ["a\r\nb\tc", "bell\x07", "_x000D_ as written", "_xZZ", " padded ", "<&>\"'", "\x00"]
+    out = io.BytesIO()
+    write_sheet(out, ["t"], [[t] for t in texts])
+    cells = [c for c in read_first_sheet(out.getvalue()) if c[0] > 1]
+    assert [c[3] for c in cells] == texts
