@@ -9,10 +9,13 @@ its files unchanged or its table folders complete, changes nothing.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.joins import semi_join_in_place
 from ..operators import ingest
+from ..sources.files import read_binary_files
 
 FILE_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
 
@@ -85,6 +88,16 @@ def watch_files(spark: SparkSession, folder: str, lake: str, checkpoint: str, in
     return latest_ledger(spark, lake, initial_ledger)
 
 
+def load_folder(spark: SparkSession, folder: str, lake: str, as_of=None) -> ingest.IngestRun:
+    """Load the new and changed workbook files below ``folder``, given nothing but its path.
+
+    The ledger is the lake's own latest one, empty at first, so a second call
+    loads only what has changed since.
+    """
+    ledger = latest_ledger(spark, lake, spark.createDataFrame([], ingest.LEDGER_SCHEMA))
+    return ingest.run(spark, read_binary_files(spark, folder), ledger, lake, as_of or datetime.now())
+
+
 def ingest_released(spark: SparkSession, lake: str, ledger: DataFrame, files: DataFrame, released: DataFrame,
                     as_of) -> DataFrame:
     """Ingest every released workbook path and return the new ledger.

@@ -177,3 +177,25 @@ def test_size_limit_fails_before_decoding(spark, tmp_path):
     assert reasons == {"file:/in/big.xlsx": "too_large", "file:/in/small.xls": "unsupported"}
     assert set(reasons.values()) <= set(ingest.FAILURE_ORDER)
     assert run.cells.count() == 0
+
+
+def test_folder_is_loaded_from_its_path(spark, tmp_path):
+    from sheetlake.streaming.ingest import load_folder
+
+    from .workbook_fixtures import workbook
+
+    rows = '<row r="1"><c r="A1"><v>1</v></c></row><row r="2"><c r="A2"><v>{}</v></c></row>'
+    for name, value in (("x/report.xlsx", 5), ("y/deep/report.xlsx", 6)):
+        path = tmp_path / "in" / name
+        path.parent.mkdir(parents=True)
+        path.write_bytes(workbook(rows.format(value)))
+    (tmp_path / "in" / "bad.xlsx").write_bytes(b"no workbook")
+    folder, lake = str(tmp_path / "in"), str(tmp_path / "lake")
+    outcomes = lambda run: sorted((r.file_name, r.outcome) for r in run.details.collect())
+    first = load_folder(spark, folder, lake, "2026-07-02 00:00:00")
+    assert outcomes(first) == [("bad.xlsx", "error"), ("report.xlsx", "processed"), ("report.xlsx", "processed")]
+    tables = [spark.read.parquet(r.parquet_path).first() for r in first.tables.collect()]
+    assert sorted(t[1] for t in tables) == [5, 6]
+    (tmp_path / "in" / "x" / "report.xlsx").write_bytes(workbook(rows.format(7)))
+    second = load_folder(spark, folder, lake, "2026-07-02 00:00:00")
+    assert outcomes(second) == [("bad.xlsx", "error"), ("report.xlsx", "processed"), ("report.xlsx", "skipped")]
