@@ -157,8 +157,11 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep.append(100 * shared >= PERCENT * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    both = (pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("set_b")), "b"))
+    # Most sets have been ruled out by now; only those still in question are moved.
+    pairs = staged(pairs, "pairs")
+    first, second = (sets.select(F.col("set_key").alias(side), F.col("shingles").alias(f"set_{side}")).join(
+        broadcast_if_small(pairs.select(side).distinct()), side, "left_semi") for side in ("a", "b"))
+    both = pairs.join(first, "a").join(second, "b")
     return both.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
 
 
@@ -169,26 +172,31 @@ def _bitmap(shingles: np.ndarray) -> np.ndarray:
 
 
 def _may_link(a: str, b: str) -> Column:
-    """Whether two sets, given as structs of size ``n`` and words ``bits``, can be similar enough."""
+    """Whether two sets, given as structs of size ``n`` and bitmap words ``w0``, ``w1``..., can be similar enough."""
     sizes = F.col(f"{a}.n") + F.col(f"{b}.n")
-    flipped = sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(BITMAP_WORDS)),
+    flipped = sum((F.bit_count(F.col(f"{a}.w{i}").bitwiseXOR(F.col(f"{b}.w{i}"))) for i in range(BITMAP_WORDS)),
                   F.lit(0))
     close = 100 * F.least(f"{a}.n", f"{b}.n") >= PERCENT * F.greatest(f"{a}.n", f"{b}.n")
     return close & ((100 + PERCENT) * flipped <= (100 - PERCENT) * sizes)
 
 
 def _sets(texts: DataFrame) -> DataFrame:
-    """``set_key, shingles, bits``: the sorted hashes of each set as bytes, and its bitmap."""
+    """``set_key, n, shingles, bits`` of each wanted set: size, sorted hashes as bytes, and bitmap."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = list(shingle_sets(batch["text"].slice(first, TEXTS_AT_ONCE)))
+                found = {}
+                wanted = batch["set_key"].slice(first, TEXTS_AT_ONCE).to_pylist()
+                for key, shingles in zip(wanted, shingle_sets(batch["text"].slice(first, TEXTS_AT_ONCE)), strict=True):
+                    if len(shingles) and _set_key(shingles) == key:
+                        found[key] = shingles
                 yield pa.RecordBatch.from_arrays(
-                    [batch["set_key"].slice(first, TEXTS_AT_ONCE), pa.array([x.tobytes() for x in part], pa.binary()),
-                     pa.array([_bitmap(x) for x in part], pa.list_(pa.int64()))],
-                    names=["set_key", "shingles", "bits"])
+                    [pa.array(found.keys(), pa.int64()), pa.array(map(len, found.values()), pa.int64()),
+                     pa.array([x.tobytes() for x in found.values()], pa.binary()),
+                     pa.array([_bitmap(x) for x in found.values()], pa.list_(pa.int64()))],
+                    names=["set_key", "n", "shingles", "bits"])
 
-    return texts.select("set_key", "text").mapInArrow(write, "set_key long, shingles binary, bits array<long>")
+    return texts.select("set_key", "text").mapInArrow(write, "set_key long, n long, shingles binary, bits array<long>")
 
 
 def near_duplicate_components(df: DataFrame, key: str, text: str) -> DataFrame:
@@ -216,12 +224,12 @@ def near_duplicate_components(df: DataFrame, key: str, text: str) -> DataFrame:
                     .filter("others").select("entry", "set_key", "leader"), "shared-entries")
 
     involved = shared.select("set_key").distinct()
-    chosen = classes.join(involved, "set_key").select("set_key", F.col("first_id").alias("id"))
+    chosen = classes.join(involved, "set_key").select("set_key", F.col("first_id").alias("id"), "n")
     # Repeated ids may have other texts, so the set's own key is matched as well.
     keyed = facts.select("id", "set_key").join(chosen, ["id", "set_key"]).distinct()
-    sets = staged(_sets(texts.join(broadcast_if_small(keyed), "id")).join(classes.select("set_key", "n"), "set_key")
-                  .filter(F.length("shingles") == 8 * F.col("n")), "shingle-sets")
-    marks = broadcast_if_small(sets.select("set_key", F.struct("n", "bits").alias("mark")), MAX_BROADCAST_MARKS)
+    sets = staged(_sets(texts.join(broadcast_if_small(keyed), "id")), "shingle-sets")
+    words = [F.col("bits")[i].alias(f"w{i}") for i in range(BITMAP_WORDS)]
+    marks = broadcast_if_small(sets.select("set_key", F.struct("n", *words).alias("mark")), MAX_BROADCAST_MARKS)
 
     pair = [F.least("set_key", "leader").alias("a"), F.greatest("set_key", "leader").alias("b")]
     candidates = (shared.filter("set_key != leader").select(*pair).distinct()
@@ -231,7 +239,9 @@ def near_duplicate_components(df: DataFrame, key: str, text: str) -> DataFrame:
     links = staged(_verified(first_pairs, sets), "links")
     grouped = connected_components(links, "a", "b")
 
-    labelled = (shared.select("entry", "set_key").join(grouped.withColumnRenamed("node", "set_key"), "set_key", "left")
+    # A leader has been compared with all others of its entry; what is left are pairs among those.
+    labelled = (shared.filter("set_key != leader").select("entry", "set_key")
+                .join(grouped.withColumnRenamed("node", "set_key"), "set_key", "left")
                 .select("entry", "set_key", F.coalesce("component", "set_key").alias("component"))
                 .withColumn("low", F.min("component").over(by_entry)).withColumn("high", F.max("component").over(by_entry))
                 .filter("low < high").select("entry", "set_key", "component"))
