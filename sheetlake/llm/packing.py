@@ -30,8 +30,8 @@ END_OF_DOCUMENT = 2
 SEED = 20260107
 # Pieces packed together; enough for full sequences, small enough for one task's memory.
 GROUP_PIECES = 4096
-# Words whose ids a worker keeps: about 250 MB. Beyond it the store starts afresh.
-MAX_KEPT_WORDS = 1_600_000
+# Words whose ids a worker keeps: about 80 MB. Beyond it the store starts afresh.
+MAX_KEPT_WORDS = 300_000
 # Texts tokenised before their pieces are handed on.
 TEXTS_AT_ONCE = 1000
 
