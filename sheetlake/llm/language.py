@@ -36,6 +36,8 @@ LEARNING_RATE = 0.01
 SEED = 20260108
 # Windows evaluated at once; their filter responses take about 4 MB.
 WINDOWS_AT_ONCE = 128
+# Texts taken from an Arrow batch at once.
+TEXTS_AT_ONCE = 500
 UNDETERMINED = "und"
 
 
@@ -213,7 +215,7 @@ def predict(df: DataFrame, text: str, keep: list[str], network: ByteNetwork) ->
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*network.languages, UNDETERMINED], object)
         tables = network.pair_tables()
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             readable = np.asarray(pc.fill_null(pc.match_substring_regex(batch["text"], r"\p{L}"), False))
             found, score = np.full(len(readable), len(names) - 1), np.zeros(len(readable))
             if len(names) > 1:

@@ -39,7 +39,9 @@ LENGTH = 200
 ANCHOR = 100
 # Starts handled at once, and bytes of stretches per suffix array.
 STARTS_AT_ONCE = 1 << 20
-SHARD_BYTES = 1 << 21
+SHARD_BYTES = 1 << 19
+# Texts taken from an Arrow batch at once.
+TEXTS_AT_ONCE = 500
 # Different stretches of one anchor that a shard takes: about half a megabyte.
 MAX_STRETCHES = 2000
 # Most spans (16 bytes each) that are broadcast to the texts; beyond it texts and spans are shuffled.
@@ -95,12 +97,12 @@ def stretches(data: np.ndarray, hasher: Hasher) -> tuple[np.ndarray, ...]:
 
 
 def _all_stretches(texts: DataFrame) -> DataFrame:
-    """``anchor, whole, text_key, start, starts, unit`` of every stretch; copies of a text within a batch count once."""
+    """``anchor, whole, text_key, start, starts, unit`` of every stretch; copies of a text close together count once."""
     names = ("anchor", "whole", "text_key", "start", "starts", "unit")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             column = pc.cast(batch["text"], pa.large_binary())
             offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
             data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
