@@ -228,3 +228,45 @@ def test_licenses_are_found_and_inherited(spark):
         ("a/x.py", "MIT", "directory", "a"), ("a/x.py", "MIT", "directory", "a"), ("ab/x.py", None, None, None),
         ("a/b/COPYING", "MIT", "directory", "a")], key=str)
     assert licenses.scan_licenses(frame.limit(0), "path", "text", ["path"]).count() == 0
+
+
+def test_wrapped_licence_notices_are_found(spark):
+    def full(name):
+        return "Copyright (c) 2019 Some Body\n\n" + dict(licenses.known_texts()[len(licenses.TEMPLATES):])[name]
+
+    def comment(text, start=" * "):
+        return "".join(f"{start}{line}".rstrip() + "\n" for line in text.splitlines())
+
+    gpl = """Frobnicator - turns knobs of all kinds
+Copyright (C) 2011  Some Body
+
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+    mpl = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+    gpl2 = gpl.replace("software: you", "software; you").replace("version 3", "version 2")
+    # Made-up source files with the usual headers.
+    table = {
+        "1/LICENSE": (full("MIT"), "MIT"), "2/COPYING": (full("GPL-3.0"), "GPL-3.0"),
+        "3/LICENSE.txt": (full("BSD-2-Clause"), "BSD-2-Clause"), "4/LICENSE": (full("BSD-3-Clause"), "BSD-3-Clause"),
+        "5/LICENSE": (full("AGPL-3.0"), "AGPL-3.0"), "6/a.c": ("/*\n" + comment(gpl) + " */\n#include <a.h>\n", "GPL-3.0"),
+        "6/b.py": ("#!/usr/bin/python\n" + comment(gpl2, "# ") + "import os\n", "GPL-2.0"),
+        "6/c.js": ("/* " + mpl + " */\nvar a = 1;\n", "MPL-2.0"), "6/d.go": (comment(mpl, "// ") + "package d\n", "MPL-2.0"),
+        "6/e.h": ("/*\n" + comment(full("BSD-2-Clause")) + " */\nint e;\n", "BSD-2-Clause"),
+        "6/f.rs": (comment(full("MIT"), "// ") + "fn f() {}\n", "MIT"),
+        "6/g.c": ("/* SPDX-License-Identifier: Apache-2.0 */\nint g;\n", "Apache-2.0"),
+        "6/h.c": ("// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT\n",
+                  "(GPL-2.0-only WITH Linux-syscall-note) OR MIT"),
+        "6/i.py": ("# Copyright 2020 Some Body\n# Knobs need permission before they are turned.\n", None),
+    }
+    frame = spark.createDataFrame([(path, text) for path, (text, _) in table.items()], "path string, text string")
+    got = {r["path"]: r["license"] for r in licenses.scan_licenses(frame, "path", "text", ["path"]).collect()}
+    assert got == {path: name for path, (_, name) in table.items()}
