@@ -68,7 +68,11 @@ TEMPLATES = [
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 LICENCE_WORDS = r"(?i)licen[cs]e|copyright|spdx|permission|permitted|public domain|\bCC[ -]?(BY|0)"
-LICENCE_FILE = r"(?i)^(un)?licen[cs]e|^copying|^notice"
+# Source files such as license.py hold code, not the licence of their directory.
+LICENCE_FILE = (r"(?i)^(?!.*\.(?:py|pyi|js|mjs|jsx|ts|tsx|java|kt|scala|go|rs|rb|php|pl|c|cc|cpp|h|hpp|cs|swift|sh|json|ya?ml)$)"
+                r"(?:(un)?licen[cs]e|copying|notice)")
+# Notices list credits; one without a known licence says nothing about the licence of its directory.
+NOTICE_FILE = r"(?i)^notice"
 # Comments in the usual notations: blocks, and runs of adjoining comment lines.  An open block ends with the text.
 COMMENT = (r'(?sm)/\*(?:.*?\*/|.*+)|<!--(?:.*?-->|.*+)|"""(?:.*?"""|.*+)'
            r"|(?:^[ \t]*+(?://|#|;|--|%)[^\r\n]*+(?:\R|\z))++")
@@ -153,7 +157,8 @@ def scan_licenses(files: DataFrame, path: str, text: str, keep: list[str],
 
     ``found_in`` is ``file`` for a notice of the file's own, ``directory`` for
     an inherited licence, which ``license_dir`` holds, or null if there is
-    neither.  An SPDX identifier counts before all else, then a comment or whole licence file before a
+    neither.  The licence is null where the nearest licence file isn't recognised:
+    it is unknown then, whatever directories further up say.  An SPDX identifier counts before all else, then a comment or whole licence file before a
     paragraph and that before a line, as a full text tells apart what its first words
     don't.  Among several notices of a kind the most similar counts, then the first name; this
     also decides between several licence files of a directory.  ``templates``
@@ -166,10 +171,12 @@ def scan_licenses(files: DataFrame, path: str, text: str, keep: list[str],
     names = [c for c in keep if c not in ("license", "similarity", "found_in", "license_dir")]
     where, content = F.col(f"`{path}`"), F.col(f"`{text}`")
     is_licence_file = F.coalesce(F.element_at(F.split(where, "/"), -1).rlike(LICENCE_FILE), F.lit(False))
+    settles = is_licence_file & ~F.element_at(F.split(where, "/"), -1).rlike(NOTICE_FILE)
     declared = F.regexp_extract(content, SPDX_NOTICE, 1)
     rows = staged(files.select(
         F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in names]).alias("row"),
         F.monotonically_increasing_id().alias("number"), is_licence_file.alias("is_licence_file"),
+        settles.alias("settles"),
         F.regexp_replace(F.regexp_replace(where, "[^/]*$", ""), "/$", "").alias("directory"),
         F.when(declared != "", declared).alias("declared"),
         _passages(content, is_licence_file).alias("passages")), "license-passages")
@@ -183,8 +190,9 @@ def scan_licenses(files: DataFrame, path: str, text: str, keep: list[str],
             F.lit(1.0).alias("similarity")))).groupBy("number").agg(F.min("own").alias("own"))
     known = staged(rows.drop("passages", "declared").join(own, "number", "left"), "own-licenses")
 
-    licensed = known.filter("is_licence_file and own is not null and directory is not null").groupBy("directory").agg(
-        F.min("own").alias("inherited"))
+    # A directory whose licence file isn't recognised keeps its place, with a null licence.
+    licensed = known.filter("is_licence_file and (own is not null or settles) and directory is not null").groupBy(
+        "directory").agg(F.min("own").alias("inherited"))
     # Directories are looked up once each, not once per file.
     paths = known.filter("own is null and directory is not null").select("directory").distinct().select(
         "directory", F.posexplode(_above(F.col("directory"))).alias("steps", "license_dir"))

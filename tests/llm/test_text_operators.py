@@ -223,10 +223,10 @@ def test_licenses_are_found_and_inherited(spark):
     got = licenses.scan_licenses(frame, "path", "text", ["path", "license"]).collect()
     found = sorted((str(r["path"]), r["license"], r["found_in"], r["license_dir"]) for r in got)
     assert found == sorted([
-        ("a/LICENSE", "MIT", "file", None), ("a/b/c/x.py", "MIT", "directory", "a"),
+        ("a/LICENSE", "MIT", "file", None), ("a/b/c/x.py", None, "directory", "a/b"),
         ("a/b/y.py", "Apache-2.0", "file", None), ("z/w.py", None, None, None), ("None", "GPL-3.0", "file", None),
         ("a/x.py", "MIT", "directory", "a"), ("a/x.py", "MIT", "directory", "a"), ("ab/x.py", None, None, None),
-        ("a/b/COPYING", "MIT", "directory", "a")], key=str)
+        ("a/b/COPYING", None, "directory", "a/b")], key=str)
     assert licenses.scan_licenses(frame.limit(0), "path", "text", ["path"]).count() == 0
 
 
@@ -270,3 +270,18 @@ file, You can obtain one at http://mozilla.org/MPL/2.0/."""
     frame = spark.createDataFrame([(path, text) for path, (text, _) in table.items()], "path string, text string")
     got = {r["path"]: r["license"] for r in licenses.scan_licenses(frame, "path", "text", ["path"]).collect()}
     assert got == {path: name for path, (_, name) in table.items()}
+
+
+def test_unrecognised_licence_files_end_inheritance(spark):
+    # Made-up source tree with a vendored folder under terms of its own.
+    table = [("LICENSE", "Released under the MIT License."), ("vendor/acme/LICENSE", "All rights reserved by Acme."),
+             ("vendor/acme/src/x.c", "int x;"), ("vendor/y.c", "int y;"), ("tools/license.py", "print()"),
+             ("tools/z.py", "print()"), ("docs/NOTICE", "With thanks to everybody."), ("docs/w.md", "Words")]
+    frame = spark.createDataFrame(table, "path string, text string")
+    got = {r["path"]: (r["license"], r["found_in"], r["license_dir"])
+           for r in licenses.scan_licenses(frame, "path", "text", ["path"]).collect()}
+    inherited = ("MIT", "directory", "")
+    assert got == {
+        "LICENSE": ("MIT", "file", None), "vendor/acme/LICENSE": (None, "directory", "vendor/acme"),
+        "vendor/acme/src/x.c": (None, "directory", "vendor/acme"), "vendor/y.c": inherited, "tools/license.py": inherited,
+        "tools/z.py": inherited, "docs/NOTICE": inherited, "docs/w.md": inherited}
