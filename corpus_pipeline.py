@@ -35,15 +35,20 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near-duplicate documents only the one with the smallest id stays.
 
-    Rows that repeat an id are one document; rows without an id can't be told apart and stay.
+    Rows are told apart by a hash of id and text, so texts that share an id, or have none, are
+    judged one by one.  A document without an id stays only if no other of its group has one.
     """
-    groups = near_duplicates.near_duplicate_components(docs, "doc_id", "text")
-    chosen = staged(groups.filter("id = component_id").groupBy(F.col("id").alias("doc_id")).agg(
-        F.count("*").alias("rows")), "chosen-documents")
-    named = docs.join(broadcast_if_small(chosen.select("doc_id")), "doc_id", "left_semi")
+    rows = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates.near_duplicate_components(rows, "row_key", "text").select(
+        F.col("id").alias("row_key"), "component_id").distinct()
+    named = rows.groupBy("row_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "rows")).alias("first")
+    chosen = staged(groups.join(named, "row_key").groupBy("component_id").agg(first).select("first.row_key", "first.rows"),
+                    "chosen-documents")
+    kept = rows.join(broadcast_if_small(chosen.select("row_key")), "row_key", "left_semi")
     if chosen.filter("rows > 1").limit(1).count():
-        named = named.dropDuplicates(["doc_id"])
-    return named.unionByName(docs.filter("doc_id is null")).select(*docs.columns)
+        kept = kept.dropDuplicates(["row_key"])
+    return kept.select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -32,3 +32,12 @@ def test_stages_keep_columns_and_take_effect(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_one_by_one(spark, tmp_path):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(60)) for name in ("a", "b", "c"))
+    rows = [(3, first), (3, second), (1, first + " more"), (None, third), (None, third), (None, second), (4, "a few words")]
+    docs = spark.createDataFrame([(i, t, "aa", "s", len(t)) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path))
+    assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == [
+        ("1", first + " more"), ("3", second), ("4", "a few words"), ("None", third)]
