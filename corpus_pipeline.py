@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetlake.functions.joins import broadcast_if_small
@@ -51,14 +51,38 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     return kept.select(*docs.columns)
 
 
+def _without_spans(text: Column, spans: Column) -> Column:
+    """``text`` without the byte ranges ``spans`` (``from``, ``to``) and the characters that they cut into."""
+    data, size = text.cast("binary"), F.octet_length(text)
+
+    def matched_bytes(start: Column, length: Column, pattern: str) -> Column:
+        """How many of the ``length`` bytes from ``start`` on match a pattern of hexadecimal digits."""
+        digits = F.hex(F.substring(data, (start + 1).cast("int"), length.cast("int")))
+        return F.length(F.regexp_extract(digits, pattern, 0)) / 2
+
+    def tail(at: Column) -> Column:
+        """Bytes from ``at`` on that continue a character begun before."""
+        return matched_bytes(at, F.lit(3), "^(?:[89AB].)*").cast("int")
+
+    def head(at: Column) -> Column:
+        """Bytes before ``at`` of a character that goes on there."""
+        before = F.least(at, F.lit(3))
+        return F.when(tail(at) > 0, matched_bytes(at - before, before, "[C-F].(?:[89AB].)*$").cast("int")).otherwise(0)
+
+    begins = F.concat(F.array(F.lit(0).cast("long")), F.transform(spans, lambda s: s["to"] + tail(s["to"])))
+    ends = F.concat(F.transform(spans, lambda s: s["from"] - head(s["from"])), F.array(size.cast("long")))
+    between = F.zip_with(begins, ends, lambda a, b: F.substring(
+        data, (a + 1).cast("int"), F.greatest(b - a, F.lit(0)).cast("int")).cast("string"))
+    return F.array_join(between, "")
+
+
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut strings of 200 bytes or more that recur; documents of which nothing is left go.
 
     A cut can fall within a character, whose remaining bytes are dropped too.
     """
     left = repeats.remove_repeats(docs, "text", docs.columns)
-    whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    text = F.when(F.size("spans") > 0, whole).otherwise(F.col("text"))
+    text = F.when(F.size("spans") > 0, _without_spans(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
     return (left.withColumn("text", text).filter((F.size("spans") == 0) | (F.trim("text") != ""))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
 

@@ -41,3 +41,14 @@ def test_rows_that_share_an_id_are_judged_one_by_one(spark, tmp_path):
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path))
     assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == [
         ("1", first + " more"), ("3", second), ("4", "a few words"), ("None", third)]
+
+
+def test_cuts_leave_other_replacement_characters(spark, tmp_path):
+    passage = " ".join(f"word{i}" for i in range(60))
+    # Made-up damaged text; the letters after the passage share their first byte, at which the cut ends.
+    rows = [(1, f"one \ufffd {passage}é end \ufffd"), (2, f"two {passage}è fin"), (3, f"€{passage[:230]}"),
+            (4, f"₭{passage[:230]}")]
+    docs = spark.createDataFrame([(i, t, "aa", "s", len(t)) for i, t in rows], SCHEMA)
+    cut = corpus_pipeline.remove_repeated_passages(spark, docs, str(tmp_path))
+    assert {r.doc_id: (r.text, r.n_chars) for r in cut.collect()} == {
+        1: ("one \ufffd end \ufffd", 11), 2: ("two fin", 7), 3: ("€", 1), 4: ("₭", 1)}
