@@ -101,17 +101,17 @@ def _set_key(shingles: np.ndarray) -> int:
 
 
 def _facts(texts: DataFrame) -> DataFrame:
-    """``id, n_shingles, set_key`` of every row (``id, text``); the key of an empty set is null."""
+    """``id, handle, n_shingles, set_key`` of every row (``id, handle, text``); the key of an empty set is null."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys = [], []
             for shingles in shingle_sets(batch["text"]):
                 sizes.append(len(shingles))
                 keys.append(_set_key(shingles) if len(shingles) else None)
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
-                                             names=["id", "n_shingles", "set_key"])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["handle"], pa.array(sizes, pa.int64()),
+                                              pa.array(keys, pa.int64())], names=["id", "handle", "n_shingles", "set_key"])
 
-    return texts.mapInArrow(measure, "id long, n_shingles long, set_key long")
+    return texts.mapInArrow(measure, "id long, handle long, n_shingles long, set_key long")
 
 
 def _entries(texts: DataFrame) -> DataFrame:
@@ -211,9 +211,12 @@ def near_duplicate_components(df: DataFrame, key: str, text: str) -> DataFrame:
     """
     ship_package(df.sparkSession)
     texts = df.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
+    # Rows without an id are found again by their text.
+    texts = texts.select("id", F.coalesce("id", F.xxhash64("text")).alias("handle"), "text")
     facts = staged(_facts(texts), "shingle-facts")
     classes = facts.filter("set_key is not null").groupBy("set_key").agg(
-        F.min("id").alias("first_id"), F.max("n_shingles").alias("n"))
+        F.min("id").alias("first_id"), F.coalesce(F.min("id"), F.min("handle")).alias("handle"),
+        F.max("n_shingles").alias("n"))
 
     by_entry = Window.partitionBy("entry")
     # Of each entry the set that comes first in one of a few random orders leads.
@@ -224,10 +227,14 @@ def near_duplicate_components(df: DataFrame, key: str, text: str) -> DataFrame:
                     .filter("others").select("entry", "set_key", "leader"), "shared-entries")
 
     involved = shared.select("set_key").distinct()
-    chosen = classes.join(involved, "set_key").select("set_key", F.col("first_id").alias("id"), "n")
+    chosen = classes.join(involved, "set_key").select("set_key", "handle", "n")
     # Repeated ids may have other texts, so the set's own key is matched as well.
-    keyed = facts.select("id", "set_key").join(chosen, ["id", "set_key"]).distinct()
-    sets = staged(_sets(texts.join(broadcast_if_small(keyed), "id")), "shingle-sets")
+    keyed = facts.select("handle", "set_key").join(chosen, ["handle", "set_key"]).distinct()
+    wanted = texts.drop("id").join(broadcast_if_small(keyed), "handle")
+    if classes.filter("first_id is null").limit(1).count():
+        # Copies without an id share their handle; one of them is enough.
+        wanted = wanted.dropDuplicates(["set_key", "text"])
+    sets = staged(_sets(wanted), "shingle-sets")
     words = [F.col("bits")[i].alias(f"w{i}") for i in range(BITMAP_WORDS)]
     marks = broadcast_if_small(sets.select("set_key", F.struct("n", *words).alias("mark")), MAX_BROADCAST_MARKS)
 

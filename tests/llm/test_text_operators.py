@@ -285,3 +285,15 @@ def test_unrecognised_licence_files_end_inheritance(spark):
         "LICENSE": ("MIT", "file", None), "vendor/acme/LICENSE": (None, "directory", "vendor/acme"),
         "vendor/acme/src/x.c": (None, "directory", "vendor/acme"), "vendor/y.c": inherited, "tools/license.py": inherited,
         "tools/z.py": inherited, "docs/NOTICE": inherited, "docs/w.md": inherited}
+
+
+def test_rows_without_id_link_their_near_copies(spark):
+    def changed(*places):
+        return " ".join("other" if i in places else f"word{i}" for i in range(100))
+
+    # The first and the last text are only linked through the rows without an id.
+    table = [(1, changed(10, 30)), (None, changed()), (None, changed()), (2, changed(60, 80)), (None, "something else")]
+    frame = spark.createDataFrame(table, "doc_id long, text string")
+    got = near_duplicates.near_duplicate_components(frame, "doc_id", "text").collect()
+    assert sorted((str(r["id"]), str(r["component_id"])) for r in got) == [
+        ("1", "1"), ("2", "1"), ("None", "1"), ("None", "1"), ("None", "None")]
