@@ -53,12 +53,15 @@ def search_block(queries: np.ndarray, candidates: np.ndarray, query_ids: np.ndar
     """
     wide = queries.shape[1] * float(np.abs(queries).max()) * float(np.abs(candidates).max()) >= 2.0 ** 53
     exact_q, exact_c = (queries.astype(np.int64), candidates.astype(np.int64)) if wide else (queries, candidates)
+    if len(ids) <= k:
+        # Too few to rule any out: all are among the best, except a query itself.
+        q, c = np.nonzero(query_ids[:, None] != ids)
+        return q, c, pair_products(exact_q, exact_c, q, c).astype(np.int64)
     levels = sorted({min(n, queries.shape[1]) for n in LEVELS})
     statistics = [(segment_statistics(queries, n), segment_statistics(candidates, n)) for n in levels]
     q_squares, c_squares = (queries ** 2).sum(1), (candidates ** 2).sum(1)
-    k_here = min(k, len(ids) - 1) if np.isin(query_ids, ids).any() else min(k, len(ids))
     found = []
-    for start in range(0, len(queries) if k_here else 0, QUERIES_AT_ONCE):
+    for start in range(0, len(queries), QUERIES_AT_ONCE):
         rows = slice(start, start + QUERIES_AT_ONCE)
         own_q, own_ids = exact_q[rows], query_ids[rows]
         lengths = q_squares[rows, None] + c_squares
@@ -74,14 +77,14 @@ def search_block(queries: np.ndarray, candidates: np.ndarray, query_ids: np.ndar
         bound = upper(0)
         bound[own_ids[:, None] == ids] = -np.inf
         # The k candidates with the best coarse bounds give a first floor for each query.
-        first = np.argpartition(-bound, k_here - 1, axis=1)[:, :k_here]
-        q = np.repeat(np.arange(len(own_q)), k_here)
-        floor = pair_products(own_q, exact_c, q, first.ravel()).reshape(-1, k_here).min(1)
+        first = np.argpartition(-bound, k - 1, axis=1)[:, :k]
+        q = np.repeat(np.arange(len(own_q)), k)
+        floor = pair_products(own_q, exact_c, q, first.ravel()).reshape(-1, k).min(1)
         alive = bound >= floor[:, None]
         for level in range(1, len(levels)):
             bound = np.where(alive, upper(level), -np.inf)
-            best = np.argpartition(-bound, k_here - 1, axis=1)[:, :k_here]
-            sure = pair_products(own_q, exact_c, q, best.ravel()).reshape(-1, k_here).min(1)
+            best = np.argpartition(-bound, k - 1, axis=1)[:, :k]
+            sure = pair_products(own_q, exact_c, q, best.ravel()).reshape(-1, k).min(1)
             # A pick that an earlier level ruled out scores below the floor and doesn't raise it.
             floor = np.maximum(floor, sure)
             alive &= bound >= floor[:, None]

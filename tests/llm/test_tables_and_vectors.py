@@ -105,3 +105,16 @@ def test_connected_components(spark):
     got = {r["node"]: r["component"] for r in connected_components(frame, "x", "y").collect()}
     assert got == {1: 1, 2: 1, 3: 1, 9: 9, 10: 9} | {i: 100 for i in range(100, 141)}
     assert connected_components(frame.limit(0), "x", "y").count() == 0
+
+
+@pytest.mark.parametrize("count", [1, 3, 5, 6])
+def test_small_blocks_keep_all_candidates_of_other_queries(count):
+    rng = np.random.default_rng(4)
+    candidates, ids = rng.integers(-9, 9, (count, 8)).astype(float), np.arange(count)
+    # One query lies in the block itself, the other comes from elsewhere.
+    queries, query_ids = np.vstack([candidates[:1], rng.integers(-9, 9, (1, 8))]), np.array([0, 99])
+    q, c, scores = topk_search.search_block(queries, candidates, query_ids, ids, k=5)
+    products = queries @ candidates.T
+    for row, query in enumerate(query_ids):
+        expected = sorted(((-products[row, i], i) for i in ids if i != query))[:5]
+        assert sorted(zip(-scores[q == row], c[q == row], strict=True)) == expected
