@@ -15,8 +15,9 @@ handled in bands of similar size, as H grows with size:
 Sets that share an index entry are candidates.  Within an entry all sets are
 first compared with one of them, and only sets that this leaves in different
 components are compared with each other, so a large group of near copies costs
-no more than a few links per document.  A pair is compared in full only if the
-sizes and a bitmap of each set don't rule out a link.
+no more than a few links per document.  Entries that the same sets share, such as
+those of one long passage, are compared once.  A pair is compared in full only if the
+sizes and a bitmap of each set, which grows with the set, don't rule out a link.
 """
 
 from __future__ import annotations
@@ -46,10 +47,10 @@ SPARE_SEGMENTS = 0.15
 # Sets that are compared first within an index entry, chosen by the entry.
 LEADERS = 4
 TEXTS_AT_ONCE = 500
-# 64-bit words of a set's bitmap.
+# 64-bit words of the bitmap that is looked at first; the larger one has at least one bit per shingle.
 BITMAP_WORDS = 8
-# Most sets whose sizes and bitmaps (about 100 bytes each) are broadcast.
-MAX_BROADCAST_MARKS = 200_000
+# Most bytes of sizes and bitmaps that are broadcast.
+MAX_BROADCAST_BYTES = 48 << 20
 
 
 def band_edges(largest: int) -> list[int]:
@@ -94,27 +95,46 @@ def index_entries(shingles: np.ndarray, band: int, largest: int) -> np.ndarray:
     return entries
 
 
-def _set_key(shingles: np.ndarray) -> int:
-    """A name for the whole set: equal sets share it."""
-    total = np.add.reduce(scrambled(shingles + np.uint64(7))) + np.uint64(len(shingles))
-    return int(scrambled(np.array([total], np.uint64)).view(np.int64)[0])
+def _set_names(shingles: np.ndarray) -> tuple[int, int]:
+    """Two independent names for the whole set: equal sets share both."""
+    names = [np.add.reduce(scrambled(shingles + np.uint64(salt))) + np.uint64(len(shingles)) for salt in (7, 0x51ED2701)]
+    key, check = scrambled(np.array(names, np.uint64)).view(np.int64).tolist()
+    return key, check
 
 
-def _facts(texts: DataFrame) -> DataFrame:
-    """``id, handle, n_shingles, set_key`` of every row (``id, handle, text``); the key of an empty set is null."""
+def _set_key(shingles: np.ndarray, clashing: frozenset[int]) -> int:
+    """The first name of a set, or the second if other sets have the same first name."""
+    key, check = _set_names(shingles)
+    return check if key in clashing else key
+
+
+def _facts(texts: DataFrame) -> tuple[DataFrame, frozenset[int]]:
+    """``id, handle, n_shingles, set_key`` of every row (``id, handle, text``), and first names that several sets share.
+
+    The key of an empty set is null.
+    """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys = [], []
+            sizes, keys, checks = [], [], []
             for shingles in shingle_sets(batch["text"]):
+                key, check = _set_names(shingles) if len(shingles) else (None, None)
                 sizes.append(len(shingles))
-                keys.append(_set_key(shingles) if len(shingles) else None)
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["handle"], pa.array(sizes, pa.int64()),
-                                              pa.array(keys, pa.int64())], names=["id", "handle", "n_shingles", "set_key"])
-
-    return texts.mapInArrow(measure, "id long, handle long, n_shingles long, set_key long")
-
-
-def _entries(texts: DataFrame) -> DataFrame:
+                keys.append(key)
+                checks.append(check)
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], batch["handle"], *(pa.array(x, pa.int64()) for x in (sizes, keys, checks))],
+                names=["id", "handle", "n_shingles", "set_key", "check"])
+
+    facts = staged(texts.mapInArrow(measure, "id long, handle long, n_shingles long, set_key long, check long"), "shingle-facts")
+    # Two different sets share a 64-bit name about once in n * n / 2^65, so these are few however many sets there are.
+    shared = facts.groupBy("set_key").agg(F.min("check").alias("low"), F.max("check").alias("high")).filter("low < high")
+    clashing = frozenset(r["set_key"] for r in shared.select("set_key").collect())
+    if clashing:
+        facts = facts.withColumn("set_key", F.when(F.col("set_key").isin(*clashing), F.col("check")).otherwise(F.col("set_key")))
+    return facts.drop("check"), clashing
+
+
+def _entries(texts: DataFrame, clashing: frozenset[int]) -> DataFrame:
     """``entry, set_key`` for all index entries of all sets; copies within a batch count once."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = band_edges(1 << 40)
@@ -126,7 +146,7 @@ def _entries(texts: DataFrame) -> DataFrame:
                     # Sets of up to three shingles are linked with their copies only.
                     if not len(shingles) or not most_differences(len(shingles)):
                         continue
-                    key = _set_key(shingles)
+                    key = _set_key(shingles, clashing)
                     if key in seen:
                         continue
                     seen.add(key)
@@ -165,38 +185,67 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
 
 
-def _bitmap(shingles: np.ndarray) -> np.ndarray:
+def _bitmap(shingles: np.ndarray, words: int) -> np.ndarray:
     """Every shingle flips one bit, so two bitmaps differ in no more bits than the sets in shingles."""
-    bits = np.bincount((shingles & np.uint64(64 * BITMAP_WORDS - 1)).astype(np.intp), minlength=64 * BITMAP_WORDS) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+    bits = np.bincount((shingles & np.uint64(64 * words - 1)).astype(np.intp), minlength=64 * words) & 1
+    return np.packbits(bits.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def _bitmap_words(size: int) -> int:
+    """Words of the larger bitmap of a set: a power of two, with at least one bit per shingle."""
+    return max(BITMAP_WORDS, 1 << max(0, (size - 1) // 64).bit_length())
 
 
 def _may_link(a: str, b: str) -> Column:
-    """Whether two sets, given as structs of size ``n`` and bitmap words ``w0``, ``w1``..., can be similar enough."""
-    sizes = F.col(f"{a}.n") + F.col(f"{b}.n")
-    flipped = sum((F.bit_count(F.col(f"{a}.w{i}").bitwiseXOR(F.col(f"{b}.w{i}"))) for i in range(BITMAP_WORDS)),
-                  F.lit(0))
+    """Whether two sets can be similar enough.
+
+    Both are structs of size ``n``, small bitmap ``w0``, ``w1``... and larger bitmap ``bits``.
+    """
+    def possible(flipped: Column) -> Column:
+        return (100 + PERCENT) * flipped <= (100 - PERCENT) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+    def folded(one: str, other: str) -> Column:
+        # Linked sets are of similar size, so one bitmap is at most twice as long; its halves together make the shorter one.
+        bits, half = F.col(f"{one}.bits"), F.size(f"{other}.bits")
+        return F.when(F.size(bits) > half, F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half),
+                                                      lambda x, y: x.bitwiseXOR(y))).otherwise(bits)
+
+    small = sum((F.bit_count(F.col(f"{a}.w{i}").bitwiseXOR(F.col(f"{b}.w{i}"))) for i in range(BITMAP_WORDS)), F.lit(0))
+    large = F.aggregate(F.zip_with(folded(a, b), folded(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                        F.lit(0), lambda total, x: total + x)
     close = 100 * F.least(f"{a}.n", f"{b}.n") >= PERCENT * F.greatest(f"{a}.n", f"{b}.n")
-    return close & ((100 + PERCENT) * flipped <= (100 - PERCENT) * sizes)
+    return close & possible(small) & possible(large)
 
 
-def _sets(texts: DataFrame) -> DataFrame:
-    """``set_key, n, shingles, bits`` of each wanted set: size, sorted hashes as bytes, and bitmap."""
+def _sets(texts: DataFrame, clashing: frozenset[int]) -> DataFrame:
+    """``set_key, n, shingles, first_bits, bits`` of each wanted set: size, sorted hashes as bytes, and bitmaps."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 found = {}
                 wanted = batch["set_key"].slice(first, TEXTS_AT_ONCE).to_pylist()
                 for key, shingles in zip(wanted, shingle_sets(batch["text"].slice(first, TEXTS_AT_ONCE)), strict=True):
-                    if len(shingles) and _set_key(shingles) == key:
+                    if len(shingles) and _set_key(shingles, clashing) == key:
                         found[key] = shingles
+                sets = found.values()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.keys(), pa.int64()), pa.array(map(len, found.values()), pa.int64()),
-                     pa.array([x.tobytes() for x in found.values()], pa.binary()),
-                     pa.array([_bitmap(x) for x in found.values()], pa.list_(pa.int64()))],
-                    names=["set_key", "n", "shingles", "bits"])
+                    [pa.array(found.keys(), pa.int64()), pa.array(map(len, sets), pa.int64()),
+                     pa.array([x.tobytes() for x in sets], pa.binary()),
+                     pa.array([_bitmap(x, BITMAP_WORDS) for x in sets], pa.list_(pa.int64())),
+                     pa.array([_bitmap(x, _bitmap_words(len(x))) for x in sets], pa.list_(pa.int64()))],
+                    names=["set_key", "n", "shingles", "first_bits", "bits"])
+
+    return texts.select("set_key", "text").mapInArrow(
+        write, "set_key long, n long, shingles binary, first_bits array<long>, bits array<long>")
+
 
-    return texts.select("set_key", "text").mapInArrow(write, "set_key long, n long, shingles binary, bits array<long>")
+def _compared_once(entries: DataFrame) -> DataFrame:
+    """Of all entries that exactly the same sets share, only one; columns ``entry, set_key`` and others."""
+    # Equal sums of two hashes and equal counts: 128 bits tell the groups of sets apart.
+    sums = [F.sum(F.xxhash64(F.lit(salt), "set_key").cast("decimal(20,0)")).alias(f"members_{salt}") for salt in (1, 2)]
+    groups = entries.groupBy("entry").agg(F.count("*").alias("members"), *sums)
+    chosen = groups.groupBy("members", "members_1", "members_2").agg(F.min("entry").alias("entry")).select("entry")
+    return entries.join(chosen, "entry", "left_semi")
 
 
 def near_duplicate_components(df: DataFrame, key: str, text: str) -> DataFrame:
@@ -213,7 +262,7 @@ def near_duplicate_components(df: DataFrame, key: str, text: str) -> DataFrame:
     texts = df.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     # Rows without an id are found again by their text.
     texts = texts.select("id", F.coalesce("id", F.xxhash64("text")).alias("handle"), "text")
-    facts = staged(_facts(texts), "shingle-facts")
+    facts, clashing = _facts(texts)
     classes = facts.filter("set_key is not null").groupBy("set_key").agg(
         F.min("id").alias("first_id"), F.coalesce(F.min("id"), F.min("handle")).alias("handle"),
         F.max("n_shingles").alias("n"))
@@ -221,7 +270,7 @@ def near_duplicate_components(df: DataFrame, key: str, text: str) -> DataFrame:
     by_entry = Window.partitionBy("entry")
     # Of each entry the set that comes first in one of a few random orders leads.
     rank = F.xxhash64(F.pmod("entry", F.lit(LEADERS)), "set_key")
-    shared = staged(_entries(texts).select("entry", "set_key", F.struct(rank, "set_key").alias("rank"))
+    shared = staged(_entries(texts, clashing).select("entry", "set_key", F.struct(rank, "set_key").alias("rank"))
                     .withColumn("leader", F.min("rank").over(by_entry)["set_key"])
                     .withColumn("others", F.max(F.col("set_key") != F.col("leader")).over(by_entry))
                     .filter("others").select("entry", "set_key", "leader"), "shared-entries")
@@ -234,9 +283,12 @@ def near_duplicate_components(df: DataFrame, key: str, text: str) -> DataFrame:
     if classes.filter("first_id is null").limit(1).count():
         # Copies without an id share their handle; one of them is enough.
         wanted = wanted.dropDuplicates(["set_key", "text"])
-    sets = staged(_sets(wanted), "shingle-sets")
-    words = [F.col("bits")[i].alias(f"w{i}") for i in range(BITMAP_WORDS)]
-    marks = broadcast_if_small(sets.select("set_key", F.struct("n", *words).alias("mark")), MAX_BROADCAST_MARKS)
+    sets = staged(_sets(wanted, clashing), "shingle-sets")
+    words = [F.col("first_bits")[i].alias(f"w{i}") for i in range(BITMAP_WORDS)]
+    marks = sets.select("set_key", F.struct("n", *words, "bits").alias("mark"))
+    # Numbers and array take about 150 bytes besides the larger bitmap.
+    if (sets.agg(F.sum(150 + 8 * F.size("bits"))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        marks = F.broadcast(marks)
 
     pair = [F.least("set_key", "leader").alias("a"), F.greatest("set_key", "leader").alias("b")]
     candidates = (shared.filter("set_key != leader").select(*pair).distinct()
@@ -252,7 +304,7 @@ def near_duplicate_components(df: DataFrame, key: str, text: str) -> DataFrame:
                 .select("entry", "set_key", F.coalesce("component", "set_key").alias("component"))
                 .withColumn("low", F.min("component").over(by_entry)).withColumn("high", F.max("component").over(by_entry))
                 .filter("low < high").select("entry", "set_key", "component"))
-    marked = staged(labelled, "open-entries").join(marks, "set_key").select("entry", "set_key", "component", "mark")
+    marked = staged(_compared_once(staged(labelled, "open-entries")), "distinct-entries").join(marks, "set_key").select("entry", "set_key", "component", "mark")
     left, right = marked.toDF("entry", "a", "component_a", "mark_a"), marked.toDF("entry", "b", "component_b", "mark_b")
     across = left.join(right, "entry").filter(F.expr("a < b and component_a != component_b") & _may_link("mark_a", "mark_b"))
     more = across.select("a", "b").distinct().join(first_pairs, ["a", "b"], "left_anti")
