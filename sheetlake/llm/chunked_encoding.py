@@ -20,11 +20,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ..session import ship_package
 from ..sources.tables import read_table
 from .shingles import scrambled
+from .word_encoding import WordEncoder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # One byte in this many ends a chunk, on average; no chunk but the last is shorter than LEAST_CHUNK.
@@ -32,8 +32,11 @@ MEAN_CHUNK = 1024
 LEAST_CHUNK = 128
 # Bytes that the rolling hash covers: two to this power.
 HASHED_POWER = 4
-# Bytes of chunks and of words, with their ids, that a worker keeps. Beyond it the store starts afresh.
+# Bytes of chunks with their ids that a worker keeps. Beyond it the store starts afresh.
 MAX_KEPT_BYTES = 64 << 20
+# Bytes that a kept chunk takes besides, and the longest chunk that is kept.
+CHUNK_BYTES = 600
+LONGEST_KEPT = 32 * MEAN_CHUNK
 # Bytes of text whose ids are handed on together.
 BYTES_AT_ONCE = 4 << 20
 
@@ -67,49 +70,13 @@ class Chunk(NamedTuple):
     last_ids: bytes
 
 
-class Store(dict):
-    """A dictionary that starts afresh when what it holds takes too many bytes."""
-
-    size = 0
-
-    def keep(self, key: bytes, value, size: int) -> None:
-        if self.size + size > MAX_KEPT_BYTES:
-            self.clear()
-            self.size = 0
-        # Objects and the dictionary itself take about 200 bytes an entry.
-        self[key], self.size = value, self.size + size + 200
-
-
 class ChunkEncoder:
     """Token ids of whole texts as little-endian unsigned 32-bit integers."""
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        words = ["one", "two,", "<3", "'s"]
-        if (any(t.lstrip or t.rstrip or t.single_word or " " in t.content for t in added)
-                or self.direct(" \n".join(words).encode()) != b"".join(self.direct(w.encode()) for w in words)):
-            raise ValueError("only tokenizers that encode words one by one and drop white space are supported")
-        self.words, self.chunks = Store(), Store()
-
-    def direct(self, text: bytes) -> bytes:
-        """Ids of a text straight from the tokenizer."""
-        ids = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
-
-    def _words(self, words: list[bytes]) -> bytes:
-        known = self.words
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            found = {word: known.get(word) for word in words}
-            for word, ids in found.items():
-                if ids is None:
-                    found[word] = ids = self.direct(word)
-                    known.keep(word, ids, len(word) + len(ids))
-            return b"".join(map(found.__getitem__, words))
+        self.words = WordEncoder(definition)
+        self.chunks: dict[bytes, Chunk | None] = {}
+        self.kept_bytes = 0
 
     def _chunk(self, text: bytes) -> Chunk | None:
         """The encoded chunk, or none if no word lies wholly within it."""
@@ -117,13 +84,21 @@ class ChunkEncoder:
             return self.chunks[text]
         plain = text.replace(b"\n", b" ")
         start, end = plain.find(b" "), plain.rfind(b" ")
-        words = [w for w in plain[start:end].split(b" ") if w] if start >= 0 else []
+        inner = plain[start:end].strip(b" ") if start >= 0 else b""
         chunk = None
-        if words:
-            first_end = plain.index(words[0], start) + len(words[0])
-            last_start = plain.rindex(words[-1], 0, end)
-            chunk = Chunk(self._words(words), first_end, self._words(words[:1]), last_start, self._words(words[-1:]))
-        self.chunks.keep(text, chunk, len(text) + (len(chunk.ids) if chunk else 0))
+        if inner:
+            encode = self.words.encode
+            first_start = start + len(plain[start:end]) - len(plain[start:end].lstrip(b" "))
+            last_end = first_start + len(inner)
+            first, last = inner.split(b" ", 1)[0], inner.rsplit(b" ", 1)[-1]
+            chunk = Chunk(encode(inner.decode()), first_start + len(first), encode(first.decode()),
+                          last_end - len(last), encode(last.decode()))
+        if self.kept_bytes > MAX_KEPT_BYTES:
+            self.chunks.clear()
+            self.kept_bytes = 0
+        if len(text) <= LONGEST_KEPT:
+            self.chunks[text] = chunk
+            self.kept_bytes += len(text) + (len(chunk.ids) if chunk else 0) + CHUNK_BYTES
         return chunk
 
     def encode(self, text: bytes) -> bytes:
@@ -138,7 +113,7 @@ class ChunkEncoder:
                 continue
             while True:
                 before, last_ids, _ = done[-1]
-                joined = self.direct(text[before:start + chunk.first_end])
+                joined = self.words.direct(text[before:start + chunk.first_end].decode())
                 if joined.startswith(last_ids):
                     break
                 done.pop()
@@ -148,7 +123,7 @@ class ChunkEncoder:
         return b"".join(ids for _, _, ids in done)
 
     def decode(self, ids: np.ndarray) -> str:
-        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return self.words.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
 
 @functools.lru_cache(maxsize=2)

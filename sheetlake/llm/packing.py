@@ -9,7 +9,6 @@ tree over the free room of all sequences finds in logarithmic time.
 
 from __future__ import annotations
 
-import functools
 import os
 from collections.abc import Iterator
 
@@ -17,12 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ..session import ship_package
 from ..sources.tables import read_table
 from .staging import staged
-from .token_counts import byte_characters
+from .word_encoding import encoder_of
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
@@ -30,72 +28,10 @@ END_OF_DOCUMENT = 2
 SEED = 20260107
 # Pieces packed together; enough for full sequences, small enough for one task's memory.
 GROUP_PIECES = 4096
-# Words whose ids a worker keeps: about 80 MB. Beyond it the store starts afresh.
-MAX_KEPT_WORDS = 300_000
 # Texts tokenised before their pieces are handed on.
 TEXTS_AT_ONCE = 1000
 
 
-class WordEncoder:
-    """Token ids of texts, as little-endian unsigned 32-bit integers.
-
-    For tokenizers that drop white space and never merge across it: a text's ids are then those of
-    its words in a row, and words repeat.  New words go to the library; the ids
-    of a word that is a run of letters come straight from its merge model.
-    """
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.model = self.tokenizer.model
-        self.characters = str.maketrans({i: c for i, c in enumerate(byte_characters())})
-        highest = max(self.tokenizer.get_vocab().values())
-        self.id_bytes = [i.to_bytes(4, "little") for i in range(highest + 1)]
-        self.words: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
-
-    def _ids(self, word: str) -> bytes:
-        return b"".join([self.id_bytes[i] for i in self.tokenizer.encode(word, add_special_tokens=False).ids])
-
-    def _stem(self, stem: str) -> bytes:
-        """Ids of a run of Latin-1 letters, which lower-casing and composing leave one run."""
-        lower = stem.lower()
-        known = self.stems.get(lower)
-        if known is None:
-            written = lower if lower.isascii() else lower.encode().decode("latin-1").translate(self.characters)
-            known = b"".join([self.id_bytes[t.id] for t in self.model.tokenize(written)])
-            self.stems[lower] = known
-        return known
-
-    def _word(self, word: str) -> bytes:
-        stem = word.rstrip(".,")
-        if stem.isalpha() and (stem.isascii() or max(stem) < "Ā"):
-            mark = word[len(stem):]
-            if not mark:
-                return self._stem(stem)
-            if mark not in self.stems:
-                self.stems[mark] = self._ids(mark)
-            return self._stem(stem) + self.stems[mark]
-        return self._ids(word)
-
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        known = self.words
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            if len(known) > MAX_KEPT_WORDS:
-                known.clear()
-                self.stems.clear()
-            for word in set(words).difference(known):
-                known[word] = self._word(word)
-            return b"".join(map(known.__getitem__, words))
-
-
-@functools.lru_cache(maxsize=2)
-def encoder_of(definition: str) -> WordEncoder:
-    return WordEncoder(definition)
-
-
 def token_pieces(df: DataFrame, text: str, keep: list[str], tokenizer_path: str, length: int = SEQUENCE_TOKENS,
                  end_id: int = END_OF_DOCUMENT) -> DataFrame:
     """Cut every document's token ids into pieces of ``length`` and a rest.

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sheetlake.llm import chunked_encoding, collocations, hard_negatives
+from sheetlake.llm import chunked_encoding, collocations, hard_negatives, word_encoding
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -52,8 +52,8 @@ def plain_collocations(rows, least, top):
 @pytest.mark.parametrize("hot_share", [1.0, 0.01])
 def test_collocations_equal_plain_counts(spark, monkeypatch, hot_share):
     monkeypatch.setattr(collocations, "HOT_SHARE", hot_share)
-    monkeypatch.setattr(collocations, "KEPT_WINDOWS", 50)
     monkeypatch.setattr(collocations, "BYTES_AT_ONCE", 40)
+    monkeypatch.setattr(collocations, "GROUP_BYTES", 2000)
     rng = random.Random(2)
     words = ["Of", "the", "big", "cat", "É", "ÉCOLE", "x-1", "sat", "down"]
     rows = [("".join(rng.choices(words, [9, 9, 3, 3, 2, 1, 1, 2, 2])[0] + rng.choices([" ", "\t ", ", ", "\n", ". "], [9, 1, 1, 1, 1])[0]
@@ -170,3 +170,27 @@ def test_shared_passages_are_encoded_once(monkeypatch):
     before = len(encoder.chunks)
     encoder.encode(b"another beginning of other length, then " + passage + b" end")
     assert before > 15 and len(encoder.chunks) <= before + 3
+
+
+def test_word_encoder_equals_the_library(monkeypatch):
+    monkeypatch.setattr(word_encoding, "MAX_KEPT_BYTES", 20000)
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = word_encoding.WordEncoder(file.read())
+    library = Tokenizer.from_file(TOKENIZER)
+    rng = random.Random(9)
+    ranges = [(0x20, 0x7F), (0xA0, 0x180), (0x300, 0x330), (0x370, 0x400), (0x2000, 0x2030), (0x4E00, 0x4E20), (0x1F600, 0x1F610)]
+    for _ in range(3000):
+        text = "".join(chr(rng.randrange(*rng.choices(ranges, [9, 3, 1, 1, 1, 1, 1])[0])) if rng.random() < 0.8
+                       else rng.choice([" ", "\n", "., ", "'s", "\r\n"]) for _ in range(rng.randrange(30)))
+        ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+        assert ids == library.encode(text, add_special_tokens=False).ids, repr(text)
+    for _ in range(200):
+        encoder.encode("".join(rng.choices("漢字仮名交", k=5000)))
+    assert sum(map(len, encoder.words)) < 100000
+
+
+def test_word_encoder_refuses_tokenizers_that_keep_white_space():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    with pytest.raises(ValueError, match="white space"):
+        word_encoding.WordEncoder(definition)
