@@ -13,8 +13,9 @@ handled in bands of similar size, as H grows with size:
   shingle deleted: one pair of segments then differs in at most one shingle.
 
 Sets that share an index entry are candidates.  Within an entry all sets are
-first compared with one of them, and only sets that this leaves in different
-components are compared with each other, so a large group of near copies costs
+compared with one of them, then those that this leaves in other components with another
+one, and so on for a few rounds.  Only sets that are still in different components
+are compared with each other, so a large group of near copies costs
 no more than a few links per document.  Entries that the same sets share, such as
 those of one long passage, are compared once.  A pair is compared in full only if the
 sizes and a bitmap of each set, which grows with the set, don't rule out a link.
@@ -46,8 +47,12 @@ DELETION_SIZE = 24
 SPARE_SEGMENTS = 0.15
 # Sets that are compared first within an index entry, chosen by the entry.
 LEADERS = 4
+# Rounds in which open entries get another leader, before all that is left is compared.
+MORE_ROUNDS = 3
+# Least bits per shingle of the larger bitmap.
+BITS_PER_SHINGLE = 4
 TEXTS_AT_ONCE = 500
-# 64-bit words of the bitmap that is looked at first; the larger one has at least one bit per shingle.
+# 64-bit words of the bitmap that is looked at first; the larger one grows with the set.
 BITMAP_WORDS = 8
 # Most bytes of sizes and bitmaps that are broadcast.
 MAX_BROADCAST_BYTES = 48 << 20
@@ -192,8 +197,8 @@ def _bitmap(shingles: np.ndarray, words: int) -> np.ndarray:
 
 
 def _bitmap_words(size: int) -> int:
-    """Words of the larger bitmap of a set: a power of two, with at least one bit per shingle."""
-    return max(BITMAP_WORDS, 1 << max(0, (size - 1) // 64).bit_length())
+    """Words of the larger bitmap of a set: a power of two."""
+    return max(BITMAP_WORDS, 1 << ((BITS_PER_SHINGLE * size - 1) // 64).bit_length())
 
 
 def _may_link(a: str, b: str) -> Column:
@@ -290,24 +295,41 @@ def near_duplicate_components(df: DataFrame, key: str, text: str) -> DataFrame:
     if (sets.agg(F.sum(150 + 8 * F.size("bits"))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
         marks = F.broadcast(marks)
 
-    pair = [F.least("set_key", "leader").alias("a"), F.greatest("set_key", "leader").alias("b")]
-    candidates = (shared.filter("set_key != leader").select(*pair).distinct()
-                  .join(marks.toDF("a", "mark_a"), "a").join(marks.toDF("b", "mark_b"), "b")
-                  .filter(_may_link("mark_a", "mark_b")).select("a", "b"))
-    first_pairs = staged(candidates, "candidates")
-    links = staged(_verified(first_pairs, sets), "links")
-    grouped = connected_components(links, "a", "b")
-
-    # A leader has been compared with all others of its entry; what is left are pairs among those.
-    labelled = (shared.filter("set_key != leader").select("entry", "set_key")
-                .join(grouped.withColumnRenamed("node", "set_key"), "set_key", "left")
+    def compare_with_leaders(rows: DataFrame, tried: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """Pairs of a set and its leader that haven't been tried, and the links among them."""
+        pairs = rows.select(F.least("set_key", "leader").alias("a"), F.greatest("set_key", "leader").alias("b")).distinct()
+        pairs = (pairs.join(marks.toDF("a", "mark_a"), "a").join(marks.toDF("b", "mark_b"), "b")
+                 .filter(_may_link("mark_a", "mark_b")).select("a", "b"))
+        pairs = staged(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "candidates")
+        return pairs, staged(_verified(pairs, sets), "links")
+
+    def still_open(rows: DataFrame, links: DataFrame) -> DataFrame:
+        """Entries whose sets lie in different components."""
+        grouped = connected_components(links, "a", "b").withColumnRenamed("node", "set_key")
+        return (rows.select("entry", "set_key").join(grouped, "set_key", "left")
                 .select("entry", "set_key", F.coalesce("component", "set_key").alias("component"))
                 .withColumn("low", F.min("component").over(by_entry)).withColumn("high", F.max("component").over(by_entry))
                 .filter("low < high").select("entry", "set_key", "component"))
-    marked = staged(_compared_once(staged(labelled, "open-entries")), "distinct-entries").join(marks, "set_key").select("entry", "set_key", "component", "mark")
-    left, right = marked.toDF("entry", "a", "component_a", "mark_a"), marked.toDF("entry", "b", "component_b", "mark_b")
-    across = left.join(right, "entry").filter(F.expr("a < b and component_a != component_b") & _may_link("mark_a", "mark_b"))
-    more = across.select("a", "b").distinct().join(first_pairs, ["a", "b"], "left_anti")
+
+    tried, links = compare_with_leaders(shared.filter("set_key != leader"), None)
+    # A leader has been compared with all others of its entry; what is left are pairs among those.
+    left = staged(still_open(shared.filter("set_key != leader"), links), "open-entries")
+    left = staged(_compared_once(left), "open-entries")
+    for number in range(MORE_ROUNDS):
+        first = F.min(F.struct(F.xxhash64(F.lit(number), "set_key"), "set_key", "component")).over(by_entry)
+        led = (left.withColumn("first", first).filter("component != first.component")
+               .select("set_key", F.col("first.set_key").alias("leader")))
+        pairs, found = compare_with_leaders(led, tried)
+        tried = tried.union(pairs)
+        if found.isEmpty():
+            break
+        links = links.union(found)
+        left = staged(still_open(left, links), "open-entries")
+
+    marked = left.join(marks, "set_key").select("entry", "set_key", "component", "mark")
+    one, other = marked.toDF("entry", "a", "component_a", "mark_a"), marked.toDF("entry", "b", "component_b", "mark_b")
+    across = one.join(other, "entry").filter(F.expr("a < b and component_a != component_b") & _may_link("mark_a", "mark_b"))
+    more = across.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
     links = links.union(_verified(more, sets))
     final = connected_components(links, "a", "b")
 
