@@ -224,3 +224,25 @@ def schema_digest(docs: DataFrame, skip_databases=("admin", "local", "config"),
         "fields", F.coalesce("fields", F.array().cast("array<string>")))
     rank = F.row_number().over(Window.partitionBy("db_name").orderBy("collection_name"))
     return per_collection.withColumn("_r", rank).filter(F.col("_r") <= max_collections).drop("_r")
+
+
+def revenue_by_city(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """``city, orders, buyers, revenue`` of order documents, by the city of the user they belong to.
+
+    Both sides are documents of ``sources.documents.scan``.  An order's revenue is the
+    sum of ``qty`` times ``price`` over its ``items``; an item in which either is no number
+    adds nothing.  Orders whose user is unknown or has no city come under null.
+    """
+    items = F.try_variant_get(J.field(F.col("m"), "items"), "$", "array<variant>")
+    amounts = F.transform(items, lambda item: F.coalesce(
+        J.as_number(F.try_variant_get(item, "$.qty", "variant")) * J.as_number(F.try_variant_get(item, "$.price", "variant")),
+        F.lit(0.0)))
+    total = F.aggregate(F.coalesce(amounts, F.array().cast("array<double>")), F.lit(0.0), lambda a, b: a + b)
+    buyer = J.field(F.col("m"), "user_id")
+    # One row per buyer before the join, so a buyer with very many orders is no hot key.
+    bought = orders.select(J.object_id(buyer).alias("user_id"),
+                           F.when(J.kind(buyer) != "null", F.to_json(buyer)).alias("buyer"), total.alias("revenue"))
+    bought = bought.groupBy("user_id", "buyer").agg(F.count("*").alias("orders"), F.sum("revenue").alias("revenue"))
+    cities = users.select(F.col("doc_id").alias("user_id"), J.as_string(J.field(F.col("m"), "city")).alias("city"))
+    return (bought.join(cities, "user_id", "left").groupBy("city")
+            .agg(F.sum("orders").alias("orders"), F.count("buyer").alias("buyers"), F.sum("revenue").alias("revenue")))

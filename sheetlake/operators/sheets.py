@@ -133,7 +133,8 @@ def typed_cells(cells: DataFrame, named: DataFrame, targets: DataFrame) -> DataF
                        F.when(c("data_type") == "timestamp_ntz", c("stamp")).alias("v_stamp"))
 
 
-def write_tables(typed: DataFrame, run_id: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def write_tables(typed: DataFrame, run_id: str, chunk_rows: int = CHUNK_ROWS, grid: DataFrame | None = None,
+                 with_source: bool = False) -> DataFrame:
     """Write each workbook's cleaned table into ``<parquet_path>-<run_id>``, in parts.
 
     A table has its own schema, so parts are written by Python tasks, one per
@@ -145,33 +146,45 @@ def write_tables(typed: DataFrame, run_id: str, chunk_rows: int = CHUNK_ROWS) ->
     ``_SUCCESS``) is reused instead.  Returns one row per part:
     ``path, parquet_path, chunk, row_count, column_count, reused``; nothing is
     marked complete here (see ``mark_complete``).
+
+    ``grid`` (``path, parquet_path, sheet_col, column_name, data_type, last_row``)
+    asks for whole sheets instead: these columns and all rows from 2 to ``last_row``,
+    with nothing filled in.  ``with_source`` adds the workbook's path as
+    ``_source_path``, for tables that several workbooks share.
     """
     ship_package(typed.sparkSession)
     c = F.col
     cells = typed.withColumn("chunk", F.floor((c("sheet_row") - 2) / chunk_rows).cast("int"))
-    columns = typed.select("path", "parquet_path", "sheet_col", "column_name", "data_type").distinct()
-    parts = cells.select("path", "chunk").distinct()
+    if grid is None:
+        columns = typed.select("path", "parquet_path", "sheet_col", "column_name", "data_type").distinct()
+        parts = cells.select("path", "chunk", F.lit(None).cast("int").alias("last_row")).distinct()
+    else:
+        columns = grid.drop("last_row")
+        parts = grid.select("path", "last_row").distinct().withColumn(
+            "chunk", F.explode(F.sequence(F.lit(0), F.floor((c("last_row") - 2) / chunk_rows).cast("int"))))
     headers = parts.join(columns, "path").select(
         "path", "parquet_path", F.lit(None).cast("int").alias("sheet_row"), "sheet_col", "column_name",
         "data_type", F.lit(None).cast("string").alias("v_text"), F.lit(None).cast("double").alias("v_num"),
-        F.lit(None).cast("boolean").alias("v_flag"), F.lit(None).cast("timestamp_ntz").alias("v_stamp"), "chunk")
-    both = cells.unionByName(headers)
+        F.lit(None).cast("boolean").alias("v_flag"), F.lit(None).cast("timestamp_ntz").alias("v_stamp"), "chunk", "last_row")
+    both = cells.withColumn("last_row", F.lit(None).cast("int")).unionByName(headers)
     # The work per row is Python, so spread parts over a fixed number of tasks;
     # adaptive coalescing would pack small inputs into one task.
     spread = both.repartition(python_task_count(typed.sparkSession), "path", "chunk")
     return spread.groupBy("path", "chunk").applyInPandas(
-        lambda pdf: _write_part(pdf, run_id), _CHUNK_RESULT)
+        lambda pdf: _write_part(pdf, run_id, chunk_rows, with_source), _CHUNK_RESULT)
 
 
-def mark_complete(parts: DataFrame) -> DataFrame:
+def mark_complete(parts: DataFrame, table: str = "path") -> DataFrame:
     """Write ``_SUCCESS`` into each table folder, once all its parts exist.
 
     ``parts`` must already be materialised (all part files written).  Returns
-    ``path, parquet_path, row_count, column_count`` per table.
+    ``path, parquet_path, row_count, column_count`` per table.  ``table`` tells
+    tables apart: 'path', or 'parquet_path' where several workbooks share one.
     """
     ship_package(parts.sparkSession)
-    tables = parts.groupBy("path").agg(
-        F.min("parquet_path").alias("parquet_path"), F.sum("row_count").cast("bigint").alias("row_count"),
+    other = "parquet_path" if table == "path" else "path"
+    tables = parts.groupBy(table).agg(
+        F.min(other).alias(other), F.sum("row_count").cast("bigint").alias("row_count"),
         F.max("column_count").cast("bigint").alias("column_count"))
 
     def mark(batches):
@@ -183,7 +196,7 @@ def mark_complete(parts: DataFrame) -> DataFrame:
                     marker.write(b"")
             yield pdf[["path", "parquet_path", "row_count", "column_count"]]
 
-    return tables.mapInPandas(mark, _TABLE_RESULT)
+    return tables.select("path", "parquet_path", "row_count", "column_count").mapInPandas(mark, _TABLE_RESULT)
 
 
 def _local_or_uri(path: str):
@@ -206,7 +219,8 @@ def _local_or_uri(path: str):
     return pafs.LocalFileSystem(), path
 
 
-def _write_part(pdf, run_id: str):
+def _write_part(pdf, run_id: str, chunk_rows: int = CHUNK_ROWS, with_source: bool = False):
+    import hashlib
     import uuid
 
     import pandas as pd
@@ -219,7 +233,11 @@ def _write_part(pdf, run_id: str):
     header = pdf[pdf["sheet_row"].isna()]
     pdf = pdf[pdf["sheet_row"].notna()].astype({"sheet_row": "int64"})
     columns = header[["sheet_col", "column_name", "data_type"]].drop_duplicates().sort_values("sheet_col")
-    rows = sorted(pdf["sheet_row"].unique().tolist())
+    last_row = header["last_row"].iat[0]
+    whole = not pd.isna(last_row)
+    first_row = 2 + chunk * chunk_rows
+    rows = (list(range(first_row, min(int(last_row), first_row + chunk_rows - 1) + 1)) if whole
+            else sorted(pdf["sheet_row"].unique().tolist()))
     parent, leaf = base.rsplit("/", 1)
     prefix = folder[: len(folder) - len(leaf)]
 
@@ -241,6 +259,12 @@ def _write_part(pdf, run_id: str):
         row_column += "_"
     index = pd.Index(rows, name="_sheet_row")
     arrays, fields = [pa.array(rows, type=pa.int32())], [pa.field(row_column, pa.int32())]
+    if with_source:
+        source_column = "_source_path"
+        while source_column in names:
+            source_column += "_"
+        arrays.append(pa.array([path] * len(rows), type=pa.string()))
+        fields.append(pa.field(source_column, pa.string()))
     by_column = dict(tuple(pdf.groupby("sheet_col", sort=False)))
     empty = pdf.iloc[0:0]
     for sheet_col, name, kind in columns.itertuples(index=False):
@@ -248,7 +272,10 @@ def _write_part(pdf, run_id: str):
         part = by_column.get(sheet_col, empty).set_index("sheet_row")
         if kind == "string":
             values = part["v_text"].reindex(index)
-            arrays.append(pa.array(values.where(values.notna(), "Unknown").tolist(), type=pa.string()))
+            arrays.append(pa.array(values.where(values.notna(), None if whole else "Unknown").tolist(), type=pa.string()))
+        elif whole and kind in ("bigint", "double"):
+            values = [None if pd.isna(v) else int(v) if kind == "bigint" else v for v in part["v_num"].reindex(index)]
+            arrays.append(pa.array(values, type=pa.int64() if kind == "bigint" else pa.float64()))
         elif kind == "bigint":
             arrays.append(pa.array(part["v_num"].reindex(index).fillna(0).astype("int64").to_numpy(), type=pa.int64()))
         elif kind == "double":
@@ -265,5 +292,6 @@ def _write_part(pdf, run_id: str):
     # Two attempts of one task may run at a time; each writes its own file, and either one may take the place.
     tmp = f"{base}/_part-{chunk:05d}-{uuid.uuid4().hex}.tmp"
     pq.write_table(table, tmp, filesystem=fs)
-    fs.move(tmp, f"{base}/part-{chunk:05d}.parquet")
+    source = f"-{hashlib.md5(path.encode()).hexdigest()}" if with_source else ""
+    fs.move(tmp, f"{base}/part-{chunk:05d}{source}.parquet")
     return result(attempt, False)

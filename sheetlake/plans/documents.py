@@ -116,3 +116,10 @@ def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.aggregate(F.coalesce(F.col("o.items"), F.array()), F.lit(0).cast("bigint"),
                                      lambda acc, it: acc + F.coalesce(it["qty"], F.lit(0))).alias("quantity"),
                          F.col("o.total").alias("total"), F.col("o.status").alias("status"))
+
+
+def document_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of paid orders per city of the buyer."""
+    docs = _docs(spark, data_dir)
+    paid = src.collection(docs, "appdb", "orders").filter(J.as_string(J.field(F.col("m"), "status")) == "paid")
+    return ops.revenue_by_city(paid, src.collection(docs, "appdb", "users"))

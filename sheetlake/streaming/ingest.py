@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.joins import semi_join_in_place
 from ..operators import ingest
-from ..sources.files import read_binary_files
+from ..sources.files import list_files, with_content
 
 FILE_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
 
@@ -95,7 +95,15 @@ def load_folder(spark: SparkSession, folder: str, lake: str, as_of=None) -> inge
     loads only what has changed since.
     """
     ledger = latest_ledger(spark, lake, spark.createDataFrame([], ingest.LEDGER_SCHEMA))
-    return ingest.run(spark, read_binary_files(spark, folder), ledger, lake, as_of or datetime.now())
+    listing = staged_listing(spark, folder, lake)
+    return ingest.run(spark, with_content(listing, ingest.SIZE_LIMIT), ledger, lake, as_of or datetime.now(), listing=listing)
+
+
+def staged_listing(spark: SparkSession, folder: str, lake: str) -> DataFrame:
+    """The files below ``folder`` at this moment, written once so that every later step sees the same."""
+    path = f"{lake}/_staging/listing-{ingest.new_run_id()}"
+    list_files(spark, folder).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def ingest_released(spark: SparkSession, lake: str, ledger: DataFrame, files: DataFrame, released: DataFrame,
