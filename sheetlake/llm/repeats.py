@@ -15,7 +15,8 @@ So candidates are narrowed down first, by steps that lose none:
 4. An anchor with more different stretches than a shard should hold is resolved
    by digests of its 200-byte strings, which spread evenly.
 
-Texts are handled once per distinct text, named by a 64-bit hash.
+Texts are handled once per distinct text, named by a 64-bit hash, or by a second one
+where different texts share the first.
 """
 
 from __future__ import annotations
@@ -177,10 +178,27 @@ def hash_of(data: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(data.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _text_key(text: str) -> Column:
+def _first_name(text: str) -> Column:
     return F.xxhash64(F.lit(LENGTH), F.col(text))
 
 
+def _second_name(text: str) -> Column:
+    return F.xxhash64(F.lit("other"), F.col(text))
+
+
+def _text_key(text: str, clashing: list[int]) -> Column:
+    """The first name of a text, or the second if other texts have the same first name."""
+    return F.when(_first_name(text).isin(*clashing), _second_name(text)).otherwise(_first_name(text)) if clashing else _first_name(text)
+
+
+def _copied_texts(texts: DataFrame) -> DataFrame:
+    """``text_key, spans, low, high`` of texts that occur twice: the whole text, and the range of its second names."""
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("from"), F.max(F.octet_length("text")).cast("long").alias("to")))
+    return staged(texts.groupBy("text_key").agg(
+        F.count("*").alias("n"), whole.alias("spans"), F.min(_second_name("text")).alias("low"),
+        F.max(_second_name("text")).alias("high")).filter("n > 1").drop("n"), "copied-texts")
+
+
 def repeated_starts(texts: DataFrame) -> DataFrame:
     """``text_key, start, starts``: runs of positions whose 200 bytes also start elsewhere.
 
@@ -246,18 +264,22 @@ def remove_repeats(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
     """
     ship_package(df.sparkSession)
     size = F.octet_length(F.col(text))
-    long_texts = df.filter(size >= LENGTH).select(_text_key(text).alias("text_key"), F.col(text).alias("text"))
-    copied = (long_texts.groupBy("text_key").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("size"))
-              .filter("n > 1").select("text_key", F.array(F.struct(
-                  F.lit(0).cast("long").alias("from"), F.col("size").cast("long").alias("to"))).alias("spans")))
-    copied = staged(copied, "copied-texts")
-    parts = _merged_spans(repeated_starts(long_texts)).join(copied, "text_key", "left_anti")
+    long_texts = df.filter(size >= LENGTH).select(F.col(text).alias("text"))
+    keyed = long_texts.select(_text_key("text", []).alias("text_key"), "text")
+    copied = _copied_texts(keyed)
+    # Two different texts share a 64-bit name about once in n * n / 2^65, so these are few however many texts there are.
+    clashing = [r["text_key"] for r in copied.filter("low < high").select("text_key").collect()]
+    if clashing:
+        keyed = long_texts.select(_text_key("text", clashing).alias("text_key"), "text")
+        copied = _copied_texts(keyed)
+    copied = copied.select("text_key", "spans")
+    parts = _merged_spans(repeated_starts(keyed)).join(copied, "text_key", "left_anti")
     spans = small_side(staged(parts.unionByName(copied), "repeated-spans"), "spans")
 
     kept_names = [c for c in keep if c not in ("n_bytes", "spans", "kept")]
     rows = df.select(F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in kept_names]).alias("row"),
                      F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = rows.withColumn("text_key", F.when(F.octet_length("text") >= LENGTH, _text_key("text")))
+    rows = rows.withColumn("text_key", F.when(F.octet_length("text") >= LENGTH, _text_key("text", clashing)))
     data = F.col("text").cast("binary")
     # What is left lies between the end of one span and the start of the next.
     ends = F.concat(F.array(F.lit(0).cast("long")), F.transform("spans", lambda s: s["to"]))

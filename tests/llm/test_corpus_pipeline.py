@@ -27,6 +27,13 @@ def test_stages_keep_columns_and_take_effect(spark, tmp_path):
     texts = {r.doc_id: r.text for r in seen[2].collect()}
     # The space after the passage belongs to what both texts share.
     assert texts[7] == "tail" and texts[8] == "other" and texts[6] == "short text"
+    mixed = [(r.doc_id, r.text) for r in seen[3].collect()]
+    assert mixed and set(mixed) <= {(r.doc_id, r.text) for r in seen[2].collect()}
+    pieces = seen[4].collect()
+    assert sorted(r.doc_id or 0 for r in pieces if not r.start) == sorted(i or 0 for i, _ in mixed)
+    places = sorted((r.sequence_id, r.offset, r.length) for r in pieces)
+    assert all(offset == (before[1] + before[2] if before[0] == sequence else 0)
+               for before, (sequence, offset, _) in zip([(None, 0, 0), *places[:-1]], places, strict=True))
 
 
 def test_empty_table(spark, tmp_path):

@@ -133,9 +133,11 @@ def brute_force_repeats(texts, length=200):
         yield kept, sum(gone), len(re.findall(b"\1+", bytes(gone)))
 
 
-@pytest.mark.parametrize("most_stretches", [repeats.MAX_STRETCHES, 0])
-def test_repeats_equal_brute_force(spark, docs, rows, monkeypatch, most_stretches):
+@pytest.mark.parametrize("most_stretches,clashes", [(repeats.MAX_STRETCHES, False), (0, False), (repeats.MAX_STRETCHES, True)])
+def test_repeats_equal_brute_force(spark, docs, rows, monkeypatch, most_stretches, clashes):
     monkeypatch.setattr(repeats, "MAX_STRETCHES", most_stretches)
+    if clashes:
+        monkeypatch.setattr(repeats, "_first_name", lambda text: F.xxhash64(text) % 4)
     got = {r["doc_id"]: r for r in repeats.remove_repeats(docs.withColumn("kept", F.lit(1)), "text",
                                                           ["doc_id", "kept"]).collect()}
     expected = brute_force_repeats([(t or "").encode() for _, t, *_ in rows])
