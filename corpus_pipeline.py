@@ -47,7 +47,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
                     "chosen-documents")
     kept = rows.join(broadcast_if_small(chosen.select("row_key")), "row_key", "left_semi")
     if chosen.filter("rows > 1").limit(1).count():
-        kept = kept.dropDuplicates(["row_key"])
+        # A second hash keeps different rows apart that happen to share the first.
+        kept = kept.withColumn("row_check", F.xxhash64("text", "doc_id")).dropDuplicates(["row_key", "row_check"])
     return kept.select(*docs.columns)
 
 
