@@ -13,12 +13,12 @@ handled in bands of similar size, as H grows with size:
   shingle deleted: one pair of segments then differs in at most one shingle.
 
 Sets that share an index entry are candidates.  Within an entry all sets are
-compared with one of them, then those that this leaves in other components with another
-one, and so on for a few rounds.  Only sets that are still in different components
+compared with one of them, then those that this leaves in other components with another one.  Only sets that are still in different components
 are compared with each other, so a large group of near copies costs
 no more than a few links per document.  Entries that the same sets share, such as
 those of one long passage, are compared once.  A pair is compared in full only if the
-sizes and a bitmap of each set, which grows with the set, don't rule out a link.
+sizes and bitmaps of both sets don't rule out a link: first small ones, then larger
+ones that grow with the set.
 """
 
 from __future__ import annotations
@@ -48,14 +48,16 @@ SPARE_SEGMENTS = 0.15
 # Sets that are compared first within an index entry, chosen by the entry.
 LEADERS = 4
 # Rounds in which open entries get another leader, before all that is left is compared.
-MORE_ROUNDS = 3
+MORE_ROUNDS = 1
 # Least bits per shingle of the larger bitmap.
-BITS_PER_SHINGLE = 4
+BITS_PER_SHINGLE = 2
 TEXTS_AT_ONCE = 500
 # 64-bit words of the bitmap that is looked at first; the larger one grows with the set.
 BITMAP_WORDS = 8
-# Most bytes of sizes and bitmaps that are broadcast.
-MAX_BROADCAST_BYTES = 48 << 20
+# Most sets whose sizes and small bitmaps (about 100 bytes each) are broadcast.
+MAX_BROADCAST_MARKS = 200_000
+# Most bytes of larger bitmaps that are broadcast.
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 def band_edges(largest: int) -> list[int]:
@@ -202,24 +204,31 @@ def _bitmap_words(size: int) -> int:
 
 
 def _may_link(a: str, b: str) -> Column:
-    """Whether two sets can be similar enough.
+    """Whether two sets, given as structs of size ``n`` and bitmap words ``w0``, ``w1``..., can be similar enough."""
+    sizes = F.col(f"{a}.n") + F.col(f"{b}.n")
+    flipped = sum((F.bit_count(F.col(f"{a}.w{i}").bitwiseXOR(F.col(f"{b}.w{i}"))) for i in range(BITMAP_WORDS)), F.lit(0))
+    close = 100 * F.least(f"{a}.n", f"{b}.n") >= PERCENT * F.greatest(f"{a}.n", f"{b}.n")
+    return close & ((100 + PERCENT) * flipped <= (100 - PERCENT) * sizes)
 
-    Both are structs of size ``n``, small bitmap ``w0``, ``w1``... and larger bitmap ``bits``.
-    """
-    def possible(flipped: Column) -> Column:
-        return (100 + PERCENT) * flipped <= (100 - PERCENT) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
+def _bitmaps_allow(a: str, b: str) -> Column:
+    """Whether the larger bitmaps ``bits`` of two sets of similar size leave a link possible."""
     def folded(one: str, other: str) -> Column:
-        # Linked sets are of similar size, so one bitmap is at most twice as long; its halves together make the shorter one.
+        # One bitmap is at most twice as long; its halves together make the shorter one.
         bits, half = F.col(f"{one}.bits"), F.size(f"{other}.bits")
         return F.when(F.size(bits) > half, F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half),
                                                       lambda x, y: x.bitwiseXOR(y))).otherwise(bits)
 
-    small = sum((F.bit_count(F.col(f"{a}.w{i}").bitwiseXOR(F.col(f"{b}.w{i}"))) for i in range(BITMAP_WORDS)), F.lit(0))
-    large = F.aggregate(F.zip_with(folded(a, b), folded(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                        F.lit(0), lambda total, x: total + x)
-    close = 100 * F.least(f"{a}.n", f"{b}.n") >= PERCENT * F.greatest(f"{a}.n", f"{b}.n")
-    return close & possible(small) & possible(large)
+    flipped = F.aggregate(F.zip_with(folded(a, b), folded(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                          F.lit(0), lambda total, x: total + x)
+    return (100 + PERCENT) * flipped <= (100 - PERCENT) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
+def _still_possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of sets of similar size that their larger bitmaps don't rule out."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set_key").alias(side), F.struct("n", "bits").alias(f"mark_{side}")), side)
+    return pairs.filter(_bitmaps_allow("mark_a", "mark_b")).select("a", "b")
 
 
 def _sets(texts: DataFrame, clashing: frozenset[int]) -> DataFrame:
@@ -290,16 +299,14 @@ def near_duplicate_components(df: DataFrame, key: str, text: str) -> DataFrame:
         wanted = wanted.dropDuplicates(["set_key", "text"])
     sets = staged(_sets(wanted, clashing), "shingle-sets")
     words = [F.col("first_bits")[i].alias(f"w{i}") for i in range(BITMAP_WORDS)]
-    marks = sets.select("set_key", F.struct("n", *words, "bits").alias("mark"))
-    # Numbers and array take about 150 bytes besides the larger bitmap.
-    if (sets.agg(F.sum(150 + 8 * F.size("bits"))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-        marks = F.broadcast(marks)
+    marks = broadcast_if_small(sets.select("set_key", F.struct("n", *words).alias("mark")), MAX_BROADCAST_MARKS)
 
     def compare_with_leaders(rows: DataFrame, tried: DataFrame | None) -> tuple[DataFrame, DataFrame]:
         """Pairs of a set and its leader that haven't been tried, and the links among them."""
         pairs = rows.select(F.least("set_key", "leader").alias("a"), F.greatest("set_key", "leader").alias("b")).distinct()
         pairs = (pairs.join(marks.toDF("a", "mark_a"), "a").join(marks.toDF("b", "mark_b"), "b")
                  .filter(_may_link("mark_a", "mark_b")).select("a", "b"))
+        pairs = _still_possible(pairs, sets)
         pairs = staged(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "candidates")
         return pairs, staged(_verified(pairs, sets), "links")
 
@@ -326,9 +333,17 @@ def near_duplicate_components(df: DataFrame, key: str, text: str) -> DataFrame:
         links = links.union(found)
         left = staged(still_open(left, links), "open-entries")
 
-    marked = left.join(marks, "set_key").select("entry", "set_key", "component", "mark")
-    one, other = marked.toDF("entry", "a", "component_a", "mark_a"), marked.toDF("entry", "b", "component_b", "mark_b")
-    across = one.join(other, "entry").filter(F.expr("a < b and component_a != component_b") & _may_link("mark_a", "mark_b"))
+    # Long texts that share a passage share many entries, so here the larger bitmaps are worth their bytes.
+    # Of the entries of a pair only the first one gives it.
+    entries = left.groupBy("set_key").agg(F.collect_list("entry").alias("entries"))
+    large = staged(entries.join(sets, "set_key").select("set_key", F.struct("n", *words, "bits", "entries").alias("mark")), "marks")
+    size = large.agg(F.sum(100 + 8 * F.size("mark.bits") + 8 * F.size("mark.entries"))).first()[0] or 0
+    marked = left.join(F.broadcast(large) if size <= MAX_BROADCAST_BYTES else large, "set_key")
+    one, other = (marked.select("entry", *[F.col(c).alias(name) for c, name in zip(("set_key", "component", "mark"), names, strict=True)])
+                  for names in (("a", "component_a", "mark_a"), ("b", "component_b", "mark_b")))
+    across = one.join(other, "entry").filter(F.expr("a < b and component_a != component_b") & _may_link("mark_a", "mark_b")
+                                            & _bitmaps_allow("mark_a", "mark_b")
+                                            & (F.array_min(F.array_intersect("mark_a.entries", "mark_b.entries")) == F.col("entry")))
     more = across.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
     links = links.union(_verified(more, sets))
     final = connected_components(links, "a", "b")
