@@ -56,8 +56,8 @@ TEXTS_AT_ONCE = 500
 BITMAP_WORDS = 8
 # Most sets whose sizes and small bitmaps (about 100 bytes each) are broadcast.
 MAX_BROADCAST_MARKS = 200_000
-# Most bytes of larger bitmaps that are broadcast.
-MAX_BROADCAST_BYTES = 16 << 20
+# Classes of index entries of which a set notes the least.
+ENTRY_CLASSES = 16
 
 
 def band_edges(largest: int) -> list[int]:
@@ -333,18 +333,19 @@ def near_duplicate_components(df: DataFrame, key: str, text: str) -> DataFrame:
         links = links.union(found)
         left = staged(still_open(left, links), "open-entries")
 
-    # Long texts that share a passage share many entries, so here the larger bitmaps are worth their bytes.
-    # Of the entries of a pair only the first one gives it.
-    entries = left.groupBy("set_key").agg(F.collect_list("entry").alias("entries"))
-    large = staged(entries.join(sets, "set_key").select("set_key", F.struct("n", *words, "bits", "entries").alias("mark")), "marks")
-    size = large.agg(F.sum(100 + 8 * F.size("mark.bits") + 8 * F.size("mark.entries"))).first()[0] or 0
-    marked = left.join(F.broadcast(large) if size <= MAX_BROADCAST_BYTES else large, "set_key")
-    one, other = (marked.select("entry", *[F.col(c).alias(name) for c, name in zip(("set_key", "component", "mark"), names, strict=True)])
-                  for names in (("a", "component_a", "mark_a"), ("b", "component_b", "mark_b")))
-    across = one.join(other, "entry").filter(F.expr("a < b and component_a != component_b") & _may_link("mark_a", "mark_b")
-                                            & _bitmaps_allow("mark_a", "mark_b")
-                                            & (F.array_min(F.array_intersect("mark_a.entries", "mark_b.entries")) == F.col("entry")))
-    more = across.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
+    # Long texts that share a passage share many entries.  Each set notes the least entry of a few classes; where
+    # two sets note the same one, only that entry gives the pair.
+    least = [F.min(F.when(F.pmod("entry", F.lit(ENTRY_CLASSES)) == i, F.col("entry"))).alias(f"e{i}") for i in range(ENTRY_CLASSES)]
+    noted = left.groupBy("set_key").agg(F.struct(*least).alias("least"))
+    marked = staged(left.join(noted.join(marks, "set_key"), "set_key"), "marked-entries")
+    one, other = (marked.select("entry", *[F.col(c).alias(f"{c}_{side}") for c in ("set_key", "component", "mark", "least")])
+                  for side in ("a", "b"))
+    same = F.coalesce(*[F.when(F.col(f"least_a.e{i}") == F.col(f"least_b.e{i}"), F.col(f"least_a.e{i}"))
+                        for i in range(ENTRY_CLASSES)], F.col("entry"))
+    across = one.join(other, "entry").filter(F.expr("set_key_a < set_key_b and component_a != component_b")
+                                            & (same == F.col("entry")) & _may_link("mark_a", "mark_b"))
+    across = across.select(F.col("set_key_a").alias("a"), F.col("set_key_b").alias("b"))
+    more = _still_possible(across.distinct().join(tried, ["a", "b"], "left_anti"), sets)
     links = links.union(_verified(more, sets))
     final = connected_components(links, "a", "b")
 
