@@ -55,7 +55,7 @@ def mix(df: DataFrame, rates: DataFrame, source: str, key: list[str], seed: int
     """Repeat every row by a Poisson draw with its source's rate and shuffle all copies globally.
 
     ``rates`` has one row per source (``source``, ``rate``); a source that it
-    lacks, or whose rate is null, negative or not a number, is left out.  The
+    lacks, or whose rate is null, negative, infinite or not a number, is left out.  The
     draw depends on ``key`` and the seed: rows with equal keys are repeated
     equally often.  The result has the input's columns and ``copy`` (from 0;
     an input column of that name is replaced), in random order across and within
@@ -64,7 +64,7 @@ def mix(df: DataFrame, rates: DataFrame, source: str, key: list[str], seed: int
     rows = df.drop("copy")
     names = rows.columns
     wrapped = rows.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"))
-    known = broadcast_if_small(rates.filter((F.col("rate") > 0) & ~F.isnan("rate"))
+    known = broadcast_if_small(rates.filter((F.col("rate") > 0) & (F.col("rate") < float("inf")))
                                .select(F.col("source").alias("rate_source"), "rate"), MAX_BROADCAST_SOURCES)
     rated = wrapped.join(known, F.col(f"row.`{source}`").eqNullSafe(F.col("rate_source")))
     drawn = F.xxhash64(F.lit(seed), *[F.col(f"row.`{c}`") for c in key])

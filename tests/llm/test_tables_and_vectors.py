@@ -64,6 +64,8 @@ def test_mix_reaches_target_rates(spark):
     again = mixing.mix(rows.repartition(7), rates, "source", ["doc_id"]).toPandas()
     assert sorted(got.doc_id) == sorted(again.doc_id)
     assert mixing.mix(rows, rates.filter("source = 'absent'"), "source", ["doc_id"]).count() == 0
+    unusable = spark.createDataFrame([("big", float("inf")), ("small", float("nan")), (None, -1.0)], rates.schema)
+    assert mixing.mix(rows, unusable, "source", ["doc_id"]).count() == 0
     natural = mixing.tempered_rates(rows, "source", exponent=1.0).collect()
     assert all(abs(r["rate"] - 1) < 1e-9 for r in natural)
     assert mixing.mix(rows.limit(0), mixing.tempered_rates(rows.limit(0), "source"), "source", ["doc_id"]).count() == 0
