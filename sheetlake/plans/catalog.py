@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import catalog
+from ..operators import catalog, relations
 from ..sources.tables import read_table, register_tables
 
 INVENTORY_TABLES = ["inbox_files", "ingest_ledger", "file_events", "collection_docs",
@@ -57,3 +57,9 @@ def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, column names and five sample rows of the order table."""
     return catalog.table_info("shop_orders", read_table(spark, data_dir, "shop_orders"), "order_id", 5)
+
+
+def shop_relations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key columns of the shop and staff tables and the columns of other tables that refer to them."""
+    names = ["shop_orders", "shop_customers", "shop_products", "staff"]
+    return relations.table_relations({name: read_table(spark, data_dir, name) for name in names})

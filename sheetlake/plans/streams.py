@@ -48,6 +48,19 @@ SELECT path, min(event_time) AS burst_start, max(event_time) AS burst_end,
 FROM s GROUP BY path, burst
 """
 
+DELETION_WATCH_SQL = r"""
+WITH d AS (
+  SELECT DISTINCT event_id, path, event_time FROM file_events
+  WHERE event_type = 'deleted' AND NOT is_directory AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '~$')
+), w AS (
+  SELECT time_bucket(INTERVAL 10 MINUTE, event_time) - INTERVAL 10 MINUTE * i AS window_start, event_id, path
+  FROM d CROSS JOIN range(6) AS t(i)
+)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(DISTINCT event_id) AS events,
+       count(DISTINCT path) AS files, count(DISTINCT regexp_extract(path, '^(.*)/', 1)) AS folders
+FROM w GROUP BY window_start
+"""
+
 APPROX_DISTINCT_PATHS_SQL = """
 SELECT CAST(event_time AS DATE) AS day, count(DISTINCT path) AS paths FROM file_events GROUP BY 1
 """
@@ -67,6 +80,13 @@ def event_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.read_hourly_rates(spark, f"{folder}/log")
 
 
+def deletion_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files deleted within an hour, for a new hour every ten minutes, from a stream."""
+    folder = work_folder(spark, "deletions")
+    ev.log_deletions(ev.read_events(spark, data_dir, EVENTS_FILE), f"{folder}/log", f"{folder}/checkpoint")
+    return ev.deletion_windows(spark, f"{folder}/log")
+
+
 def event_debounce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of workbook events per path, each released after five quiet seconds."""
     folder = work_folder(spark, "debounce")

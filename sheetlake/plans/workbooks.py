@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import ingest, sheets
+from ..operators import ingest, sheets, workbook_search
 from ..operators import workbook_tables as tables
 from ..session import work_folder
 from ..sources import workbooks as wb
 from ..sources.files import workbooks
 from ..sources.tables import read_table
-from .ingest import _decoded
+from .ingest import _decoded, workbook_cells
 
 
 def _sheets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -50,3 +50,9 @@ def combine_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     cells, named, readable = _sheets(spark, data_dir)
     combined = tables.combine_by_columns(sheets.shapes(readable, cells, named), cells, named, work_folder(spark, "combined-lake"))
     return combined.drop("parquet_path")
+
+
+def search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every word the workbooks that contain it, stored for later searches."""
+    index = workbook_search.word_index(workbook_cells(spark, data_dir))
+    return workbook_search.store_index(index, work_folder(spark, "word-index"))

@@ -115,6 +115,43 @@ def read_hourly_rates(spark: SparkSession, log: str) -> DataFrame:
         "event_type", F.col("events").cast("bigint").alias("events"), F.col("paths").cast("bigint").alias("paths"))
 
 
+# ---------------------------------------------------------------- deletions
+
+def log_deletions(events: DataFrame, log: str, checkpoint: str, every: str | None = None):
+    """Log deleted files (no folders, no lock files) from the watcher stream.
+
+    With ``every``, a processing interval, the query runs until it is stopped and
+    ``deletion_windows`` can be read meanwhile; without, it ends with the input.
+    No state is kept for any window, and a restart from ``checkpoint`` repeats nothing.
+    """
+    gone = events.filter((F.col("event_type") == "deleted") & ~F.col("is_directory")
+                         & ~N.file_name(F.col("path")).startswith(N.LOCK_PREFIX))
+    columns = ["event_id", "path", "event_time"]
+    if every is None:
+        return _write_log(gone, log, checkpoint, *columns)
+    return (gone.writeStream.foreachBatch(log_writer(log, *columns))
+            .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
+
+
+def deletion_windows(spark: SparkSession, log: str, slots: int = 6, slot_minutes: int = 10) -> DataFrame:
+    """Deleted files per window of ``slots`` times ``slot_minutes``; a new window starts every ``slot_minutes``.
+
+    Late events count where their time says, so a window given before is corrected by
+    the next read.  Events are counted per slot and path before they are copied to the windows of the slot.
+    """
+    logged = read_workbook_events(spark, log)
+    slot = F.window("event_time", f"{slot_minutes} minutes")["start"]
+    per_slot = logged.groupBy(slot.alias("slot"), "path").agg(F.count("*").alias("events"))
+    step = F.expr(f"INTERVAL {slot_minutes} MINUTES")
+    starts = F.explode(F.array(*[F.col("slot") - step * i for i in range(slots)])).alias("window_start")
+    per_path = per_slot.select(starts, "path", "events").groupBy("window_start", "path").agg(F.sum("events").alias("events"))
+    folder = F.regexp_extract("path", "(?s)^(.*)/", 1).alias("folder")
+    per_folder = per_path.groupBy("window_start", folder).agg(F.sum("events").alias("events"), F.count("*").alias("files"))
+    return per_folder.groupBy("window_start").agg(
+        F.sum("events").alias("events"), F.sum("files").alias("files"), F.count("*").alias("folders")).select(
+        "window_start", (F.col("window_start") + step * slots).alias("window_end"), "events", "files", "folders")
+
+
 # ---------------------------------------------------------------- debounce
 
 BURST_SCHEMA = ("path string, burst_start timestamp_ntz, burst_end timestamp_ntz, "
@@ -136,7 +173,7 @@ def write_workbook_events(events: DataFrame, log: str, checkpoint: str):
 
 
 def read_workbook_events(spark: SparkSession, log: str) -> DataFrame:
-    """The distinct events of a log written by ``write_workbook_events`` or ``watch_live``."""
+    """The distinct events of a log written by ``write_workbook_events``, ``watch_live`` or ``log_deletions``."""
     return spark.read.schema(LOGGED_EVENT_SCHEMA).parquet(f"{log}/batch=*").dropDuplicates(["event_id"])
 
 

@@ -155,3 +155,30 @@ def test_hourly_rates_over_batches_with_late_rows(spark, tmp_path):
     hour = datetime(2026, 3, 1, 10)
     assert got == {(hour, "modified"): (3, 2), (hour + timedelta(hours=1), "created"): (1, 1),
                    (hour - timedelta(days=100), "modified"): (1, 1)}
+
+
+def test_deletion_windows_match_sql(spark, sf_dir, duck):
+    assert_same_rows(rows_of_spark(streams.deletion_watch(spark, sf_dir)), rows_of_duck(duck, streams.DELETION_WATCH_SQL))
+
+
+def test_deletion_windows_are_corrected_while_the_watch_runs(spark, tmp_path):
+    log, ck = str(tmp_path / "log"), str(tmp_path / "ck")
+
+    def counts():
+        return {(r.window_start - T0).total_seconds() / 60: (r.events, r.files, r.folders)
+                for r in ev.deletion_windows(spark, log).collect()}
+
+    lock, changed, folder_gone = event(7, 0, "file:/w/~$a.xlsx", "deleted"), event(8, 0), event(9, 0, "file:/w", "deleted", True)
+    folder = arrivals(spark, tmp_path, [event(1, 0, kind="deleted"), event(2, 600, "file:/v/b.csv", "deleted"), lock, changed, folder_gone])
+    running = ev.log_deletions(ev.read_events(spark, folder), log, ck, every="1 second")
+    running.processAllAvailable()
+    both = {start: (2, 2, 2) for start in range(-40, 1, 10)}
+    assert counts() == {-50: (1, 1, 1), 10: (1, 1, 1)} | both
+    # A late row of the same file and a repeated one arrive while the watch runs.
+    arrivals(spark, tmp_path, [event(3, 599, kind="deleted"), event(1, 0, kind="deleted")])
+    running.processAllAvailable()
+    running.stop()
+    corrected = {-50: (2, 1, 1), 10: (1, 1, 1)} | {start: (3, 2, 2) for start in both}
+    assert counts() == corrected
+    ev.log_deletions(ev.read_events(spark, folder), log, ck)
+    assert counts() == corrected
