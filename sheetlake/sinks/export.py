@@ -114,6 +114,7 @@ def to_workbooks(df: DataFrame, key: str, folder: str, limit: int = SHEET_ROW_LI
 
     def write_group(pdf):
         import hashlib
+        import uuid
 
         import pandas as pd
 
@@ -139,9 +140,11 @@ def to_workbooks(df: DataFrame, key: str, folder: str, limit: int = SHEET_ROW_LI
 
         buffer = io.BytesIO()
         n = write_sheet(buffer, columns, rows())
-        with fs.open_output_stream(target + ".tmp") as raw:
+        # Two attempts of one task never write to the same file.
+        unfinished = f"{target}.{uuid.uuid4().hex}.tmp"
+        with fs.open_output_stream(unfinished) as raw:
             raw.write(buffer.getvalue())
-        fs.move(target + ".tmp", target)
+        fs.move(unfinished, target)
         return pd.DataFrame([{key: value, "part": part, "data_rows": n, "file": f"{folder}/{target.rsplit('/', 1)[-1]}"}])
 
     spread = parts.repartition(python_task_count(df.sparkSession), key, "part")
