@@ -1,7 +1,7 @@
 """Streaming jobs over the watcher log and the watched tree.
 
 Each job takes ``(spark, data_dir)`` and reads its table from ``data_dir`` as a
-file stream (only that table's file is picked up), runs to the end of the
+file stream (only that table's files are picked up), runs to the end of the
 available input with a checkpoint under the shared work folder, and returns the
 final result read back from the sink.
 """
@@ -11,14 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import work_folder
-from ..sources.tables import read_table
+from ..sources.tables import read_table, stream_source
 from ..streaming import events as ev
 from ..streaming import ingest as stream_ingest
 from .ingest import AS_OF
 
-EVENTS_FILE = "file_events.parquet"
-FILES_FILE = "inbox_files.parquet"
-
 STREAM_EVENT_DEDUP_SQL = """
 SELECT DISTINCT event_id, path, event_type, is_directory, event_time, dest_path FROM file_events
 """
@@ -66,38 +63,43 @@ SELECT CAST(event_time AS DATE) AS day, count(DISTINCT path) AS paths FROM file_
 """
 
 
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watcher events as a stream."""
+    return ev.read_events(spark, *stream_source(spark, data_dir, "file_events"))
+
+
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watcher events with repeated event ids removed, written by a checkpointed stream."""
     folder = work_folder(spark, "events-dedup")
-    ev.write_deduplicated(ev.read_events(spark, data_dir, EVENTS_FILE), f"{folder}/table", f"{folder}/checkpoint")
+    ev.write_deduplicated(ev.read_events(spark, data_dir, "file_events.parquet"), f"{folder}/table", f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/table")
 
 
 def event_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly event and path counts per event type, by event time, from a stream."""
     folder = work_folder(spark, "event-rates")
-    ev.write_hourly_rates(ev.read_events(spark, data_dir, EVENTS_FILE), f"{folder}/log", f"{folder}/checkpoint")
+    ev.write_hourly_rates(ev.read_events(spark, data_dir, "file_events.parquet"), f"{folder}/log", f"{folder}/checkpoint")
     return ev.read_hourly_rates(spark, f"{folder}/log")
 
 
 def deletion_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files deleted within an hour, for a new hour every ten minutes, from a stream."""
     folder = work_folder(spark, "deletions")
-    ev.log_deletions(ev.read_events(spark, data_dir, EVENTS_FILE), f"{folder}/log", f"{folder}/checkpoint")
+    ev.log_deletions(ev.read_events(spark, data_dir, "file_events.parquet"), f"{folder}/log", f"{folder}/checkpoint")
     return ev.deletion_windows(spark, f"{folder}/log")
 
 
 def event_debounce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of workbook events per path, each released after five quiet seconds."""
     folder = work_folder(spark, "debounce")
-    ev.write_workbook_events(ev.read_events(spark, data_dir, EVENTS_FILE), f"{folder}/log", f"{folder}/checkpoint")
+    ev.write_workbook_events(ev.read_events(spark, data_dir, "file_events.parquet"), f"{folder}/log", f"{folder}/checkpoint")
     return ev.bursts(ev.read_workbook_events(spark, f"{folder}/log"))
 
 
 def live_debounce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release workbook paths while the watch runs, each after five seconds without another arrival."""
     folder = work_folder(spark, "live-debounce")
-    events = ev.read_events(spark, data_dir, EVENTS_FILE)
+    events = ev.read_events(spark, data_dir, "file_events.parquet")
     ev.await_quiet(ev.watch_live(events, f"{folder}/log", f"{folder}/checkpoint"))
     return ev.live_releases(spark, f"{folder}/log")
 
@@ -106,16 +108,17 @@ def watch_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the watched tree as a stream of arriving files; returns the final ledger."""
     folder = work_folder(spark, "watch-ingest")
     files = read_table(spark, data_dir, "inbox_files")
+    source, file_glob = stream_source(spark, data_dir, "inbox_files")
     ledger = stream_ingest.watch_files(
-        spark, data_dir, f"{folder}/lake", f"{folder}/checkpoint", read_table(spark, data_dir, "ingest_ledger"),
-        files.select("path"), AS_OF, file_glob=FILES_FILE)
+        spark, source, f"{folder}/lake", f"{folder}/checkpoint", read_table(spark, data_dir, "ingest_ledger"),
+        files.select("path"), AS_OF, file_glob=file_glob)
     return ledger.drop("parquet_path")
 
 
 def debounced_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Debounce watcher events, then ingest each released workbook path; returns the final ledger."""
     folder = work_folder(spark, "debounced-ingest")
-    ev.write_workbook_events(ev.read_events(spark, data_dir, EVENTS_FILE), f"{folder}/log", f"{folder}/checkpoint")
+    ev.write_workbook_events(_events(spark, data_dir), f"{folder}/log", f"{folder}/checkpoint")
     released = ev.bursts(ev.read_workbook_events(spark, f"{folder}/log"))
     ledger = stream_ingest.ingest_released(
         spark, f"{folder}/lake", read_table(spark, data_dir, "ingest_ledger"),

@@ -5,6 +5,7 @@ import time
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
+import pytest
 
 from sheetlake.operators import ingest
 from sheetlake.plans import ingest as ingest_jobs
@@ -14,6 +15,7 @@ from sheetlake.streaming import events as ev
 from sheetlake.streaming import ingest as stream_ingest
 
 from .conftest import assert_same_rows, rows_of_duck, rows_of_spark
+from .workbook_fixtures import MESSY_ROWS, MESSY_SHARED, workbook
 
 
 def test_dedup_matches_sql_and_restart_adds_nothing(spark, sf_dir, duck, tmp_path):
@@ -182,3 +184,24 @@ def test_deletion_windows_are_corrected_while_the_watch_runs(spark, tmp_path):
     assert counts() == corrected
     ev.log_deletions(ev.read_events(spark, folder), log, ck)
     assert counts() == corrected
+
+
+@pytest.fixture(scope="module")
+def table_folders(spark, tmp_path_factory):
+    """Tables saved as folders of several files: made-up watcher events of one workbook, and the workbook."""
+    data = tmp_path_factory.mktemp("tables")
+    events = [event(1, 0, kind="created"), event(2, 3), event(2, 3), event(3, 60), event(4, 0, "file:/w/b.csv", "deleted")]
+    content = workbook(MESSY_ROWS, MESSY_SHARED)
+    for name, rows, schema in (("file_events", events, ev.EVENT_SCHEMA),
+                               ("inbox_files", [(A, T0, len(content), content)], stream_ingest.FILE_SCHEMA),
+                               ("ingest_ledger", [], ingest.LEDGER_SCHEMA)):
+        spark.createDataFrame(rows, schema).repartition(2).write.parquet(f"{data}/{name}.parquet")
+    return str(data)
+
+
+@pytest.mark.parametrize("job, columns, expected", [
+    (streams.watch_stream_ingest, ["file_path", "status", "row_count"], {(A, "success", 3)}),
+    (streams.debounced_ingest, ["file_path", "status", "row_count"], {(A, "success", 3)}),
+])
+def test_streams_read_tables_saved_as_folders(spark, table_folders, job, columns, expected):
+    assert {tuple(r) for r in job(spark, table_folders).select(*columns).collect()} == expected
