@@ -85,7 +85,7 @@ def event_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def deletion_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files deleted within an hour, for a new hour every ten minutes, from a stream."""
     folder = work_folder(spark, "deletions")
-    ev.log_deletions(ev.read_events(spark, data_dir, "file_events.parquet"), f"{folder}/log", f"{folder}/checkpoint")
+    ev.log_deletions(_events(spark, data_dir), f"{folder}/log", f"{folder}/checkpoint")
     return ev.deletion_windows(spark, f"{folder}/log")
 
 

@@ -202,6 +202,8 @@ def table_folders(spark, tmp_path_factory):
 @pytest.mark.parametrize("job, columns, expected", [
     (streams.watch_stream_ingest, ["file_path", "status", "row_count"], {(A, "success", 3)}),
     (streams.debounced_ingest, ["file_path", "status", "row_count"], {(A, "success", 3)}),
+    (streams.deletion_watch, ["window_start", "events", "files", "folders"],
+     {(T0 - timedelta(minutes=m), 1, 1, 1) for m in range(0, 60, 10)}),
 ])
 def test_streams_read_tables_saved_as_folders(spark, table_folders, job, columns, expected):
     assert {tuple(r) for r in job(spark, table_folders).select(*columns).collect()} == expected
