@@ -78,7 +78,7 @@ def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly event and path counts per event type, by event time, from a stream."""
     folder = work_folder(spark, "event-rates")
-    ev.write_hourly_rates(ev.read_events(spark, data_dir, "file_events.parquet"), f"{folder}/log", f"{folder}/checkpoint")
+    ev.write_hourly_rates(_events(spark, data_dir), f"{folder}/log", f"{folder}/checkpoint")
     return ev.read_hourly_rates(spark, f"{folder}/log")
 
 

@@ -205,6 +205,8 @@ def table_folders(spark, tmp_path_factory):
     (streams.deletion_watch, ["window_start", "events", "files", "folders"],
      {(T0 - timedelta(minutes=m), 1, 1, 1) for m in range(0, 60, 10)}),
     (streams.event_debounce, ["path", "burst_start", "events"], {(A, T0, 2), (A, T0 + timedelta(seconds=60), 1)}),
+    (streams.event_rate_windows, ["window_start", "event_type", "events", "paths"],
+     {(T0, "created", 1, 1), (T0, "modified", 2, 1), (T0, "deleted", 1, 1)}),
 ])
 def test_streams_read_tables_saved_as_folders(spark, table_folders, job, columns, expected):
     assert {tuple(r) for r in job(spark, table_folders).select(*columns).collect()} == expected
