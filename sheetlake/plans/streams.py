@@ -99,7 +99,7 @@ def event_debounce(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_debounce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release workbook paths while the watch runs, each after five seconds without another arrival."""
     folder = work_folder(spark, "live-debounce")
-    events = ev.read_events(spark, data_dir, "file_events.parquet")
+    events = _events(spark, data_dir)
     ev.await_quiet(ev.watch_live(events, f"{folder}/log", f"{folder}/checkpoint"))
     return ev.live_releases(spark, f"{folder}/log")
 
