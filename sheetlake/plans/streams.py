@@ -71,7 +71,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watcher events with repeated event ids removed, written by a checkpointed stream."""
     folder = work_folder(spark, "events-dedup")
-    ev.write_deduplicated(ev.read_events(spark, data_dir, "file_events.parquet"), f"{folder}/table", f"{folder}/checkpoint")
+    ev.write_deduplicated(_events(spark, data_dir), f"{folder}/table", f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/table")
 
 

@@ -208,6 +208,7 @@ def table_folders(spark, tmp_path_factory):
     (streams.event_rate_windows, ["window_start", "event_type", "events", "paths"],
      {(T0, "created", 1, 1), (T0, "modified", 2, 1), (T0, "deleted", 1, 1)}),
     (streams.live_debounce, ["path", "events", "last_event"], {(A, 3, T0 + timedelta(seconds=60))}),
+    (streams.stream_event_dedup, ["event_id"], {(1,), (2,), (3,), (4,)}),
 ])
 def test_streams_read_tables_saved_as_folders(spark, table_folders, job, columns, expected):
     assert {tuple(r) for r in job(spark, table_folders).select(*columns).collect()} == expected
