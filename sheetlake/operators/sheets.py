@@ -123,8 +123,10 @@ def typed_cells(cells: DataFrame, named: DataFrame, targets: DataFrame) -> DataF
     """
     c = F.col
     cols = named.filter(c("data_type").isNotNull()).select(
-        "path", c("col").alias("sheet_col"), "column_name", "data_type")
-    vals = _value_cells(cells).join(cols, ["path", "sheet_col"]).join(targets, "path")
+        "path", c("col").alias("sheet_col"), "column_name", "data_type").join(targets, "path")
+    # Stored cells are many times larger in memory than on disk, where they may look small enough to
+    # be broadcast whole.  The hint has the columns looked up instead, a share of them in each task.
+    vals = _value_cells(cells).join(cols.hint("shuffle_hash"), ["path", "sheet_col"])
     text = cell_text(c("kind"), c("text"), c("num"), c("flag"), c("stamp"))
     return vals.select("path", "parquet_path", "sheet_row", "sheet_col", "column_name", "data_type",
                        F.when(c("data_type") == "string", text).alias("v_text"),

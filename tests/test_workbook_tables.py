@@ -1,6 +1,7 @@
 """Reports and tables over many workbooks, and folders of real files, on hand-made sheets."""
 
 import os
+import re
 import time
 
 import pytest
@@ -90,6 +91,14 @@ def test_workbooks_with_the_same_columns_become_one_table(spark, staged_cells):
         ("f:/a/one.xlsx", 7, "East", "1.5", "Unknown"), ("f:/c/four.xlsx", 2, "West", "2.5", "8")]
 
 
+def test_cells_are_never_broadcast_to_their_columns(staged_cells):
+    _, cells, named = staged_cells
+    targets = named.select("path", F.lit("f:/lake/t/v1").alias("parquet_path")).distinct()
+    plan = sheets.typed_cells(cells, named, targets)._jdf.queryExecution().executedPlan().toString()
+    joins = re.findall(r"(\w+Join) \[path#\d+, sheet_col#\d+\].*(Build\w+)", plan)
+    assert joins and set(joins) == {("ShuffledHashJoin", "BuildRight")}
+
+
 def save(folder, files):
     for name, content in files.items():
         os.makedirs(os.path.dirname(f"{folder}/{name}"), exist_ok=True)
