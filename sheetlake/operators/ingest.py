@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from ..functions import names as N
 from ..functions.joins import semi_join_in_place
 from ..sources import workbooks as wb
-from ..sources.files import qualified, workbooks
+from ..sources.files import qualified, with_content, workbooks
 from . import sheets
 
 # Files larger than this are not read (bytes).
@@ -135,7 +135,8 @@ def plan(spark: SparkSession, files: DataFrame, ledger: DataFrame, lake: str, as
     """
     as_of = _ts(as_of)
     tag = f"{_tag(as_of, batch)}-{run_id or new_run_id()}"
-    state = listing_state(files, ledger).withColumn("precheck", precheck(size_limit))
+    hashed = files if "content" in files.columns else with_content(files, size_limit)
+    state = listing_state(hashed, ledger).withColumn("precheck", precheck(size_limit))
     if names is None:
         names = table_names(workbooks(files if listing is None else listing).select("path", "file_name"), ledger)
     # The state is narrow (no file bytes) and is written once: every file's
@@ -258,7 +259,8 @@ def run(spark: SparkSession, files: DataFrame, ledger: DataFrame, lake: str, as_
     """Load every new, changed or previously failed workbook and publish the new ledger.
 
     ``files``: ``path, modification_time, length, content`` (a ``binaryFile``
-    listing) of the files to consider; ``listing``: the whole tree for table
+    listing) of the files to consider; without ``content`` they are read from
+    their paths when needed; ``listing``: the whole tree for table
     naming (default ``files``); ``ledger``: the current ledger; ``lake``: the
     lake root folder; ``batch``: a tag that keeps the staging and ledger
     folders of one micro-batch apart from the others of the same ``as_of``;

@@ -16,8 +16,8 @@ MIB = 1024 * 1024
 # Folders that are listed apart from each other, and how many levels down they are sought.
 LISTING_FOLDERS = 64
 LISTED_LEVELS = 3
-# Bytes of file content handed on together.
-READ_AT_ONCE = 32 * MIB
+# Bytes of file content handed on together.  A task holds several copies of them at a time.
+READ_AT_ONCE = 4 * MIB
 
 
 def _fs(spark: SparkSession, path: str):
@@ -105,13 +105,23 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         below, "path string, modification_time timestamp, length long")
 
 
+def read_file(path: str) -> bytes | None:
+    """The bytes of one file, read inside a task; None if it is gone."""
+    from ..operators.sheets import _local_or_uri
+
+    fs, base = _local_or_uri(path)
+    try:
+        with fs.open_input_file(base) as file:
+            return file.read()
+    except FileNotFoundError:
+        return None
+
+
 def with_content(files: DataFrame, limit: int) -> DataFrame:
     """Add the ``content`` of listed files; null for those over ``limit`` bytes.
 
     Files that are gone by now are left out.  ``length`` becomes that of the bytes read.
     """
-    from ..operators.sheets import _local_or_uri
-
     ship_package(files.sparkSession)
 
     def read(batches):
@@ -120,13 +130,8 @@ def with_content(files: DataFrame, limit: int) -> DataFrame:
         for batch in batches:
             rows, contents, size = [], [], 0
             for i, (path, length) in enumerate(zip(batch["path"].to_pylist(), batch["length"].to_pylist(), strict=True)):
-                fs, base = _local_or_uri(path)
-                try:
-                    content = None
-                    if length <= limit:
-                        with fs.open_input_file(base) as file:
-                            content = file.read()
-                except FileNotFoundError:
+                content = read_file(path) if length <= limit else None
+                if content is None and length <= limit:
                     continue
                 rows.append((path, batch["modification_time"][i], length if content is None else len(content)))
                 contents.append(content)

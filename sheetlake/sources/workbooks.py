@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.joins import broadcast_if_small
 from ..functions.xlsx import MAX_UNPACKED_BYTES, WorkbookError, read_first_sheet
 from ..session import python_task_count, ship_package
+from .files import read_file
 
 CELL_SCHEMA = ("path string, sheet_row int, sheet_col int, kind string, text string, "
                "num double, flag boolean, stamp timestamp_ntz, error string")
@@ -44,9 +45,12 @@ def _decode_batches(batches, max_unpacked: int):
 
     for batch in batches:
         paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
+        contents = batch.column("content") if "content" in batch.schema.names else None
         for i, path in enumerate(paths):
-            content = contents[i].as_py()
+            if contents is not None:
+                content = contents[i].as_py()
+            elif (content := read_file(path)) is None:
+                continue
             error = None
             try:
                 # Cells stream out in bounded batches; if the file fails part-way
@@ -70,13 +74,17 @@ def _decode_batches(batches, max_unpacked: int):
 def decode(files: DataFrame, max_unpacked: int = MAX_UNPACKED_BYTES) -> DataFrame:
     """Cells and per-file status of ``files`` (columns ``path, content``).
 
+    Without a ``content`` column each file is read just before it is decoded, so a
+    task holds one file at a time however many it gets; files that are gone by
+    then are left out.
+
     A workbook cannot be split, so parallelism is across files.  When the input
     has fewer partitions than the session's shuffle partitions, the files are
     spread by path first; a file listing from ``binaryFile`` already has one
     split per file or per pack of small files.
     """
     ship_package(files.sparkSession)
-    src = files.select("path", "content")
+    src = files.select("path", *[c for c in files.columns if c == "content"])
     target = python_task_count(files.sparkSession)
     if src.rdd.getNumPartitions() < target:
         src = src.repartition(target, "path")

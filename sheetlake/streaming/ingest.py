@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.joins import semi_join_in_place
 from ..operators import ingest
-from ..sources.files import list_files, with_content
+from ..sources.files import list_files
 
 FILE_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
 
@@ -96,7 +96,7 @@ def load_folder(spark: SparkSession, folder: str, lake: str, as_of=None) -> inge
     """
     ledger = latest_ledger(spark, lake, spark.createDataFrame([], ingest.LEDGER_SCHEMA))
     listing = staged_listing(spark, folder, lake)
-    return ingest.run(spark, with_content(listing, ingest.SIZE_LIMIT), ledger, lake, as_of or datetime.now(), listing=listing)
+    return ingest.run(spark, listing, ledger, lake, as_of or datetime.now(), listing=listing)
 
 
 def staged_listing(spark: SparkSession, folder: str, lake: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ingest
-from ..sources.files import path_exists, with_content, workbooks
+from ..sources.files import path_exists, workbooks
 from .ingest import latest_ledger, staged_listing
 
 QUIET_SECONDS = 5.0
@@ -54,8 +54,7 @@ def watch_folder(spark: SparkSession, folder: str, lake: str, go_on: Callable[[i
         ready, run = waiting.filter(quiet).select(*STATE), None
         if not ready.isEmpty():
             ledger = latest_ledger(spark, lake, nothing)
-            run = ingest.run(spark, with_content(ready, ingest.SIZE_LIMIT), ledger, lake, as_of or datetime.now(),
-                             listing=listing)
+            run = ingest.run(spark, ready, ledger, lake, as_of or datetime.now(), listing=listing)
             ready.write.mode("append").parquet(handled)
         if not go_on(run, waiting.filter(~quiet).count()):
             return latest_ledger(spark, lake, nothing)

@@ -122,6 +122,19 @@ def test_folders_list_empty_and_underscored_files(spark, tmp_path):
     assert second.count() == 0
 
 
+def test_listed_files_are_decoded_from_their_paths(spark, tmp_path):
+    # The unreadable file is made up for this test.
+    save(tmp_path / "in", {"a/one.xlsx": sheet([["a"], [1]]), "b/bad.xlsx": b"no workbook", "gone.xlsx": b""})
+    listed = list_files(spark, str(tmp_path / "in")).localCheckpoint()
+    (tmp_path / "in" / "gone.xlsx").unlink()
+    # The listing carries no bytes, so none are held for files that wait their turn.
+    decoded = wb.decode(listed)
+    assert sorted(map(str, decoded.collect())) == sorted(
+        map(str, wb.decode(with_content(listed, limit=10_000)).collect()))
+    assert {r["path"].rsplit("/", 1)[1]: r["error"] is None for r in wb.status_of(decoded).collect()} == {
+        "one.xlsx": True, "bad.xlsx": False}
+
+
 def test_watch_loads_saved_files_once_they_are_whole(spark, tmp_path):
     folder, lake = tmp_path / "in", str(tmp_path / "lake")
     good, newer = sheet([["a"], [1]]), sheet([["a"], [1], [2], [3]])
